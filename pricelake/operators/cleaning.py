@@ -38,11 +38,12 @@ def parse_months(df: DataFrame, period_col: str = "ref_period") -> DataFrame:
               .where(F.col("price_month").isNotNull()))
 
 
-def to_processed(raw: DataFrame, keep_run: bool = True) -> DataFrame:
+def to_processed(raw: DataFrame, keep_run: bool = True, extra: list[str] = ()) -> DataFrame:
     """Raw layer rows to the processed layout (nine columns, then the run).
 
     Rows whose reference period does not parse are dropped; repeated rows
-    stay.  The region is always ``GLOBAL``.
+    stay.  The region is always ``GLOBAL``.  ``extra`` columns are carried
+    through unchanged.
     """
     month = parse_month("ref_period")
     cols = [
@@ -58,4 +59,5 @@ def to_processed(raw: DataFrame, keep_run: bool = True) -> DataFrame:
     ]
     if keep_run:
         cols += [F.col("ingested_at"), F.col("run_id")]
+    cols += [F.col(c) for c in extra]
     return raw.where(month.isNotNull()).select(*cols)
