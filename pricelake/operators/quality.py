@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.parsing import (commodity_code, is_bad_price, parse_month,
                                          record_number, to_price)
 from pricelake.operators.cleaning import to_processed
-from pricelake.schemas import RAW_LAYER, UNKNOWN_CODE
+from pricelake.schemas import DEFAULT_REGION, RAW_LAYER, UNKNOWN_CODE
 from pricelake.sources.runs import ordered_runs
 
 RUN = ["source_name", "ingested_at", "run_id"]
@@ -99,6 +99,7 @@ def restart_incomplete_runs(raw: DataFrame, log: DataFrame) -> DataFrame:
     rec = F.coalesce(F.col("record_rows"), F.lit(0))
     man = F.col("manifest_rows")
     state = (F.when(man.isNull(), F.lit("NO_MANIFEST"))
+              .when(rec == man, F.lit(None))
               .when(rec == 0, F.lit("NO_RECORDS"))
               .when(rec < man, F.lit("SHORT"))
               .when(rec > man, F.lit("LONG")))
@@ -109,8 +110,13 @@ def restart_incomplete_runs(raw: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def complete_runs(raw: DataFrame, log: DataFrame) -> DataFrame:
-    """Runs whose manifest was written (eligible to be chosen as latest)."""
-    return manifest_runs(log).select(*RUN)
+    """Runs that finished: a manifest was written and the records present
+    match its row count.  Only these may be chosen as a feed's latest run,
+    so a run stopped half-way is ignored until it is ingested again."""
+    records = raw.groupBy(*RUN).agg(F.count(F.lit(1)).alias("record_rows"))
+    return (records.join(manifest_runs(log), RUN)
+                   .where(F.col("record_rows") == F.col("manifest_rows"))
+                   .select(*RUN))
 
 
 def approx_distinct_series(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -158,14 +164,16 @@ def fact_load_rejects(current: DataFrame, commodity_dim: DataFrame) -> DataFrame
 
 
 def load_verification(current: DataFrame, facts: DataFrame, commodity_dim: DataFrame,
-                      global_region_id: int) -> DataFrame:
+                      region_dim: DataFrame) -> DataFrame:
     """Each grain a load of ``current`` should write, checked against the
-    fact table: MATCH, DIFFERENT price, or MISSING."""
+    fact table: MATCH, DIFFERENT price, or MISSING.  Loads put every row in
+    the GLOBAL region."""
     known = current.join(commodity_dim.select("commodity_code", "commodity_id"), "commodity_code")
     expected = _last_by_record_number(
         known, ["commodity_code", "commodity_id", "price_month", "source_system"],
         ["price_value"], "source_record_id")
-    stored = (facts.where(F.col("region_id") == F.lit(global_region_id))
+    global_id = region_dim.where(F.col("region_code") == DEFAULT_REGION).select("region_id")
+    stored = (facts.join(global_id, "region_id", "left_semi")
                    .select("commodity_id", "price_month", "source_system",
                            F.col("price_value").alias("_stored")))
     joined = expected.join(stored, ["commodity_id", "price_month", "source_system"], "left")

@@ -111,8 +111,3 @@ def approx_group_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return quantiles.approx_quantiles(_facts(spark, base_dir), ["commodity_id"], "price_value",
                                       {"q1": 0.25, "median": 0.5, "q3": 0.75})
 
-
-def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Months missing strictly inside each fact series."""
-    from pricelake.operators.quality import series_gaps as gaps
-    return gaps(_facts(spark, base_dir))
