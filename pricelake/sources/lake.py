@@ -51,11 +51,21 @@ def run_columns(ts_col) -> list:
             F.date_format(ts, "yyyyMMdd_HHmmss").alias("run_id")]
 
 
-def _exists(spark: SparkSession, reader) -> DataFrame | None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def _exists(spark: SparkSession, reader, path: str) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return reader()
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
@@ -66,6 +76,15 @@ def _runs_filter(keys: list[str], runs: list[tuple]):
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
+def only_runs(df: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose run (``keys``) is listed in ``runs``.  A semi
+    join on partition columns, so dynamic partition pruning limits the scan
+    to those runs' folders; the run list is broadcast after a size check."""
+    from pricelake.operators.joins import broadcast_if_small
+    return (df.join(broadcast_if_small(runs.select(*keys).distinct()), keys, "left_semi")
+              .select(*df.columns))
+
+
 class RawLake:
     """Append-only raw layer in three formats with per-run manifests."""
 
@@ -88,22 +107,23 @@ class RawLake:
         """All runs (``RAW_LAYER`` columns), or None when nothing was written."""
         path = self.path(fmt)
         if fmt == "parquet":
-            df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).parquet(path))
+            df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).parquet(path), path)
         elif fmt == "csv":
             df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).options(
                 header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False,
-                ignoreTrailingWhiteSpace=False, encoding="UTF-8").csv(path))
+                ignoreTrailingWhiteSpace=False, encoding="UTF-8").csv(path), path)
         else:
-            df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).json(path))
+            df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).json(path), path)
         return None if df is None else df.select(*[f.name for f in RAW_LAYER.fields])
 
     def read_runs(self, spark: SparkSession, runs: list[tuple], fmt: str = "parquet") -> DataFrame:
-        """Only the given runs; the filter on partition values prunes the
-        listing to those folders."""
+        """Only the given runs, as (source_name, ingested_at, run_id)
+        tuples; the literal filter on partition values prunes the listing
+        to those folders."""
         return self.read(spark, fmt).where(_runs_filter(RAW_RUN, runs))
 
     def manifests(self, spark: SparkSession) -> DataFrame | None:
-        return _exists(spark, lambda: spark.read.schema(MANIFEST).parquet(self.log_path))
+        return _exists(spark, lambda: spark.read.schema(MANIFEST).parquet(self.log_path), self.log_path)
 
     # -- writing -------------------------------------------------------
     def write_runs(self, records: DataFrame, completed_at: str | None = None,
@@ -119,17 +139,17 @@ class RawLake:
         """
         spark = records.sparkSession
         records = records.select(*[f.name for f in RAW_LAYER.fields])
-        runs = [tuple(r) for r in records.select(*RAW_RUN).distinct().collect()]
-        if not runs:
+        runs = records.select(*RAW_RUN).distinct().persist()
+        if runs.isEmpty():
             return spark.createDataFrame([], MANIFEST)
         existing = self.read(spark)
         if existing is not None:
-            clash = existing.select(*RAW_RUN).where(_runs_filter(RAW_RUN, runs)).limit(1).collect()
+            clash = only_runs(existing.select(*RAW_RUN), runs, RAW_RUN).limit(1).collect()
             if clash:
                 raise ValueError(f"raw run already exists: {tuple(clash[0])}")
 
         records.write.mode("append").partitionBy(*RAW_RUN).parquet(self.path("parquet"))
-        written = self.read_runs(spark, runs)
+        written = only_runs(self.read(spark), runs, RAW_RUN)
         (written.write.mode("append").partitionBy(*RAW_RUN)
                 .options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
                          ignoreTrailingWhiteSpace=False, encoding="UTF-8")
@@ -145,6 +165,7 @@ class RawLake:
                   .write.mode("append").partitionBy(*RAW_RUN)
                   .option("ignoreNullFields", False).json(self.sidecar_path))
         manifests.write.mode("append").parquet(self.log_path)
+        runs.unpersist()
         return manifests
 
     @staticmethod
@@ -180,7 +201,8 @@ class ProcessedLake:
         return f"{self.root}/prices_processed.{fmt}"
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        df = _exists(spark, lambda: spark.read.schema(PROCESSED_LAYER).parquet(self.path("parquet")))
+        df = _exists(spark, lambda: spark.read.schema(PROCESSED_LAYER).parquet(self.path("parquet")),
+                     self.path("parquet"))
         return None if df is None else df.select(*[f.name for f in PROCESSED_LAYER.fields])
 
     def write_runs(self, rows: DataFrame) -> None:
@@ -190,8 +212,7 @@ class ProcessedLake:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*PROCESSED_RUN).parquet(self.path("parquet")))
         spark = rows.sparkSession
-        runs = [tuple(r) for r in rows.select(*PROCESSED_RUN).distinct().collect()]
-        written = self.read(spark).where(_runs_filter(PROCESSED_RUN, runs))
+        written = only_runs(self.read(spark), rows, PROCESSED_RUN)
         (written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*PROCESSED_RUN)
                 .options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
@@ -213,7 +234,7 @@ class FactStore:
         return f"{self.root}/version={version:06d}"
 
     def current_version(self, spark: SparkSession) -> int | None:
-        log = _exists(spark, lambda: spark.read.parquet(self.log_path))
+        log = _exists(spark, lambda: spark.read.parquet(self.log_path), self.log_path)
         if log is None:
             return None
         return log.agg(F.max("version")).first()[0]
@@ -224,7 +245,7 @@ class FactStore:
             return None
         return spark.read.schema(FACT).parquet(self.version_path(version)).select(*FACT_COLUMNS)
 
-    def publish(self, facts: DataFrame, note: str = "") -> int:
+    def publish(self, facts: DataFrame, rows_submitted: int | None = None, note: str = "") -> int:
         """Write a new snapshot, then record it in the publish log.  Readers
         only ever see snapshots whose write has committed."""
         spark = facts.sparkSession
@@ -233,7 +254,8 @@ class FactStore:
         facts.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(path)
         rows = spark.read.parquet(path).count()
         entry = spark.createDataFrame(
-            [(version, path, rows, utc_now_iso(), note)],
-            "version int, path string, row_count long, published_at string, note string")
+            [(version, path, rows, rows_submitted, utc_now_iso(), note)],
+            "version int, path string, row_count long, rows_submitted long, "
+            "published_at string, note string")
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
