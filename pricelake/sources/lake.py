@@ -85,6 +85,35 @@ def only_runs(df: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
               .select(*df.columns))
 
 
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
+
+
+def write_csv_dataset(df: DataFrame, path: str, partition_by: list[str] = (),
+                      mode: str = "errorifexists") -> None:
+    """UTF-8 CSV with one header line per file; quotes escaped by doubling
+    and surrounding white space kept."""
+    df.write.mode(mode).partitionBy(*partition_by).options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read what :func:`write_csv_dataset` wrote (a NULL and an empty
+    string read back alike)."""
+    return (spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
+                 .select(*[f.name for f in schema.fields]))
+
+
+def write_json_dataset(df: DataFrame, path: str, partition_by: list[str] = (),
+                       mode: str = "errorifexists") -> None:
+    """JSON lines, one object per row, null fields written as null and
+    non-ASCII text written as itself."""
+    df.write.mode(mode).partitionBy(*partition_by).option("ignoreNullFields", False).json(path)
+
+
+def read_json_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).json(path).select(*[f.name for f in schema.fields])
+
+
 class RawLake:
     """Append-only raw layer in three formats with per-run manifests."""
 
@@ -109,9 +138,7 @@ class RawLake:
         if fmt == "parquet":
             df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).parquet(path), path)
         elif fmt == "csv":
-            df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).options(
-                header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False,
-                ignoreTrailingWhiteSpace=False, encoding="UTF-8").csv(path), path)
+            df = _exists(spark, lambda: read_csv_dataset(spark, path, RAW_LAYER), path)
         else:
             df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).json(path), path)
         return None if df is None else df.select(*[f.name for f in RAW_LAYER.fields])
@@ -150,12 +177,8 @@ class RawLake:
 
         records.write.mode("append").partitionBy(*RAW_RUN).parquet(self.path("parquet"))
         written = only_runs(self.read(spark), runs, RAW_RUN)
-        (written.write.mode("append").partitionBy(*RAW_RUN)
-                .options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
-                         ignoreTrailingWhiteSpace=False, encoding="UTF-8")
-                .csv(self.path("csv")))
-        (written.write.mode("append").partitionBy(*RAW_RUN)
-                .option("ignoreNullFields", False).json(self.path("json")))
+        write_csv_dataset(written, self.path("csv"), RAW_RUN, "append")
+        write_json_dataset(written, self.path("json"), RAW_RUN, "append")
 
         manifests = self.manifest_rows(written, completed_at or utc_now_iso(), landing_urls)
         manifests = manifests.persist()
@@ -214,10 +237,7 @@ class ProcessedLake:
         spark = rows.sparkSession
         written = only_runs(self.read(spark), rows, PROCESSED_RUN)
         (written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*PROCESSED_RUN)
-                .options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
-                         ignoreTrailingWhiteSpace=False, encoding="UTF-8")
-                .csv(self.path("csv")))
+                .partitionBy(*PROCESSED_RUN).options(**CSV_OPTIONS).csv(self.path("csv")))
 
 
 class FactStore:
