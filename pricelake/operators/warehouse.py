@@ -131,7 +131,7 @@ def assign_surrogate_keys(grains: DataFrame, facts: DataFrame) -> DataFrame:
     return existing.unionByName(numbered.select(*GRAIN, "observation_id"))
 
 
-def upsert_fact(facts: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_fact(facts: DataFrame, batch: DataFrame, order: Column | None = None) -> DataFrame:
     """The fact table after inserting or updating ``batch`` on the grain.
 
     The last batch row per grain wins; stored grains keep their id and take
@@ -139,7 +139,7 @@ def upsert_fact(facts: DataFrame, batch: DataFrame) -> DataFrame:
     winners are broadcast (after a size check), so stored rows stream
     through a map-side join.
     """
-    winners = last_per_grain(batch).drop("observation_id").persist()
+    winners = last_per_grain(batch, order).drop("observation_id").persist()
     ids = assign_surrogate_keys(winners, facts)
     updated = winners.join(ids, GRAIN).select(*FACT_COLUMNS)
     untouched = facts.join(broadcast_if_small(winners.select(*GRAIN)), GRAIN, "left_anti")

@@ -259,6 +259,14 @@ class FactStore:
             return None
         return log.agg(F.max("version")).first()[0]
 
+    def last_note(self, spark: SparkSession) -> str | None:
+        """The note of the latest published snapshot (e.g. replay progress)."""
+        log = _exists(spark, lambda: spark.read.parquet(self.log_path), self.log_path)
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).select("note").first()
+        return row[0] if row and row[0] else None
+
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
         version = version or self.current_version(spark)
         if version is None:
