@@ -75,6 +75,25 @@ def with_previous_month(monthly: DataFrame, series_keys: list[str]) -> DataFrame
                    .drop("_avg_units", "_prev_units"))
 
 
+def monthly_sums(facts: DataFrame) -> DataFrame:
+    """Per commodity id and month: exact sum of price units and count.
+    Sums and counts add up, so partial results (e.g. of a stream) merge."""
+    keys = [F.col("commodity_id"), month_floor("price_month").alias("month_ref")]
+    return _fact_units(facts, *keys).groupBy("commodity_id", "month_ref").agg(*_mean_aggs())
+
+
+def change_from_sums(sums: DataFrame, commodity_dim: DataFrame) -> DataFrame:
+    """:func:`monthly_change` from the output of :func:`monthly_sums`."""
+    monthly = (sums.join(_codes(commodity_dim), "commodity_id")
+                   .select("commodity_code", "month_ref",
+                           rounded_mean_units("_s", "_n").alias("_avg_units"))
+                   .withColumn("avg_price", units_to_price("_avg_units")))
+    return (with_previous_month(monthly, ["commodity_code"])
+            .select("commodity_code", "month_ref", "avg_price",
+                    "prev_month_avg_price", "mom_pct_change")
+            .orderBy("commodity_code", "month_ref"))
+
+
 def monthly_change(facts: DataFrame, commodity_dim: DataFrame) -> DataFrame:
     """Mean per commodity and month with the previous present month's mean
     and the percentage change, ordered by commodity and month."""
