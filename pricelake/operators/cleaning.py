@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.parsing import clean_price, commodity_code, parse_month
+from pricelake.functions.parsing import (DECIMAL_NUMBER, clean_price, commodity_code,
+                                         parse_month)
+from pricelake.functions.text import strip
 from pricelake.functions.text import normalize_name
 from pricelake.schemas import (DEFAULT_CURRENCY, DEFAULT_REGION, DEFAULT_SOURCE_URL,
                                DEFAULT_UNIT)
@@ -45,12 +47,17 @@ def to_processed(raw: DataFrame, keep_run: bool = True, extra: list[str] = ()) -
     stay.  The region is always ``GLOBAL``.  ``extra`` columns are carried
     through unchanged.
     """
-    month = parse_month("ref_period")
+    # Text is stripped and parsed once per row in its own projection; the
+    # final projection only refers to the results.
+    stripped = raw.select("*", strip("price_text").alias("_p"))
+    parsed = stripped.select("*", parse_month("ref_period").alias("_month"),
+                             F.when(F.col("_p").rlike(DECIMAL_NUMBER), F.col("_p").try_cast("double"))
+                              .alias("_num"))
     cols = [
         commodity_code("commodity_name").alias("commodity_code"),
         F.lit(DEFAULT_REGION).alias("region_code"),
-        month.alias("price_month"),
-        clean_price("price_text").alias("price_value"),
+        F.col("_month").alias("price_month"),
+        F.when(F.col("_num") > 0, F.col("_num")).otherwise(F.lit(0.0)).alias("price_value"),
         F.coalesce(F.col("currency"), F.lit(DEFAULT_CURRENCY)).alias("currency_code"),
         F.coalesce(F.col("unit"), F.lit(DEFAULT_UNIT)).alias("unit"),
         F.col("source_name").alias("source_system"),
@@ -60,4 +67,4 @@ def to_processed(raw: DataFrame, keep_run: bool = True, extra: list[str] = ()) -
     if keep_run:
         cols += [F.col("ingested_at"), F.col("run_id")]
     cols += [F.col(c) for c in extra]
-    return raw.where(month.isNotNull()).select(*cols)
+    return parsed.where(F.col("_month").isNotNull()).select(*cols)

@@ -152,11 +152,24 @@ class RawLake:
     def manifests(self, spark: SparkSession) -> DataFrame | None:
         return _exists(spark, lambda: spark.read.schema(MANIFEST).parquet(self.log_path), self.log_path)
 
+    def _existing_runs(self, spark: SparkSession, runs: DataFrame) -> DataFrame:
+        """Runs of ``runs`` already present in the Parquet layer.  Only the
+        folders of the feeds named in ``runs`` are listed."""
+        base = self.path("parquet")
+        sources = [r[0] for r in runs.select("source_name").distinct().collect()]
+        folders = [f"{base}/source_name={s}" for s in sources]
+        folders = [f for f in folders if path_exists(spark, f)]
+        if not folders:
+            return spark.createDataFrame([], "source_name string, ingested_at string, run_id string")
+        found = (spark.read.option("basePath", base).schema(RAW_LAYER).parquet(*folders)
+                      .select(*RAW_RUN))
+        return only_runs(found, runs, RAW_RUN)
+
     # -- writing -------------------------------------------------------
     def write_runs(self, records: DataFrame, completed_at: str | None = None,
                    landing_urls: DataFrame | None = None) -> DataFrame:
-        """Write new runs (Parquet, then CSV and JSON from the committed
-        Parquet), then append one manifest per run.  Returns the manifests.
+        """Write new runs as Parquet, CSV and JSON, then append one
+        manifest per run.  Returns the manifests.
 
         ``records`` has the raw layer columns; each distinct
         (source_name, ingested_at, run_id) is one run.  Existing runs are
@@ -165,20 +178,27 @@ class RawLake:
         page each run came from; by default the run's smallest source_url.
         """
         spark = records.sparkSession
-        records = records.select(*[f.name for f in RAW_LAYER.fields])
+        # The batch is used by several steps (run list, clash check, write);
+        # persisting it computes its upstream parsing once.
+        records = records.select(*[f.name for f in RAW_LAYER.fields]).persist()
         runs = records.select(*RAW_RUN).distinct().persist()
         if runs.isEmpty():
+            records.unpersist()
             return spark.createDataFrame([], MANIFEST)
-        existing = self.read(spark)
-        if existing is not None:
-            clash = only_runs(existing.select(*RAW_RUN), runs, RAW_RUN).limit(1).collect()
-            if clash:
-                raise ValueError(f"raw run already exists: {tuple(clash[0])}")
-
-        records.write.mode("append").partitionBy(*RAW_RUN).parquet(self.path("parquet"))
-        written = only_runs(self.read(spark), runs, RAW_RUN)
-        write_csv_dataset(written, self.path("csv"), RAW_RUN, "append")
-        write_json_dataset(written, self.path("json"), RAW_RUN, "append")
+        clash = self._existing_runs(spark, runs).limit(1).collect()
+        if clash:
+            raise ValueError(f"raw run already exists: {tuple(clash[0])}")
+
+        # One task per run writes it, so each run is one file per format
+        # instead of one per task that happened to hold some of its rows.
+        # A run is one feed's snapshot, so no task receives an unbounded share.
+        by_run = records.repartition(*RAW_RUN)
+        by_run.write.mode("append").partitionBy(*RAW_RUN).parquet(self.path("parquet"))
+        # The other formats are written from the same persisted rows, so
+        # all three hold the same rows without listing the lake again.
+        write_csv_dataset(by_run, self.path("csv"), RAW_RUN, "append")
+        write_json_dataset(by_run, self.path("json"), RAW_RUN, "append")
+        written = records
 
         manifests = self.manifest_rows(written, completed_at or utc_now_iso(), landing_urls)
         manifests = manifests.persist()
@@ -189,6 +209,7 @@ class RawLake:
                   .option("ignoreNullFields", False).json(self.sidecar_path))
         manifests.write.mode("append").parquet(self.log_path)
         runs.unpersist()
+        records.unpersist()
         return manifests
 
     @staticmethod
