@@ -341,13 +341,15 @@ def test_ordinal_day(spark):
 
 # --- distributed building blocks against brute force ---------------------------------
 
-def test_exact_quantiles_match_numpy_on_a_hot_group(spark):
+@pytest.mark.parametrize("in_memory", [0, 1_000_000], ids=["bucketed", "in_memory"])
+def test_exact_quantiles_match_numpy_on_a_hot_group(spark, in_memory):
     rng = random.Random(7)
     rows = [("hot", float(rng.randint(0, 5000))) for _ in range(20000)]
     rows += [(f"g{i % 7}", rng.random() * 100) for i in range(700)] + [("one", 4.0)]
     df = spark.createDataFrame(rows, "k string, v double")
     got = {r["k"]: (r["q1"], r["q3"]) for r in
-           exact_quantiles(df, ["k"], "v", {"q1": 0.25, "q3": 0.75}, buckets=16).collect()}
+           exact_quantiles(df, ["k"], "v", {"q1": 0.25, "q3": 0.75}, buckets=16,
+                           in_memory_max_values=in_memory).collect()}
     for k in {r[0] for r in rows}:
         vals = np.array([v for kk, v in rows if kk == k])
         assert got[k] == pytest.approx((np.percentile(vals, 25), np.percentile(vals, 75)))
@@ -372,3 +374,13 @@ def test_asof_forward_matches_brute_force(spark):
     for lid, k, t in left:
         cands = [(rt, rid) for rid, rk, rt in right if rk == k and rt >= t]
         assert got[lid] == (min(cands)[1] if cands else None)
+
+
+def test_whole_column_quantiles_both_paths(spark):
+    df = one_col(spark, [1, 2, 3, 4, 7, None, float("nan")], name="price_value")
+    for limit in (0, 100):
+        r = exact_quantiles(df, [], "price_value", {"q1": 0.25, "median": 0.5},
+                            in_memory_max_values=limit).first()
+        assert (r["q1"], r["median"]) == (2.0, 3.0)
+    empty = one_col(spark, [None], name="price_value")
+    assert exact_quantiles(empty, [], "price_value", {"q1": 0.25}).count() == 0
