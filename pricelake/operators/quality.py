@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.parsing import (commodity_code, is_bad_price, parse_month,
                                          record_number, to_price)
 from pricelake.operators.cleaning import to_processed
+from pricelake.operators.joins import broadcast_if_small
 from pricelake.schemas import DEFAULT_REGION, RAW_LAYER, UNKNOWN_CODE
 from pricelake.sources.runs import ordered_runs
 
@@ -62,7 +63,7 @@ def run_revisions(raw: DataFrame) -> DataFrame:
     """Months whose cleaned price changed between each feed's previous and
     latest raw run: REVISED, ADDED or REMOVED."""
     runs = ordered_runs(raw).where((F.col("runs") >= 2) & (F.col("run_rank") <= 2))
-    recs = raw.join(runs.select(*RUN, "run_rank"), RUN)
+    recs = raw.join(broadcast_if_small(runs.select(*RUN, "run_rank")), RUN)
     clean = to_processed(recs, keep_run=False, extra=["run_rank"])
     picked = _last_by_record_number(
         clean, ["source_system", "run_rank", "commodity_code", "price_month"], ["price_value"],
@@ -148,7 +149,7 @@ def series_gaps(facts: DataFrame) -> DataFrame:
 def fact_load_rejects(current: DataFrame, commodity_dim: DataFrame) -> DataFrame:
     """Per feed and reason, the current processed rows a fact load would
     drop (UNKNOWN_CODE) or collapse into an earlier row (DUPLICATE_GRAIN)."""
-    codes = commodity_dim.select("commodity_code")
+    codes = broadcast_if_small(commodity_dim.select("commodity_code"))
     unknown = (current.join(codes, "commodity_code", "left_anti")
                       .groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))
                       .withColumn("reason", F.lit("UNKNOWN_CODE")))
@@ -168,12 +169,13 @@ def load_verification(current: DataFrame, facts: DataFrame, commodity_dim: DataF
     """Each grain a load of ``current`` should write, checked against the
     fact table: MATCH, DIFFERENT price, or MISSING.  Loads put every row in
     the GLOBAL region."""
-    known = current.join(commodity_dim.select("commodity_code", "commodity_id"), "commodity_code")
+    known = current.join(broadcast_if_small(commodity_dim.select("commodity_code", "commodity_id")),
+                         "commodity_code")
     expected = _last_by_record_number(
         known, ["commodity_code", "commodity_id", "price_month", "source_system"],
         ["price_value"], "source_record_id")
     global_id = region_dim.where(F.col("region_code") == DEFAULT_REGION).select("region_id")
-    stored = (facts.join(global_id, "region_id", "left_semi")
+    stored = (facts.join(broadcast_if_small(global_id), "region_id", "left_semi")
                    .select("commodity_id", "price_month", "source_system",
                            F.col("price_value").alias("_stored")))
     joined = expected.join(stored, ["commodity_id", "price_month", "source_system"], "left")

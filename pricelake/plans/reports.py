@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import outliers, quantiles, trends
+from pricelake.operators.joins import broadcast_if_small
 from pricelake.sources.tables import read_table
 
 
@@ -77,9 +78,9 @@ def trailing_months(spark: SparkSession, base_dir: str,
 def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact rows with commodity and region codes (inner joins)."""
     facts = _facts(spark, base_dir)
-    return (facts.join(_cdim(spark, base_dir).select("commodity_id", "commodity_code"),
-                       "commodity_id")
-                 .join(_rdim(spark, base_dir).select("region_id", "region_code"), "region_id")
+    cdim = broadcast_if_small(_cdim(spark, base_dir).select("commodity_id", "commodity_code"))
+    rdim = broadcast_if_small(_rdim(spark, base_dir).select("region_id", "region_code"))
+    return (facts.join(cdim, "commodity_id").join(rdim, "region_id")
                  .select(*facts.columns, "commodity_code", "region_code"))
 
 
