@@ -43,6 +43,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (dt.date,)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
