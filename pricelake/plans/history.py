@@ -2,12 +2,19 @@
 
 Every kept raw run is replayed oldest first, (ingested_at, run_id) as
 text, through cleaning and the fact upsert.  Runs are applied in steps of
-consecutive runs; within a step the last run containing a grain wins (then
-the greatest record number), which is exactly what applying the step's
-runs one by one would give.  After each step the table is published as a
-snapshot whose log entry names the last run applied, so a stopped replay
-resumes with the next run.  ``runs_per_step=1`` checkpoints after every
-run; larger steps cut the number of table rewrites.
+consecutive runs.  Because the upsert keeps, per grain, the row of the last
+run containing it (then the greatest record number), replaying is the
+same as keeping per grain the greatest (run, record number) over all
+runs; so each step only has to write:
+
+* its winners: per grain, the best row among the step's runs;
+* its new ids: grains seen for the first time, numbered above every id
+  handed out before, so an id never changes once assigned.
+
+Each step is one commit of a :class:`~pricelake.operators.grainlog.GrainLog`
+whose note names its last run; a stopped replay resumes with the next run,
+and steps already written are not redone.  The table is then one reduction
+over the steps' winners, joined to the ids, published as a fact snapshot.
 """
 
 from __future__ import annotations
@@ -17,19 +24,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.functions.parsing import record_number, to_price
-from pricelake.operators import warehouse as wh
-from pricelake.operators.cleaning import to_processed
+from pricelake.operators.grainlog import GrainLog, fact_candidates
 from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.sequence import number_rows
-from pricelake.schemas import FACT, FACT_COLUMNS
 from pricelake.session import fresh_dir
 from pricelake.sources.lake import FactStore
 from pricelake.sources.tables import read_table
 
-RUN = ["source_name", "ingested_at", "run_id"]
-
-
 def run_steps(raw: DataFrame, runs_per_step: int) -> DataFrame:
     """Distinct runs numbered in replay order, with their step number.  The
     numbering is distributed (see :func:`number_rows`)."""
@@ -39,57 +40,64 @@ def run_steps(raw: DataFrame, runs_per_step: int) -> DataFrame:
                 .drop("_seq"))
 
 
-def replay(raw: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame, store: FactStore,
-           runs_per_step: int | None = None, target_steps: int = 8) -> int:
-    """Replay ``raw`` into ``store``, resuming after the last run a
-    published snapshot recorded.  Returns the final version."""
-    spark = raw.sparkSession
-    done = store.last_note(spark)
-    if done:
-        last_ing, last_run = done.split("/", 1)
-        raw = raw.where(F.struct("ingested_at", "run_id") > F.struct(F.lit(last_ing), F.lit(last_run)))
-    n_runs = raw.select("ingested_at", "run_id").distinct().count()
-    if n_runs == 0:
-        return store.current_version(spark) or store.publish(spark.createDataFrame([], FACT))
-    per_step = runs_per_step or max(1, math.ceil(n_runs / target_steps))
-    steps = run_steps(raw, per_step).persist()
-    n_steps = steps.agg(F.max("_step")).first()[0] + 1
-
-    clean = to_processed(raw, extra=["collected_at"])
-    gid = wh.global_region_id(region_dim)
-    dim = broadcast_if_small(commodity_dim.select("commodity_code", "commodity_id"))
-    rows = (clean.join(dim, "commodity_code")
-                 .join(broadcast_if_small(steps), ["ingested_at", "run_id"])
-                 .select(F.lit(None).cast("long").alias("observation_id"),
-                         F.col("commodity_id").cast("long"),
-                         F.lit(gid).cast("long").alias("region_id"),
-                         "price_month",
-                         to_price("price_value").alias("price_value"),
-                         "currency_code", "unit", "source_system", "source_url",
-                         F.try_to_timestamp("collected_at").alias("ingested_at"),
-                         "source_record_id",
-                         F.col("ingested_at").alias("_run_date"), F.col("run_id").alias("_run_id"),
-                         "_step"))
-    order = F.struct("_run_date", "_run_id", record_number("source_record_id"))
-    facts = store.read(spark) if store.current_version(spark) else spark.createDataFrame([], FACT)
-    version = store.current_version(spark)
-    for step in range(n_steps):
-        batch = rows.where(F.col("_step") == step)
-        last = (steps.where(F.col("_step") == step)
-                     .agg(F.max(F.struct("ingested_at", "run_id")).alias("m")).first()["m"])
-        merged = wh.upsert_fact(facts, batch, order=order)
-        version = store.publish(merged, note=f"{last['ingested_at']}/{last['run_id']}")
-        facts = store.read(spark, version)
-    steps.unpersist()
-    return version
+class HistoryReplay:
+    """Resumable replay of raw runs into fact rows, kept under ``root``.
+    Each step is one commit of a :class:`GrainLog` whose note names the
+    step's last run."""
+
+    def __init__(self, root: str):
+        self.grains = GrainLog(root)
+
+    def log(self, spark: SparkSession) -> list:
+        return self.grains.entries(spark)
+
+    def progress(self, spark: SparkSession) -> tuple[str, str] | None:
+        """The last run applied, as (ingested_at, run_id)."""
+        entries = self.log(spark)
+        if not entries:
+            return None
+        ingested_at, run_id = entries[-1]["note"].split("/", 1)
+        return ingested_at, run_id
+
+    def run(self, raw: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame,
+            runs_per_step: int | None = None, target_steps: int = 8) -> None:
+        """Apply every run of ``raw`` after the last one already applied."""
+        spark = raw.sparkSession
+        done = self.progress(spark)
+        if done:
+            raw = raw.where(F.struct("ingested_at", "run_id") > F.struct(F.lit(done[0]), F.lit(done[1])))
+        n_runs = raw.select("ingested_at", "run_id").distinct().count()
+        if n_runs == 0:
+            return
+        per_step = runs_per_step or max(1, math.ceil(n_runs / target_steps))
+        steps = run_steps(raw, per_step).persist()
+        n_steps = steps.agg(F.max("_step")).first()[0] + 1
+        rows = fact_candidates(raw, commodity_dim, region_dim).join(
+            broadcast_if_small(steps.withColumnRenamed("ingested_at", "_run_date")
+                                    .withColumnRenamed("run_id", "_run_id")),
+            ["_run_date", "_run_id"])
+        first = len(self.log(spark))
+        for k in range(n_steps):
+            last = (steps.where(F.col("_step") == k)
+                         .agg(F.max(F.struct("ingested_at", "run_id")).alias("m")).first()["m"])
+            self.grains.commit(spark, first + k, rows.where(F.col("_step") == k).drop("_step"),
+                               note=f"{last['ingested_at']}/{last['run_id']}")
+        steps.unpersist()
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The fact table after every applied run."""
+        return self.grains.table(spark)
 
 
 def rebuild_fact_from_raw_history(spark: SparkSession, base_dir: str,
                                   fact_root: str | None = None,
                                   runs_per_step: int | None = None) -> DataFrame:
-    """The fact table rebuilt from every kept raw run, oldest first."""
-    store = FactStore(fact_root or fresh_dir(spark, "facts-history"))
-    version = replay(read_table(spark, base_dir, "raw_records"),
-                     read_table(spark, base_dir, "commodity_dim"),
-                     read_table(spark, base_dir, "region_dim"), store, runs_per_step)
-    return store.read(spark, version).select(*FACT_COLUMNS)
+    """The fact table rebuilt from every kept raw run, oldest first, and
+    published as a snapshot."""
+    root = fact_root or fresh_dir(spark, "facts-history")
+    replay = HistoryReplay(f"{root}/replay")
+    replay.run(read_table(spark, base_dir, "raw_records"), read_table(spark, base_dir, "commodity_dim"),
+               read_table(spark, base_dir, "region_dim"), runs_per_step)
+    store = FactStore(f"{root}/facts")
+    version = store.publish(replay.table(spark), note="rebuilt from raw history")
+    return store.read(spark, version)

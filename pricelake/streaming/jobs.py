@@ -14,27 +14,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.parsing import record_number, to_price
 from pricelake.operators import extract, items, trends
-from pricelake.operators import warehouse as wh
-from pricelake.operators.cleaning import to_processed
+from pricelake.operators.grainlog import GrainLog, fact_candidates
 from pricelake.operators.joins import broadcast_if_small
-from pricelake.operators.sequence import number_rows
 from pricelake.plans.ingest import RAW_COLUMNS
-from pricelake.schemas import CSV_PAYLOAD, FACT, FACT_COLUMNS, FEED_ITEM, GRAIN, RAW_LAYER
+from pricelake.schemas import CSV_PAYLOAD, FACT, FEED_ITEM, RAW_LAYER
 from pricelake.sources.lake import RawLake, run_columns
 from pricelake.streaming.batches import BatchLog
 
-# Order of a fact candidate: its run, then its record number.
-_ORDER = ["_run_date", "_run_id", "_num"]
-STATE = T.StructType(FACT.fields + [T.StructField("_run_date", T.StringType()),
-                                    T.StructField("_run_id", T.StringType()),
-                                    T.StructField("_num", T.LongType())])
-
-
 def _source(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(folder))
@@ -49,55 +38,21 @@ def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # --- raw runs -> fact ----------------------------------------------------------
 
-def _candidates(raw: DataFrame, commodity_dim: DataFrame, global_id: int) -> DataFrame:
-    """Raw rows cleaned into fact rows with the order of their run."""
-    clean = to_processed(raw, extra=["collected_at"])
-    dim = broadcast_if_small(commodity_dim.select("commodity_code", "commodity_id"))
-    return clean.join(dim, "commodity_code").select(
-        F.lit(None).cast("long").alias("observation_id"),
-        F.col("commodity_id").cast("long"), F.lit(global_id).cast("long").alias("region_id"),
-        "price_month", to_price("price_value").alias("price_value"), "currency_code", "unit",
-        "source_system", "source_url", F.try_to_timestamp("collected_at").alias("ingested_at"),
-        "source_record_id", F.col("ingested_at").alias("_run_date"),
-        F.col("run_id").alias("_run_id"), record_number("source_record_id").alias("_num"))
-
-
-def merge_state(state: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per grain, the candidate with the greatest (run, record number),
-    values next; the stored id is kept and new grains get new ids.  The
-    merge is commutative and idempotent, so batches may arrive in any
-    order or twice."""
-    values = [c for c in STATE.fieldNames() if c not in GRAIN and c not in _ORDER
-              and c != "observation_id"]
-    best = F.max(F.struct(*[F.col(c) for c in _ORDER], *[F.col(c) for c in values])).alias("_b")
-    merged = (state.unionByName(candidates)
-                   .groupBy(*GRAIN).agg(best, F.max("observation_id").alias("observation_id"))
-                   .select("observation_id", *GRAIN, "_b.*")).persist()
-    start = (merged.agg(F.max("observation_id")).first()[0] or 0) + 1
-    new = number_rows(merged.where(F.col("observation_id").isNull()).drop("observation_id"),
-                      GRAIN, "observation_id", start=start)
-    return merged.where(F.col("observation_id").isNotNull()).unionByName(new)
-
-
 def raw_runs_to_fact(spark: SparkSession, source: str, commodity_dim: DataFrame,
                      region_dim: DataFrame, out_root: str, checkpoint: str,
                      files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
     """Keep a fact table upserted from raw runs landing under ``source``
-    (run-partitioned Parquet).  The table's current state is
-    :func:`read_fact_state` of ``out_root``."""
-    log = BatchLog(out_root)
-    global_id = wh.global_region_id(region_dim)
+    (run-partitioned Parquet).  Each micro-batch commits its winners and new
+    ids to a :class:`GrainLog`, so a batch costs about its own size, runs
+    may arrive in any order (the greater run wins, never the later batch),
+    and a replayed batch is skipped.  The table is :func:`read_fact_state`."""
+    grains = GrainLog(out_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if log.committed(s, batch_id):
+        if grains.committed(s, batch_id):
             return
-        latest = log.latest(s)
-        state = s.read.schema(STATE).parquet(latest) if latest else s.createDataFrame([], STATE)
-        merged = merge_state(state, _candidates(batch, commodity_dim, global_id))
-        path = log.new_path(batch_id)
-        merged.write.parquet(path)
-        log.commit(s, batch_id, path)
+        grains.commit(s, batch_id, fact_candidates(batch, commodity_dim, region_dim))
 
     stream = _source(spark, source, RAW_LAYER, files_per_batch)
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
@@ -105,9 +60,7 @@ def raw_runs_to_fact(spark: SparkSession, source: str, commodity_dim: DataFrame,
 
 def read_fact_state(spark: SparkSession, out_root: str) -> DataFrame:
     """The fact table kept by :func:`raw_runs_to_fact`."""
-    latest = BatchLog(out_root).latest(spark)
-    state = spark.read.schema(STATE).parquet(latest) if latest else spark.createDataFrame([], STATE)
-    return state.select(*FACT_COLUMNS)
+    return GrainLog(out_root).table(spark)
 
 
 # --- loose items -> raw records ------------------------------------------------

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pricelake.plans import history, reference_sql
 from pricelake.schemas import FACT_COLUMNS, GRAIN
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import FactStore
 from pricelake.sources.tables import read_table
 from tests.compare import assert_same
 
@@ -21,18 +20,26 @@ def test_replay_resumes_and_step_size_does_not_matter(spark, sf0001):
     raw = read_table(spark, sf0001, "raw_records")
     cdim = read_table(spark, sf0001, "commodity_dim")
     rdim = read_table(spark, sf0001, "region_dim")
-    store = FactStore(fresh_dir(spark, "replay-test"))
+    replay = history.HistoryReplay(fresh_dir(spark, "replay-test"))
     runs = raw.select("ingested_at", "run_id").distinct().orderBy("ingested_at", "run_id").collect()
     cut = runs[len(runs) // 2]
     # a replay stopped half-way: only the older half of the runs was applied
     first_half = raw.where(F.struct("ingested_at", "run_id") <= F.struct(F.lit(cut[0]), F.lit(cut[1])))
-    history.replay(first_half, cdim, rdim, store, runs_per_step=3)
-    assert store.last_note(spark) == f"{cut[0]}/{cut[1]}"
-    resumed = history.replay(raw, cdim, rdim, store, runs_per_step=5)
-    again = history.replay(raw, cdim, rdim, store)
-    assert again == resumed
-    whole = history.rebuild_fact_from_raw_history(spark, sf0001)
+    replay.run(first_half, cdim, rdim, runs_per_step=3)
+    assert replay.progress(spark) == (cut[0], cut[1])
+    before = replay.table(spark).persist()
+    before.count()
+    replay.run(raw, cdim, rdim, runs_per_step=5)
+    steps = len(replay.log(spark))
+    replay.run(raw, cdim, rdim)
+    assert len(replay.log(spark)) == steps
+    after = replay.table(spark)
+    whole = history.rebuild_fact_from_raw_history(spark, sf0001, runs_per_step=1)
     cols = [c for c in FACT_COLUMNS if c != "observation_id"]
-    a = store.read(spark, resumed).select(*cols)
-    assert a.exceptAll(whole.select(*cols)).count() == 0
-    assert whole.select(*cols).exceptAll(a).count() == 0
+    assert after.select(*cols).exceptAll(whole.select(*cols)).count() == 0
+    assert whole.select(*cols).exceptAll(after.select(*cols)).count() == 0
+    moved = (before.select(*GRAIN, F.col("observation_id").alias("old"))
+                   .join(after.select(*GRAIN, "observation_id"), GRAIN)
+                   .where(F.col("old") != F.col("observation_id")))
+    assert moved.count() == 0
+    assert after.select("observation_id").distinct().count() == after.count()
