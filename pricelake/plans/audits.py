@@ -5,7 +5,6 @@ gaps in series, what a fact load would reject, and post-load checks."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelake.operators import quality
 from pricelake.plans.exploration import current_processed

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelake.operators import outliers, quantiles, trends
 from pricelake.operators.joins import broadcast_if_small
