@@ -173,3 +173,29 @@ def top_commodities(facts: DataFrame, commodity_dim: DataFrame,
             .orderBy(F.col("obs_count_last_12m").desc(), F.col("avg_price_last_12m").desc(),
                      "commodity_code")
             .limit(k))
+
+
+def rebased_index(facts: DataFrame, commodity_dim: DataFrame, base_from: int = 2014,
+                  base_to: int = 2016) -> DataFrame:
+    """Monthly mean price per commodity rebased so that the mean of its
+    monthly means over the base years (inclusive) is 100.
+
+    ``index_value`` = avg_price / base mean * 100, rounded once, half away
+    from zero, to two decimals, from the integer units of the rounded
+    monthly means; NULL when a commodity has no base month or its base mean
+    is zero.  The base is one row per commodity, joined back to its months.
+    """
+    monthly = monthly_average(facts, commodity_dim, keep_units=True)
+    in_base = (F.year("month_ref") >= base_from) & (F.year("month_ref") <= base_to)
+    base = (monthly.where(in_base).groupBy("commodity_code")
+                   .agg(F.sum("_avg_units").alias("_bs"), F.count(F.lit(1)).alias("_bn")))
+    joined = monthly.join(base, "commodity_code", "left")
+    # index in hundredths = a * 100 * 100 * n / s, rounded half away from zero
+    num = F.col("_avg_units").cast("decimal(38,0)") * F.lit(10000) * F.col("_bn")
+    den = F.col("_bs").cast("decimal(38,0)")
+    hundredths = F.expr("(2 * abs(_num) + abs(_den)) div (2 * abs(_den))") * F.signum("_num")
+    return (joined.withColumn("_num", num).withColumn("_den", den)
+                  .withColumn("index_value",
+                              F.when(F.col("_den") > 0, hundredths.cast("double") / F.lit(100.0)))
+                  .select("commodity_code", "month_ref", "avg_price", "index_value")
+                  .orderBy("commodity_code", "month_ref"))

@@ -111,3 +111,9 @@ def approx_group_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return quantiles.approx_quantiles(_facts(spark, base_dir), ["commodity_id"], "price_value",
                                       {"q1": 0.25, "median": 0.5, "q3": 0.75})
 
+
+
+def rebased_monthly_index(spark: SparkSession, base_dir: str, base_from: int = 2014,
+                          base_to: int = 2016) -> DataFrame:
+    """Monthly mean per commodity as an index whose base-period mean is 100."""
+    return trends.rebased_index(_facts(spark, base_dir), _cdim(spark, base_dir), base_from, base_to)
