@@ -94,9 +94,11 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
                           year_from=None, year_to=None) -> DataFrame:
     """The dashboard's panels over one slice, as a long table.
 
-    The slice is persisted once and feeds every panel: metrics, means, box
-    plots, histogram, statistics and outliers.  Each output row is
-    ``(panel, commodity_code, item, value)``.
+    The slice is persisted once and feeds every panel: metrics, the line
+    chart's monthly series, means, box plots, histogram, statistics, the
+    outlier counts and the outlier list (first 200).  Each output row is
+    ``(panel, commodity_code, item, value)``; for the series ``item`` is the
+    month, for the outlier list the month and region.
     """
     sl = slice_prices(spark, base_dir, commodities, regions, year_from, year_to).persist()
 
@@ -111,8 +113,17 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
         "row_count",
         F.year(F.to_date(F.col("first_month"), "yyyy-MM")).alias("first_year"),
         F.year(F.to_date(F.col("last_month"), "yyyy-MM")).alias("last_year"))
+    series = (sl.groupBy("commodity_code", F.date_format("price_month", "yyyy-MM").alias("item"))
+                .agg(F.avg(F.when(~F.isnan("price_value"), F.col("price_value"))).alias("value"))
+                .select(F.lit("series").alias("panel"), "commodity_code", "item", "value"))
+    flagged = explore.outlier_report(outliers.mark_outliers_iqr(sl))
+    listed = flagged.select(
+        F.lit("outlier").alias("panel"), "commodity_code",
+        F.concat_ws(" ", F.date_format("price_month", "yyyy-MM"), "region_code").alias("item"),
+        F.col("price_value").alias("value"))
     parts = [
         rows(summary, "metrics", None, ["row_count", "first_year", "last_year"]),
+        series, listed,
         rows(explore.mean_price_ranking(sl), "mean_price", "commodity_code",
              ["mean_price", "rank"]),
         rows(explore.boxplot_summary(sl), "box", "commodity_code",
@@ -121,8 +132,7 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
              "histogram", "code", ["lower_edge", "upper_edge", "count"]),
         rows(explore.describe_by_group(sl), "stats", "commodity_code",
              ["count", "mean", "median", "std", "min", "max"]),
-        rows(explore.outlier_report(outliers.mark_outliers_iqr(sl))
-             .groupBy("commodity_code").agg(F.count(F.lit(1)).alias("listed"),
+        rows(flagged.groupBy("commodity_code").agg(F.count(F.lit(1)).alias("listed"),
                                             F.max("total_flagged").alias("total_flagged")),
              "outliers", "commodity_code", ["listed", "total_flagged"]),
     ]
