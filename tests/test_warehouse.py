@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricelake.plans import etl, reference_sql, warehouse
+from pricelake.plans import etl, pipelines, reference_sql, warehouse
 from tests.compare import assert_same
 
 JOBS = [
@@ -24,6 +24,7 @@ JOBS = [
     ("upsert_fact", warehouse.upsert_fact),
     ("upsert_fact", warehouse.load_processed_into_fact),
     ("cluster_fact", warehouse.cluster_fact),
+    ("etl_pipeline", pipelines.etl_pipeline),
 ]
 
 
