@@ -27,8 +27,14 @@ def number_rows(df: DataFrame, order_cols: list, name: str = "row_pos",
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
+    # A per-row id as the last key lets range partitioning split rows that
+    # tie on every order column (e.g. many exact copies), which would
+    # otherwise all land in one partition.
+    keys = [*order_cols, "_row"]
+    tagged = (df.withColumn("_row", F.monotonically_increasing_id())
+                .repartitionByRange(n, *keys)
+                .sortWithinPartitions(*keys)
+                .drop("_row")
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.joins import broadcast_if_small
 from pricelake.schemas import RUN_COLUMNS
 
 
@@ -34,9 +35,8 @@ def keep_latest_run(df: DataFrame, source_col: str = "source_name",
     candidates = df.select(source_col, *run_cols)
     if eligible_runs is not None:
         candidates = candidates.join(eligible_runs, [source_col, *run_cols], "left_semi")
-    return (df.join(latest_runs(candidates, source_col, run_cols),
-                    [source_col, *run_cols], "left_semi")
-              .select(*df.columns))
+    latest = broadcast_if_small(latest_runs(candidates, source_col, run_cols))
+    return df.join(latest, [source_col, *run_cols], "left_semi").select(*df.columns)
 
 
 def ordered_runs(df: DataFrame, source_col: str = "source_name",

@@ -384,3 +384,14 @@ def test_whole_column_quantiles_both_paths(spark):
         assert (r["q1"], r["median"]) == (2.0, 3.0)
     empty = one_col(spark, [None], name="price_value")
     assert exact_quantiles(empty, [], "price_value", {"q1": 0.25}).count() == 0
+
+
+def test_number_rows_splits_a_hot_group_of_copies(spark):
+    # a third of the rows are exact copies of one row
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("x"))
+    out = number_rows(df, ["x"], "pos", num_partitions=6)
+    sizes = [r["c"] for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("c")).collect()]
+    assert max(sizes) < 1000
+    rows = out.orderBy("pos").collect()
+    assert [r["pos"] for r in rows] == list(range(1, 3001))
+    assert [r["x"] for r in rows] == sorted(r["x"] for r in rows)
