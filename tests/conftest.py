@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from pricelake.session import build_session
+from pricelake.session import build_session, shared_dir
 
 
 def data_root() -> str:
@@ -18,7 +17,8 @@ def sf_dir(sf: str = "0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "pricelake-tests", shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricelake-tests-"))
+    # uses spark.checkpoint.dir when set, else a new local folder
+    shared_dir(session)
     yield session
     session.stop()
 
