@@ -178,9 +178,13 @@ class RawLake:
         page each run came from; by default the run's smallest source_url.
         """
         spark = records.sparkSession
-        # The batch is used by several steps (run list, clash check, write);
-        # persisting it computes its upstream parsing once.
-        records = records.select(*[f.name for f in RAW_LAYER.fields]).persist()
+        # The batch is used by several steps (run list, clash check, three
+        # writes); persisting it computes its upstream work once.  It is
+        # hashed by run first, so one task writes each run: one file per
+        # run and format instead of one per task holding some of its rows.
+        # A run is one feed's snapshot, so no task receives an unbounded share.
+        records = (records.select(*[f.name for f in RAW_LAYER.fields])
+                          .repartition(*RAW_RUN).persist())
         runs = records.select(*RAW_RUN).distinct().persist()
         if runs.isEmpty():
             records.unpersist()
@@ -189,15 +193,11 @@ class RawLake:
         if clash:
             raise ValueError(f"raw run already exists: {tuple(clash[0])}")
 
-        # One task per run writes it, so each run is one file per format
-        # instead of one per task that happened to hold some of its rows.
-        # A run is one feed's snapshot, so no task receives an unbounded share.
-        by_run = records.repartition(*RAW_RUN)
-        by_run.write.mode("append").partitionBy(*RAW_RUN).parquet(self.path("parquet"))
+        records.write.mode("append").partitionBy(*RAW_RUN).parquet(self.path("parquet"))
         # The other formats are written from the same persisted rows, so
         # all three hold the same rows without listing the lake again.
-        write_csv_dataset(by_run, self.path("csv"), RAW_RUN, "append")
-        write_json_dataset(by_run, self.path("json"), RAW_RUN, "append")
+        write_csv_dataset(records, self.path("csv"), RAW_RUN, "append")
+        write_json_dataset(records, self.path("json"), RAW_RUN, "append")
         written = records
 
         manifests = self.manifest_rows(written, completed_at or utc_now_iso(), landing_urls)

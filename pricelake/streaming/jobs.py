@@ -81,7 +81,7 @@ def feed_items_to_raw(spark: SparkSession, source: str, out_root: str, checkpoin
         seen = log.read_all(s, "item_id long").select("item_id")
         fresh = fresh.join(seen, "item_id", "left_anti")
         path = log.new_path(batch_id)
-        items.item_records(fresh).drop("received_at").write.parquet(path)
+        items.item_records(fresh).drop("received_at", "batch_time").write.parquet(path)
         log.commit(s, batch_id, path)
 
     stream = _source(spark, source, FEED_ITEM, files_per_batch)
