@@ -6,7 +6,9 @@ the first time, numbered above every id handed out before.  The table is
 one reduction over all winners joined to the ids.  Because "greatest
 order wins" is commutative and idempotent, commits may come in any order
 or be repeated, and a grain's id never changes once assigned.  A commit
-costs about its own batch, not the size of the table.
+costs about its own batch, not the size of the table.  :meth:`GrainLog.compact`
+folds the commits so far into one, so that readers and later commits do
+not reduce an ever longer history.
 """
 
 from __future__ import annotations
@@ -68,6 +70,48 @@ class GrainLog:
         return (log.groupBy("key").agg(F.min(F.struct("winners", "ids", "note")).alias("e"))
                    .select("key", "e.*").orderBy("key").collect())
 
+    @property
+    def compactions_path(self) -> str:
+        return f"{self.root}/_compactions"
+
+    def _base(self, spark: SparkSession):
+        """The latest compaction: (commits up to this key are folded in,
+        its winners path, its ids path), or None."""
+        if not path_exists(spark, self.compactions_path):
+            return None
+        row = (spark.read.schema("upto long, winners string, ids string")
+                    .parquet(self.compactions_path).orderBy(F.col("upto").desc()).first())
+        return (row["upto"], row["winners"], row["ids"]) if row else None
+
+    def _live(self, spark: SparkSession) -> tuple[list[str], list[str]]:
+        """Winner and id paths a reader needs: the latest compaction plus
+        the commits after it."""
+        base = self._base(spark)
+        entries = self.entries(spark)
+        upto = base[0] if base else None
+        later = [e for e in entries if upto is None or e["key"] > upto]
+        winners = ([base[1]] if base else []) + [e["winners"] for e in later]
+        ids = ([base[2]] if base else []) + [e["ids"] for e in later]
+        return winners, ids
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold every commit so far into one set of winners and ids, so
+        readers and later commits no longer reduce the whole history."""
+        entries = self.entries(spark)
+        if not entries:
+            return
+        upto = entries[-1]["key"]
+        base = self._base(spark)
+        if base and base[0] >= upto:
+            return
+        winners, ids = self._live(spark)
+        path = f"{self.root}/compaction={upto:09d}-{uuid.uuid4().hex[:12]}"
+        best_per_grain(spark.read.parquet(*winners)).write.parquet(f"{path}/winners")
+        spark.read.parquet(*ids).write.parquet(f"{path}/ids")
+        (spark.createDataFrame([(upto, f"{path}/winners", f"{path}/ids")],
+                               "upto long, winners string, ids string")
+              .coalesce(1).write.mode("append").parquet(self.compactions_path))
+
     def committed(self, spark: SparkSession, key: int) -> bool:
         return any(e["key"] == key for e in self.entries(spark))
 
@@ -76,9 +120,9 @@ class GrainLog:
         attempt = f"{self.root}/key={key:09d}/attempt={uuid.uuid4().hex[:12]}"
         best_per_grain(rows).write.parquet(f"{attempt}/winners")
         winners = spark.read.parquet(f"{attempt}/winners")
-        entries = self.entries(spark)
-        if entries:
-            seen = spark.read.parquet(*[e["ids"] for e in entries])
+        _, id_paths = self._live(spark)
+        if id_paths:
+            seen = spark.read.parquet(*id_paths)
             start = (seen.agg(F.max("observation_id")).first()[0] or 0) + 1
             new = winners.select(*GRAIN).join(seen.select(*GRAIN), GRAIN, "left_anti")
         else:
@@ -89,9 +133,9 @@ class GrainLog:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The fact table after every commit."""
-        entries = self.entries(spark)
-        if not entries:
+        winner_paths, id_paths = self._live(spark)
+        if not winner_paths:
             return spark.createDataFrame([], FACT)
-        winners = spark.read.parquet(*[e["winners"] for e in entries])
-        ids = spark.read.parquet(*[e["ids"] for e in entries])
+        winners = spark.read.parquet(*winner_paths)
+        ids = spark.read.parquet(*id_paths)
         return best_per_grain(winners).join(ids, GRAIN).select(*FACT_COLUMNS)

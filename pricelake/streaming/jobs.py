@@ -40,12 +40,14 @@ def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def raw_runs_to_fact(spark: SparkSession, source: str, commodity_dim: DataFrame,
                      region_dim: DataFrame, out_root: str, checkpoint: str,
-                     files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
+                     files_per_batch: int = 8, available_now: bool = True,
+                     compact_every: int = 20) -> StreamingQuery:
     """Keep a fact table upserted from raw runs landing under ``source``
     (run-partitioned Parquet).  Each micro-batch commits its winners and new
     ids to a :class:`GrainLog`, so a batch costs about its own size, runs
     may arrive in any order (the greater run wins, never the later batch),
-    and a replayed batch is skipped.  The table is :func:`read_fact_state`."""
+    and a replayed batch is skipped.  Every ``compact_every`` batches the
+    commits are folded into one.  The table is :func:`read_fact_state`."""
     grains = GrainLog(out_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -53,6 +55,8 @@ def raw_runs_to_fact(spark: SparkSession, source: str, commodity_dim: DataFrame,
         if grains.committed(s, batch_id):
             return
         grains.commit(s, batch_id, fact_candidates(batch, commodity_dim, region_dim))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            grains.compact(s)
 
     stream = _source(spark, source, RAW_LAYER, files_per_batch)
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
