@@ -31,3 +31,35 @@ JOBS = [
 @pytest.mark.parametrize("sql_name,job", JOBS, ids=[j.__name__ for _, j in JOBS])
 def test_job_matches_reference_sql(spark, sf001, sql_name, job):
     assert_same(job(spark, sf001), sf001, reference_sql(sql_name))
+
+
+def test_second_identical_load_changes_only_the_load_time(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from pricelake.operators import warehouse as wh
+    from pricelake.plans.exploration import current_processed
+    from pricelake.session import fresh_dir
+    from pricelake.sources.lake import FactStore
+    from pricelake.sources.tables import read_table
+
+    cdim, rdim = read_table(spark, sf001, "commodity_dim"), read_table(spark, sf001, "region_dim")
+    current = current_processed(spark, sf001)
+    store = FactStore(fresh_dir(spark, "reload"))
+    first = warehouse.load_batch(store, read_table(spark, sf001, "price_facts"),
+                                 wh.conform_fact(current, cdim, rdim, dt.datetime(2027, 1, 1)),
+                                 cdim, rdim)
+    second = warehouse.load_batch(store, first.facts,
+                                  wh.conform_fact(current, cdim, rdim, dt.datetime(2027, 2, 1)),
+                                  cdim, rdim)
+    assert first.rows_submitted == second.rows_submitted
+    cols = [c for c in first.facts.columns if c != "ingested_at"]
+    a, b = first.facts.select(*cols), second.facts.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    changed = (first.facts.alias("x").join(second.facts.alias("y"), "observation_id")
+                    .where(F.col("x.ingested_at") != F.col("y.ingested_at")).count())
+    grains = (current.join(cdim.select("commodity_code"), "commodity_code")
+                     .select("commodity_code", "price_month", "source_system").distinct())
+    assert changed == grains.count()
+    assert store.current_version(spark) == 2
