@@ -13,7 +13,8 @@ from pricelake.operators.cleaning import to_processed
 from pricelake.schemas import PROCESSED_LAYER
 from pricelake.session import fresh_dir
 from pricelake.sources.lake import PROCESSED_RUN, ProcessedLake, only_runs
-from pricelake.sources.runs import keep_latest_run, latest_runs
+from pricelake.operators.quality import complete_runs
+from pricelake.sources.runs import keep_latest_run
 from pricelake.sources.tables import read_table
 
 
@@ -55,12 +56,15 @@ def conform_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return to_processed(_raw(spark, base_dir))
 
 
-def latest_raw_runs(raw: DataFrame) -> DataFrame:
+def latest_raw_runs(raw: DataFrame, manifests: DataFrame | None = None) -> DataFrame:
     """Rows of each feed's latest run; raises :class:`EmptyInput` when the
-    layer holds no run."""
+    layer holds no run.  With the ingestion log (``manifests``), only runs
+    that finished count: a run without a manifest, or holding a different
+    number of rows, is passed over until it is ingested again."""
     if raw.isEmpty():
         raise EmptyInput("the raw layer holds no run")
-    return keep_latest_run(raw)
+    eligible = None if manifests is None else complete_runs(raw, manifests)
+    return keep_latest_run(raw, eligible_runs=eligible)
 
 
 def scan_latest_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,19 +78,23 @@ def scan_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
         *[f.name for f in PROCESSED_LAYER.fields])
 
 
-def clean_latest_runs(raw: DataFrame) -> DataFrame:
+def clean_latest_runs(raw: DataFrame, manifests: DataFrame | None = None) -> DataFrame:
     """Each feed's latest raw run cleaned into the processed layout."""
-    return to_processed(latest_raw_runs(raw))
+    return to_processed(latest_raw_runs(raw, manifests))
 
 
-def etl_to_processed(raw: DataFrame, processed_root: str) -> DataFrame:
-    """Clean each feed's latest raw run and write it, as Parquet and CSV,
-    under that run's partition values; returns the written rows read back.
-    A rerun replaces the same partitions."""
+def etl_to_processed(raw: DataFrame, processed_root: str,
+                     manifests: DataFrame | None = None) -> DataFrame:
+    """Clean each feed's latest raw run (only finished runs when the
+    ingestion log is given) and write it, as Parquet and CSV, under that
+    run's partition values; returns the written rows read back.  A rerun
+    replaces the same partitions."""
     spark = raw.sparkSession
     lake = ProcessedLake(processed_root)
-    lake.write_runs(clean_latest_runs(raw))
-    runs = latest_runs(raw).withColumnRenamed("source_name", "source_system")
+    chosen = latest_raw_runs(raw, manifests)
+    lake.write_runs(to_processed(chosen))
+    runs = (chosen.select("source_name", "ingested_at", "run_id").distinct()
+                  .withColumnRenamed("source_name", "source_system"))
     return only_runs(lake.read(spark), runs, PROCESSED_RUN)
 
 

@@ -53,3 +53,16 @@ def test_approx_group_quartiles_rank_error(spark, sf001):
             hi = n - 1 - vs[::-1].index(v)
             # some rank occupied by the value lies within p*n +- 0.01*n
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_unfinished_runs_are_never_chosen_as_latest(spark, sf001):
+    from pricelake.plans import etl
+    raw = read_table(spark, sf001, "raw_records")
+    log = read_table(spark, sf001, "ingest_log")
+    chosen = etl.latest_raw_runs(raw, log).select("source_name", "ingested_at", "run_id").distinct()
+    bad = audits.restart_incomplete_runs(spark, sf001).select("source_name", "ingested_at", "run_id")
+    assert chosen.join(bad, ["source_name", "ingested_at", "run_id"]).count() == 0
+    # without the log the greatest run is taken, finished or not
+    plain = etl.latest_raw_runs(raw).select("source_name", "ingested_at", "run_id").distinct()
+    assert plain.count() >= chosen.count()
+    assert bad.count() > 0
