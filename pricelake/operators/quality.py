@@ -68,10 +68,14 @@ def run_revisions(raw: DataFrame) -> DataFrame:
     picked = _last_by_record_number(
         clean, ["source_system", "run_rank", "commodity_code", "price_month"], ["price_value"],
         "source_record_id")
+    # One more aggregation pivots the two runs' prices side by side, so the
+    # picked rows are computed once (a join of two filtered copies would
+    # compute them twice).  Cleaned prices are never NULL, so a NULL side
+    # means the month is absent from that run.
     key = ["source_system", "commodity_code", "price_month"]
-    new = picked.where(F.col("run_rank") == 1).select(*key, F.col("price_value").alias("new_price"))
-    old = picked.where(F.col("run_rank") == 2).select(*key, F.col("price_value").alias("old_price"))
-    both = old.join(new, key, "full_outer")
+    rank, price = F.col("run_rank"), F.col("price_value")
+    both = picked.groupBy(*key).agg(F.max(F.when(rank == 2, price)).alias("old_price"),
+                                    F.max(F.when(rank == 1, price)).alias("new_price"))
     kind = (F.when(F.col("old_price").isNull(), F.lit("ADDED"))
              .when(F.col("new_price").isNull(), F.lit("REMOVED"))
              .when(F.col("old_price") != F.col("new_price"), F.lit("REVISED")))
