@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import decontamination, host_rules, language, mixing, simhash, token_files
+from pricelake.llm import (decontamination, host_rules, language, licences, line_runs, mixing, page_text, simhash,
+                           token_files)
 from pricelake.session import fresh_dir
 from pricelake.sources.tables import read_table
 
@@ -66,3 +67,18 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     told = docs.select("doc_id", held_out.alias("held_out"),
                        language.language_column(model, F.col("text")).alias("told"))
     return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score")
+
+
+def render_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return page_text.render_pages(read_table(spark, base_dir, "pages"))
+
+
+def drop_repeated_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without passages that an earlier one has."""
+    return line_runs.drop_repeated_runs(read_table(spark, base_dir, "documents"))
+
+
+def scan_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return licences.scan_licences(read_table(spark, base_dir, "documents"))

@@ -17,7 +17,7 @@ from pricelake.llm.staging import Staging
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents whose order is settled together when a source's last part is chosen.
-BUCKET_DOCS = 4096
+BUCKET_DOCS = 1024
 
 
 def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:

@@ -88,7 +88,7 @@ def _bit_pairs(prints: DataFrame) -> tuple[int, np.ndarray]:
     schema = "n long, pairs binary"
     groups = max(1, int(prints.sparkSession.sparkContext.defaultParallelism ** 0.5))
     rows = prints.mapInPandas(count, schema).repartition(groups).mapInPandas(add, schema).collect()
-    total = sum(np.frombuffer(r["pairs"]) for r in rows).reshape(BITS, BITS)
+    total = sum((np.frombuffer(r["pairs"]) for r in rows), np.zeros(BITS * BITS)).reshape(BITS, BITS)
     return sum(r["n"] for r in rows), total
 
 
@@ -201,6 +201,7 @@ def near_fingerprints(prints: DataFrame, distance: int, staging: Staging, parts:
     n, both = _bit_pairs(prints)
     chains = group_bits(n, both, parts or distance + 1)
     thresholds = allot_thresholds([candidate_cost(n, both, c, distance) for c in chains], distance)
+    most = max(MAX_GROUP, 2**distance)  # a group that differs in so few bits can't be split
     masks = [_mask([b for b in chain if b not in free])
              for chain, t in zip(chains, thresholds) if t >= 0 for free in combinations(chain, t)]
 
@@ -216,11 +217,11 @@ def near_fingerprints(prints: DataFrame, distance: int, staging: Staging, parts:
         keyed = keyed.withColumn("key", F.col("fp").bitwiseAND(F.col("mask")))
         shared = keyed.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1")
         shared = staging.keep(keyed.join(shared, ["mask", "key"]))
-        found = (shared.where(F.col("n") <= MAX_GROUP).groupBy("mask", "key")
+        found = (shared.where(F.col("n") <= most).groupBy("mask", "key")
                        .agg(F.collect_list("fp").alias("group")).select("group")
                        .mapInPandas(links, "u long, v long"))
         edges = found if edges is None else edges.unionByName(found)
-        large = shared.where(F.col("n") > MAX_GROUP)
+        large = shared.where(F.col("n") > most)
         masks = [r["mask"] for r in large.select("mask").distinct().collect()]
         if not masks:
             return edges
