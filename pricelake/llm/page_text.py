@@ -30,6 +30,7 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
           "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
           "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"})}
 _BLOCKS = SPACED | PLAIN_BLOCKS
+_ROW_HOLDERS = {"table", "thead", "tbody", "tfoot", "tr"}
 _CLOSES_P = (_BLOCKS - {"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}, {"td", "th", "table", "caption"})
 _WHITE = re.compile(r"[ \t\n\r\f]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
@@ -161,6 +162,8 @@ class PageReader(HTMLParser):
         above = self.open[-1]
         if not done.seen:
             return
+        if done.rows and done.tag not in _ROW_HOLDERS:
+            done.parts.append(Block(lay_out_table(done.rows), 0))
         if done.tag in CELLS:
             above.rows = above.rows or [[]]
             above.rows[-1].append((lay_out(done.parts), done.span))
@@ -192,7 +195,9 @@ class PageReader(HTMLParser):
         self.close()
         while len(self.open) > 1:
             self._finish(self.open.pop())
-        return "\n".join(x.rstrip() for x in lay_out(self.open[0].parts)).replace(_HARD_SPACE, " ").strip("\n")
+        page = self.open[0]
+        lines = lay_out([*page.parts, Block(lay_out_table(page.rows), 0)])
+        return "\n".join(x.rstrip() for x in lines).replace(_HARD_SPACE, " ").strip("\n")
 
 
 def visible_text(html: str | None) -> str | None:
