@@ -15,7 +15,9 @@ document's place in the whole dataset.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -35,13 +37,70 @@ NO_ID = -(2**63)
 MANIFEST_SCHEMA = "part long, name string, n_docs long, n_tokens long, dtype string"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+# White space as Unicode has it, and the pieces that byte-level BPE codes apart
+# from one another: a run of other characters with a space before it, or white
+# space up to there.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_BLANK = re.compile(f"[{_SPACE}]")
+# Pieces whose ids a worker remembers.
+KNOWN_PIECES = 500_000
+
+
+class Coder:
+    """Codes texts with a tokenizer of the tokenizers library.
+
+    If its rules keep pieces of text apart, as byte-level BPE does, each
+    distinct piece is coded once; else whole texts are coded.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        rules = json.loads(definition)
+        split = rules.get("pre_tokenizer") or {}
+        self.by_piece = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
+                         and split.get("use_regex", True) and not rules.get("normalizer"))
+        vocabulary = self.tokenizer.get_vocab()
+        self.size = max(vocabulary.values()) + 1
+        # A token of byte-level BPE is written with one character for each byte.
+        self.n_bytes = np.zeros(self.size, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str], dtype: str) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str], dtype: str) -> None:
+        """Code new pieces as the lines of one text, then part their ids."""
+        blank = [p for p in pieces if _BLANK.match(p[-1])]
+        self.known.update(zip(blank, (ids.tobytes() for ids in self._ids(blank, dtype))))
+        words = [p for p in pieces if not _BLANK.match(p[-1])]
+        for at in range(0, len(words), 50_000):
+            part = words[at:at + 50_000]
+            ids = self._ids(["\n" + "\n".join(part)], dtype)[0]
+            lines = np.cumsum([len(p.encode("utf-8")) + 1 for p in part])
+            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), lines) + 1
+            for piece, start, end in zip(part, [0, *ends], ends):
+                self.known[piece] = ids[start + 1:end].tobytes()
+
+    def code(self, texts: list[str], dtype: str) -> list[bytes]:
+        """The ids of each text as flat numbers."""
+        if not self.by_piece:
+            return [ids.tobytes() for ids in self._ids(texts, dtype)]
+        pieces = [_PIECES.findall(t) for t in texts]
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        self._learn(list({p for own in pieces for p in own if p not in self.known}), dtype)
+        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+
+@lru_cache(maxsize=2)
+def _coder(definition: str, dtype: str) -> Coder:
+    """One for each worker and number type, with all the pieces that it knows."""
+    return Coder(definition)
 
 
 def _chunks(ids: pd.Series, texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:
@@ -76,12 +135,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    largest = max(_tokenizer(definition.value).get_vocab_size() - 1, end_id)
+    largest = max(Coder(definition.value).size - 1, end_id)
     dtype = "<u2" if largest < 2**16 else "<u4"
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = _tokenizer(definition.value)
+        coder, end = _coder(definition.value, dtype), np.array([end_id], dtype).tobytes()
         store, path = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
@@ -92,11 +151,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
               store.open_output_stream(f"{path}/{name}.docs") as names):
             for batch in batches:
                 for ids, texts in _chunks(batch["id"], batch["text"]):
-                    coded = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                    lengths = np.fromiter((len(c) + 1 for c in coded), np.int64, len(coded))
+                    coded = [c + end for c in coder.code(texts, dtype)]
+                    lengths = np.array([len(c) // len(end) for c in coded])
                     ends = n_tokens + np.cumsum(lengths)
-                    for c in coded:
-                        tokens.write(np.array([*c, end_id], dtype).tobytes())
+                    tokens.write(b"".join(coded))
                     offsets.write((ends - lengths).astype("<u8").tobytes())
                     names.write(np.array(ids, "<i8").tobytes())
                     n_docs, n_tokens = n_docs + len(ids), int(ends[-1])

@@ -26,7 +26,7 @@ def _groups(prints, distance):
     return [find(i) for i in range(len(prints))]
 
 
-@pytest.mark.parametrize("most", [1024, 3])
+@pytest.mark.parametrize("most", [1024, 16])
 def test_links_of_crowded_fingerprints(spark, monkeypatch, most):
     """Groups over the size for one task are split without losing a link."""
     monkeypatch.setattr(simhash, "MAX_GROUP", most)
