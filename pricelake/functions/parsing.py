@@ -56,9 +56,10 @@ def commodity_code(c) -> Column:
 
 
 def record_number(c) -> Column:
-    """The number after the last '_' of a record id (NULL when not a number)."""
+    """The number after the last '_' of a record id (NULL when not a number),
+    up to the 38 digits that a decimal holds."""
     tail = F.substring_index(_col(c), "_", -1)
-    return F.when(tail.rlike(r"^[0-9]{1,18}\z"), tail.cast("long"))
+    return F.when(tail.rlike(r"^[0-9]+\z"), tail.try_cast("decimal(38,0)"))
 
 
 def to_price(c) -> Column:

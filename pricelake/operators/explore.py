@@ -171,6 +171,6 @@ def outlier_report(flagged: DataFrame, limit: int = 200) -> DataFrame:
                .limit(limit)
                .withColumn("_one", F.lit(1)))
     return (top.join(F.broadcast(total), "_one")
+               .orderBy("commodity_code", "price_month", "source_system", "source_record_id", "price_value")
                .select("commodity_code", "region_code", "price_month", "price_value",
-                       "currency_code", "total_flagged")
-               .orderBy("commodity_code", "price_month", "price_value"))
+                       "currency_code", "total_flagged"))

@@ -68,7 +68,9 @@ def conform_fact(rows: DataFrame, commodity_dim: DataFrame, region_dim: DataFram
     """Processed rows in the fact schema: ids resolved (unknown codes
     dropped, or kept with a NULL id when ``keep_unknown``), GLOBAL region,
     first-of-month date, four-decimal price, text defaults and one load
-    time.  ``observation_id`` stays NULL until keys are assigned."""
+    time.  ``observation_id`` stays NULL until keys are assigned.  With
+    ``keep_unknown`` the rows are meant for checking: prices stay as they are,
+    so that those too large for the fact table can be told from missing ones."""
     if loaded_at is None:
         loaded_at = default_load_time(rows)
     dim = broadcast_if_small(commodity_dim.select("commodity_code", "commodity_id"))
@@ -78,7 +80,7 @@ def conform_fact(rows: DataFrame, commodity_dim: DataFrame, region_dim: DataFram
         F.col("commodity_id").cast("long"),
         F.lit(global_region_id(region_dim)).cast("long").alias("region_id"),
         F.trunc("price_month", "month").alias("price_month"),
-        to_price("price_value").alias("price_value"),
+        (F.col("price_value").cast("double") if keep_unknown else to_price("price_value")).alias("price_value"),
         F.coalesce("currency_code", F.lit(DEFAULT_CURRENCY)).alias("currency_code"),
         F.coalesce("unit", F.lit(DEFAULT_UNIT)).alias("unit"),
         F.col("source_system"),

@@ -8,7 +8,6 @@ local and the setting is unset (tests, notebooks on one machine).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,8 +73,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one job run."""
     base = shared_dir(spark).rstrip("/")
     path = f"{base}/pricelake-{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    # Asked of the folder's own file system, which need not be this machine's.
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

@@ -1,8 +1,8 @@
 """Relational database access through Spark's JDBC data source.
 
-The connection comes from environment variables (the defaults in brackets):
-``POSTGRES_HOST`` (localhost), ``POSTGRES_PORT`` (5432), ``POSTGRES_DB``
-(agro), ``POSTGRES_USER`` (postgres) and ``POSTGRES_PASSWORD`` (postgres).
+The connection comes from environment variables: ``POSTGRES_DB``,
+``POSTGRES_USER`` and ``POSTGRES_PASSWORD`` are required; ``POSTGRES_HOST`` and
+``POSTGRES_PORT`` default to the standard port of this machine.
 
 Spark's JDBC writer has no upsert and commits per partition, so the fact
 upsert is computed in Spark (:func:`pricelake.operators.warehouse.upsert_fact`)
@@ -22,11 +22,11 @@ from pricelake.schemas import FACT_COLUMNS
 
 @dataclass(frozen=True)
 class JdbcConfig:
+    dbname: str
+    user: str
+    password: str
     host: str = "localhost"
     port: int = 5432
-    dbname: str = "agro"
-    user: str = "postgres"
-    password: str = "postgres"
     driver: str = "org.postgresql.Driver"
 
     @property
@@ -39,11 +39,10 @@ class JdbcConfig:
 
 def config_from_env(env: dict | None = None) -> JdbcConfig:
     env = os.environ if env is None else env
-    return JdbcConfig(host=env.get("POSTGRES_HOST", "localhost"),
-                      port=int(env.get("POSTGRES_PORT", "5432")),
-                      dbname=env.get("POSTGRES_DB", "agro"),
-                      user=env.get("POSTGRES_USER", "postgres"),
-                      password=env.get("POSTGRES_PASSWORD", "postgres"))
+    optional = {k: v for k, v in (("host", env.get("POSTGRES_HOST")), ("port", env.get("POSTGRES_PORT"))) if v}
+    if "port" in optional:
+        optional["port"] = int(optional["port"])
+    return JdbcConfig(env["POSTGRES_DB"], env["POSTGRES_USER"], env["POSTGRES_PASSWORD"], **optional)
 
 
 def read_dimension(spark: SparkSession, table: str, config: JdbcConfig | None = None) -> DataFrame:

@@ -92,8 +92,10 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 def write_csv_dataset(df: DataFrame, path: str, partition_by: list[str] = (),
                       mode: str = "errorifexists") -> None:
     """UTF-8 CSV with one header line per file; quotes escaped by doubling
-    and surrounding white space kept."""
-    df.write.mode(mode).partitionBy(*partition_by).options(**CSV_OPTIONS).csv(path)
+    and surrounding white space kept.  Overwriting replaces the partitions
+    of ``df`` only."""
+    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+       .options(**CSV_OPTIONS).csv(path))
 
 
 def read_csv_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -107,7 +109,8 @@ def write_json_dataset(df: DataFrame, path: str, partition_by: list[str] = (),
                        mode: str = "errorifexists") -> None:
     """JSON lines, one object per row, null fields written as null and
     non-ASCII text written as itself."""
-    df.write.mode(mode).partitionBy(*partition_by).option("ignoreNullFields", False).json(path)
+    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+       .option("ignoreNullFields", False).json(path))
 
 
 def read_json_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -152,18 +155,14 @@ class RawLake:
     def manifests(self, spark: SparkSession) -> DataFrame | None:
         return _exists(spark, lambda: spark.read.schema(MANIFEST).parquet(self.log_path), self.log_path)
 
-    def _existing_runs(self, spark: SparkSession, runs: DataFrame) -> DataFrame:
-        """Runs of ``runs`` already present in the Parquet layer.  Only the
-        folders of the feeds named in ``runs`` are listed."""
-        base = self.path("parquet")
-        sources = [r[0] for r in runs.select("source_name").distinct().collect()]
-        folders = [f"{base}/source_name={s}" for s in sources]
-        folders = [f for f in folders if path_exists(spark, f)]
-        if not folders:
+    def finished_runs(self, spark: SparkSession) -> DataFrame:
+        """The runs that have a manifest, which is written last."""
+        done = self.manifests(spark)
+        if done is None:
             return spark.createDataFrame([], "source_name string, ingested_at string, run_id string")
-        found = (spark.read.option("basePath", base).schema(RAW_LAYER).parquet(*folders)
-                      .select(*RAW_RUN))
-        return only_runs(found, runs, RAW_RUN)
+        return done.select(F.col("source_system").alias("source_name"),
+                           F.regexp_replace("partition_ingested_at", "^ingested_at=", "").alias("ingested_at"),
+                           F.regexp_replace("partition_run_id", "^run_id=", "").alias("run_id")).distinct()
 
     # -- writing -------------------------------------------------------
     def write_runs(self, records: DataFrame, completed_at: str | None = None,
@@ -172,8 +171,9 @@ class RawLake:
         manifest per run.  Returns the manifests.
 
         ``records`` has the raw layer columns; each distinct
-        (source_name, ingested_at, run_id) is one run.  Existing runs are
-        never touched: writing a run that exists raises ``ValueError``.
+        (source_name, ingested_at, run_id) is one run.  A finished run is
+        never touched: writing it again raises ``ValueError``.  What a stopped
+        write left of a run without a manifest is replaced.
         ``landing_urls`` (run columns plus ``source_landing_url``) names the
         page each run came from; by default the run's smallest source_url.
         """
@@ -189,15 +189,16 @@ class RawLake:
         if runs.isEmpty():
             records.unpersist()
             return spark.createDataFrame([], MANIFEST)
-        clash = self._existing_runs(spark, runs).limit(1).collect()
+        clash = runs.join(self.finished_runs(spark), RAW_RUN, "left_semi").limit(1).collect()
         if clash:
             raise ValueError(f"raw run already exists: {tuple(clash[0])}")
 
-        records.write.mode("append").partitionBy(*RAW_RUN).parquet(self.path("parquet"))
+        replace = {"partitionOverwriteMode": "dynamic"}  # only the partitions of these runs
+        records.write.mode("overwrite").options(**replace).partitionBy(*RAW_RUN).parquet(self.path("parquet"))
         # The other formats are written from the same persisted rows, so
         # all three hold the same rows without listing the lake again.
-        write_csv_dataset(records, self.path("csv"), RAW_RUN, "append")
-        write_json_dataset(records, self.path("json"), RAW_RUN, "append")
+        write_csv_dataset(records, self.path("csv"), RAW_RUN, "overwrite")
+        write_json_dataset(records, self.path("json"), RAW_RUN, "overwrite")
         written = records
 
         manifests = self.manifest_rows(written, completed_at or utc_now_iso(), landing_urls)
@@ -205,7 +206,7 @@ class RawLake:
         (manifests.withColumn("source_name", F.col("source_system"))
                   .withColumn("ingested_at", F.regexp_replace("partition_ingested_at", "^ingested_at=", ""))
                   .withColumn("run_id", F.regexp_replace("partition_run_id", "^run_id=", ""))
-                  .write.mode("append").partitionBy(*RAW_RUN)
+                  .write.mode("overwrite").options(**replace).partitionBy(*RAW_RUN)
                   .option("ignoreNullFields", False).json(self.sidecar_path))
         manifests.write.mode("append").parquet(self.log_path)
         runs.unpersist()

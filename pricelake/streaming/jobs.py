@@ -18,10 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators import extract, items, trends
 from pricelake.operators.grainlog import GrainLog, fact_candidates
-from pricelake.operators.joins import broadcast_if_small
 from pricelake.plans.ingest import RAW_COLUMNS
 from pricelake.schemas import CSV_PAYLOAD, FACT, FEED_ITEM, RAW_LAYER
-from pricelake.sources.lake import RawLake, run_columns
+from pricelake.sources.lake import RAW_RUN, RawLake, run_columns
 from pricelake.streaming.batches import BatchLog
 
 def _source(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
@@ -150,8 +149,8 @@ def payloads_to_raw(spark: SparkSession, source: str, raw_root: str, out_root: s
                     available_now: bool = True) -> StreamingQuery:
     """Ingest payloads landing under ``source``: one raw run per payload,
     written with its manifest; records with their payload id are kept in
-    ``out_root``.  A payload whose run already has a manifest is skipped,
-    so a replayed batch ingests nothing twice."""
+    ``out_root``.  A payload is done once its batch is committed; until then a
+    restart keeps the runs that were finished and replaces the others."""
     log = BatchLog(out_root)
     lake = RawLake(raw_root)
 
@@ -163,17 +162,8 @@ def payloads_to_raw(spark: SparkSession, source: str, raw_root: str, out_root: s
             "*", *run_columns("fetched_at"))
         seen = log.read_all(s, "payload_id long").select("payload_id")
         stamped = stamped.join(seen, "payload_id", "left_anti")
-        done = lake.manifests(s)
-        if done is not None:
-            done_runs = done.select(F.col("source_system").alias("source_name"),
-                                    F.regexp_replace("partition_ingested_at", "^ingested_at=", "")
-                                     .alias("ingested_at"),
-                                    F.regexp_replace("partition_run_id", "^run_id=", "").alias("run_id"))
-            stamped = stamped.join(broadcast_if_small(done_runs),
-                                   ["source_name", "ingested_at", "run_id"], "left_anti")
         # The batch's choice of payloads is written first and read back, so
-        # every later step sees the same payloads even when recomputed
-        # after this batch's own manifests exist.
+        # every later step sees the same payloads.
         attempt = log.new_path(batch_id)
         stamped.write.parquet(f"{attempt}/input")
         fresh = s.read.parquet(f"{attempt}/input")
@@ -181,7 +171,8 @@ def payloads_to_raw(spark: SparkSession, source: str, raw_root: str, out_root: s
             f"{attempt}/records")
         records = s.read.parquet(f"{attempt}/records")
         runs = records.join(fresh.select("payload_id", "ingested_at", "run_id"), "payload_id")
-        lake.write_runs(runs.select(*RAW_COLUMNS))
+        # An earlier attempt of this batch may have finished some of its runs.
+        lake.write_runs(runs.join(lake.finished_runs(s), RAW_RUN, "left_anti").select(*RAW_COLUMNS))
         log.commit(s, batch_id, f"{attempt}/records")
 
     stream = _source(spark, source, CSV_PAYLOAD, files_per_batch)

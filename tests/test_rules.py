@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from pricelake.functions.dates import ordinal_day
 from pricelake.functions.html import first_csv_link
-from pricelake.functions.parsing import clean_price, commodity_code, parse_month
+from pricelake.functions.parsing import clean_price, commodity_code, parse_month, record_number
 from pricelake.operators import explore, extract, items, outliers, trends
 from pricelake.operators import warehouse as wh
 from pricelake.operators.asof import asof_forward
@@ -20,7 +20,7 @@ from pricelake.operators.quantiles import exact_quantiles
 from pricelake.operators.sequence import number_rows
 from pricelake.schemas import CSV_PAYLOAD, FACT, FEED_ITEM, RAW_LAYER
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import FactStore
+from pricelake.sources.lake import FactStore, RawLake
 
 D = dt.date
 TS = dt.datetime(2026, 3, 27, 12, 0, tzinfo=dt.timezone.utc)
@@ -32,24 +32,22 @@ def one_col(spark, values, kind="double", name="v"):
     return spark.createDataFrame([(v,) for v in values], f"{name} {kind}")
 
 
-# --- basic behaviour: items, cleaning, IQR flags, statistics ---------------------
+# --- items, cleaning, fences -------------------------------------------------------
 
-def item(spark_rows, item_id, attrs, seq=1, batch=1):
-    spark_rows.append((item_id, batch, seq, "desk", TS, [
-        {"key": k, "value": v, "kind": kind} for k, v, kind in attrs]))
+def item(rows, item_id, attrs, seq=1, batch=1):
+    rows.append((item_id, batch, seq, "desk", TS, [{"key": k, "value": v, "kind": kind} for k, v, kind in attrs]))
 
 
-def test_item_normalisation(spark):
-    # invented quote items, made up for this test
-    rows = []
-    item(rows, 1, [("name", "  soybean ", "string"), ("symbol", "SOY", "string"),
-                   ("price", "10.5", "number"), ("ccy", "BRL", "string"), ("date", "2024-01", "string")])
-    item(rows, 2, [("title", "corn", "string"), ("last", "5", "number")], seq=2)
-    out = items.item_records(spark.createDataFrame(rows, FEED_ITEM)).orderBy("item_id").collect()
-    assert len(out) == 2
-    assert out[0]["commodity_name"] == "SOYBEAN" and out[0]["symbol"] == "SOY"
-    assert out[0]["currency"] == "BRL" and out[0]["record_id"] == "SOYBEAN_2024-01_1"
-    assert out[1]["commodity_name"] == "CORN" and out[1]["record_id"] == "CORN_NODATE_2"
+def test_first_usable_alias_wins(spark):
+    """Empty, null and zero values are passed over in priority order."""
+    # Quote items made up for this test.
+    attrs = [("price_index", "7.25", "number"), ("price", "0", "number"), ("last", None, "null"),
+             ("name", "", "string"), ("title", "\tdurum wheat ", "string"), ("currency", "", "string"),
+             ("ccy", "EUR", "string"), ("Date", "2031-11", "string"), ("exchange", "X", "string")]
+    row = (77, 5, 3, "desk", TS, [{"key": k, "value": v, "kind": kind} for k, v, kind in attrs])
+    got = items.item_records(spark.createDataFrame([row], FEED_ITEM)).first()
+    assert (got["commodity_name"], got["price_text"], got["currency"], got["ref_period"], got["record_id"]) == (
+        "DURUM WHEAT", "7.25", "EUR", "2031-11", "DURUM WHEAT_2031-11_3")
 
 
 def test_raw_to_processed_through_parquet(spark):
@@ -72,24 +70,25 @@ def test_raw_to_processed_through_parquet(spark):
     assert got["F_1"]["currency_code"] == "INDEX_POINTS" and got["F_1"]["unit"] == "index_points"
 
 
-def test_iqr_mask_flags_only_the_extreme(spark):
-    out = outliers.iqr_outlier_mask(one_col(spark, [10, 11, 12, 13, 100], name="price_value"))
-    assert {r["price_value"]: r["is_outlier"] for r in out.collect()} == {
-        10: False, 11: False, 12: False, 13: False, 100: True}
-
+def _outside(values):
+    low, high = np.percentile(values, [25, 75])
+    return {v for v in values if not low - 1.5 * (high - low) <= v <= high + 1.5 * (high - low)}
 
-def test_grouped_iqr(spark):
-    df = spark.createDataFrame([("A", 10.0), ("A", 11.0), ("A", 12.0), ("B", 1.0), ("B", 2.0),
-                                ("B", 3.0), ("B", 4.0), ("B", 100.0)],
-                               "commodity_code string, price_value double")
-    out = outliers.mark_outliers_iqr(df).collect()
-    assert [(r["commodity_code"], r["price_value"]) for r in out if r["is_outlier"]] == [("B", 100.0)]
 
-
-def test_descriptive_statistics(spark):
-    r = explore.describe_prices(one_col(spark, [1, 2, 3, 4], name="price_value")).first()
-    assert (r["count"], r["mean"], r["median"], r["min"], r["max"]) == (4, 2.5, 2.5, 1, 4)
-    assert r["std"] == pytest.approx(1.2909944487)
+def test_fences_and_statistics_of_random_prices(spark):
+    rng = np.random.default_rng(11)
+    groups = {g: np.unique(np.round(rng.lognormal(3, s, 80), 3)).tolist() for g, s in (("P", 0.2), ("Q", 1.1), ("R", 0.7))}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "commodity_code string, price_value double")
+    own = {(r[0], r[1]) for r in outliers.mark_outliers_iqr(df).where("is_outlier")
+           .select("commodity_code", "price_value").collect()}
+    assert own == {(g, v) for g, vs in groups.items() for v in _outside(vs)} and own
+    every = [v for vs in groups.values() for v in vs]
+    flagged = outliers.iqr_outlier_mask(df.select("price_value")).where("is_outlier").collect()
+    assert {r["price_value"] for r in flagged} == _outside(every)
+    stats = explore.describe_prices(df).first()
+    assert stats["count"] == len(every)
+    assert [stats[k] for k in ("mean", "median", "std", "min", "max")] == pytest.approx(
+        [np.mean(every), np.median(every), np.std(every, ddof=1), min(every), max(every)])
 
 
 # --- links and payloads --------------------------------------------------------
@@ -100,12 +99,31 @@ def test_descriptive_statistics(spark):
     ("""<!-- <a href="old.csv">x</a> --><a>csv</a><a href=/get><b>CSV</b> file</a>""", "/get"),
     ("""<script>var u='<a href="s.csv">x</a>';</script><A HREF="/ok.Csv">go</A>""", "/ok.Csv"),
     ("""<a href="/doc.pdf">pdf</a><p>no data</p>""", None),
+    ("""<a href="/pre&ccedil;os&#x2E;csv">x</a>""", "/preços.csv"),
+    ("""<a title="a > b" href="/d.csv">x</a>""", "/d.csv"),
+    ("""<a title="see href=/old.csv" href='/new&#46;csv'>x</a>""", "/new.csv"),
 ])
 def test_first_csv_link(spark, html, link):
     got = spark.createDataFrame([(html,)], "html string").select(first_csv_link("html")).first()[0]
     assert got == link
 
 
+def test_quoted_cells(spark):
+    """Doubled quotes, a comma and a last backslash inside quotes."""
+    # A payload made up for this test.
+    body = 'Date,Meat,Dairy,Oils\n"2031-01","1 ""net""","a,b","c\\"\n2031-02,"x\\",5,6'
+    df = spark.createDataFrame([(1, "feed", "u", TS, body)], CSV_PAYLOAD)
+    got = [tuple(r[c] for c in ("date_text", "meat", "dairy", "oils"))
+           for r in extract.parse_preamble_csv(df).orderBy("row_pos").collect()]
+    assert got == [("2031-01", '1 "net"', "a,b", "c\\"), ("2031-02", "x\\", "5", "6")]
+
+
+def test_long_record_numbers_keep_their_order(spark):
+    ids = spark.createDataFrame([("A_99999999999999999999",), ("A_100000000000000000000",), ("A_7",), ("A_x",)], "i string")
+    got = [r[0] for r in ids.orderBy(record_number("i").desc_nulls_last()).collect()]
+    assert got == ["A_100000000000000000000", "A_99999999999999999999", "A_7", "A_x"]
+
+
 # An invented payload in the shape the parser expects.
 PAYLOAD = ("Monthly price index,,,,,,,\r\nBase period = 100,,,,,,,\r\n"
            "Date,Food Price Index,Meat,Dairy,Cereals,Oils,Sugar,Extra\r\n,,,,,,,\r\n"
@@ -396,3 +414,17 @@ def test_number_rows_splits_a_hot_group_of_copies(spark):
     rows = out.orderBy("pos").collect()
     assert [r["pos"] for r in rows] == list(range(1, 3001))
     assert [r["x"] for r in rows] == sorted(r["x"] for r in rows)
+
+
+def test_unfinished_raw_run_is_replaced_and_finished_one_refused(spark):
+    lake = RawLake(fresh_dir(spark, "raw-runs"))
+    rows = spark.createDataFrame([("Meat", None, str(i), None, "2031-01", None, "board: eu", "u", "t", f"M_{i}", "2031-02-01",
+                                   "20310201_000000") for i in range(3)], RAW_LAYER)
+    run = ["source_name", "ingested_at", "run_id"]
+    # What a write that stopped before its manifest leaves.
+    rows.limit(2).write.partitionBy(*run).parquet(lake.path("parquet"))
+    lake.write_runs(rows)
+    assert sorted(r["record_id"] for r in lake.read(spark).collect()) == ["M_0", "M_1", "M_2"]
+    with pytest.raises(ValueError):
+        lake.write_runs(rows)
+    assert lake.read(spark).count() == lake.read(spark, "json").count() == 3
