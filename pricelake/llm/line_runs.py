@@ -30,10 +30,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a word: its document and position among those lines,
     128 bits that stand for its text, and the words before and up to its end.
     Lines are told apart exactly as written, white space at the ends aside."""
-    line = F.trim(F.regexp_replace(F.col("line"), r"[\x09-\x0D]+$|^[\x09-\x0D]+", ""))
+    line = F.trim("line", F.lit(" \t\n\x0b\f\r"))
     rows = (docs.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
                 .withColumn("line", line)
-                .withColumn("words", F.regexp_count("line", F.lit(WORD)).cast("long")).where("words > 0")
+                .where("line != ''").withColumn("words", F.regexp_count("line", F.lit(WORD)).cast("long"))
                 .select(*_PLACE, "words", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), F.col("line")).alias("b"))
                 .distinct())
     so_far = Window.partitionBy("doc", "version").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
