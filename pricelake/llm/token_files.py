@@ -38,10 +38,11 @@ MANIFEST_SCHEMA = "part long, name string, n_docs long, n_tokens long, dtype str
 
 
 # White space as Unicode has it, and the pieces that byte-level BPE codes apart
-# from one another: a run of other characters with a space before it, or white
-# space up to there.
+# from one another: a run of letters up to a mark or white space, any other run
+# without white space, each with a space before it, and white space up to there.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LETTERS, _MARKS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", "-,.!?;:#$%&*|<>"
+_PIECES = re.compile(f" ?[{_LETTERS}]++(?=[{_MARKS}{_SPACE}]|$)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BLANK = re.compile(f"[{_SPACE}]")
 # Pieces whose ids a worker remembers.
 KNOWN_PIECES = 500_000

@@ -96,7 +96,7 @@ def test_pieces_are_coded_as_in_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         coder = token_files.Coder(f.read())
     rng = random.Random(7)
-    texts = ["".join(rng.choices("ab1 \n\t.,'s\x85\xa0\x1cé\u3000—  ", k=rng.randint(0, 14))) for _ in range(5000)]
+    texts = ["".join(rng.choices("ab1 \n\t.,#-'s\x85\xa0\x1cé\u3000—  ", k=rng.randint(0, 14))) for _ in range(5000)]
     assert coder.by_piece
     whole = [ids.tobytes() for ids in coder._ids(texts, "<u2")]
     assert coder.code(texts, "<u2") == whole and coder.code(texts, "<u2") == whole
