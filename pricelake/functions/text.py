@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pricelake.schemas import UNKNOWN_CODE
 
@@ -30,3 +34,16 @@ def blank_to_null(c) -> Column:
 def normalize_name(c) -> Column:
     """Commodity name as stored: stripped, upper-cased, ``UNKNOWN`` if blank."""
     return F.coalesce(F.upper(blank_to_null(c)), F.lit(UNKNOWN_CODE))
+
+
+@F.pandas_udf(StringType())
+def _decomposed(texts: pd.Series) -> pd.Series:
+    """Accented letters as a letter and its marks; Spark has no function for it."""
+    return texts.map(lambda t: unicodedata.normalize("NFD", t), na_action="ignore")
+
+
+def folded(c) -> Column:
+    """The text's letters and digits in upper case without accents, one space
+    between words.  Meant for short lists of names: it runs in Python."""
+    bare = F.regexp_replace(_decomposed(F.upper(_col(c))), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(bare, r"[^\p{L}\p{Nd}]+", " "))

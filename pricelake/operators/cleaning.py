@@ -11,35 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.parsing import (DECIMAL_NUMBER, clean_price, commodity_code,
-                                         parse_month)
+from pricelake.functions.parsing import DECIMAL_NUMBER, commodity_code, parse_month
 from pricelake.functions.text import strip
-from pricelake.functions.text import normalize_name
 from pricelake.schemas import (DEFAULT_CURRENCY, DEFAULT_REGION, DEFAULT_SOURCE_URL,
                                DEFAULT_UNIT)
 
 
-def map_commodity_codes(df: DataFrame, name_col: str = "commodity_name") -> DataFrame:
-    """Add ``commodity_code`` from the raw name (six-entry dictionary)."""
-    return df.withColumn("commodity_code", commodity_code(name_col))
-
-
-def normalize_names(df: DataFrame, name_col: str = "commodity_name") -> DataFrame:
-    """Add ``normalized_name``: stripped, upper-cased, ``UNKNOWN`` if blank."""
-    return df.withColumn("normalized_name", normalize_name(name_col))
-
-
-def clean_prices(df: DataFrame, text_col: str = "price_text") -> DataFrame:
-    """Add ``price_value``: the text as a non-negative double, else 0.0."""
-    return df.withColumn("price_value", clean_price(text_col))
-
-
-def parse_months(df: DataFrame, period_col: str = "ref_period") -> DataFrame:
-    """Keep rows whose period parses, with ``price_month`` as a date."""
-    return (df.withColumn("price_month", parse_month(period_col))
-              .where(F.col("price_month").isNotNull()))
-
-
 def to_processed(raw: DataFrame, keep_run: bool = True, extra: list[str] = ()) -> DataFrame:
     """Raw layer rows to the processed layout (nine columns, then the run).
 

@@ -4,11 +4,14 @@ per-run or per-series tables, so it costs about one pass over its input."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.parsing import (commodity_code, is_bad_price, parse_month,
                                          record_number, to_price)
+from pricelake.functions.text import folded, strip
 from pricelake.operators.cleaning import to_processed
 from pricelake.operators.joins import broadcast_if_small
 from pricelake.schemas import DEFAULT_REGION, RAW_LAYER, UNKNOWN_CODE
@@ -49,7 +52,7 @@ def raw_quality_profile(raw: DataFrame) -> DataFrame:
             .orderBy(*RUN))
 
 
-def _last_by_record_number(df: DataFrame, keys: list[str], value_cols: list[str],
+def last_by_record_number(df: DataFrame, keys: list[str], value_cols: list[str],
                            id_col: str) -> DataFrame:
     """Per key, the values of the row with the greatest record number
     (ties broken by the values themselves, so the choice is stable)."""
@@ -65,7 +68,7 @@ def run_revisions(raw: DataFrame) -> DataFrame:
     runs = ordered_runs(raw).where((F.col("runs") >= 2) & (F.col("run_rank") <= 2))
     recs = raw.join(broadcast_if_small(runs.select(*RUN, "run_rank")), RUN)
     clean = to_processed(recs, keep_run=False, extra=["run_rank"])
-    picked = _last_by_record_number(
+    picked = last_by_record_number(
         clean, ["source_system", "run_rank", "commodity_code", "price_month"], ["price_value"],
         "source_record_id")
     # One more aggregation pivots the two runs' prices side by side, so the
@@ -86,13 +89,17 @@ def run_revisions(raw: DataFrame) -> DataFrame:
                 .orderBy("source_name", "commodity_code", "price_month"))
 
 
+def manifest_run_columns() -> list[Column]:
+    """The run that a manifest names, its partition prefixes removed."""
+    return [F.col("source_system").alias("source_name"),
+            F.regexp_replace("partition_ingested_at", r"^ingested_at=", "").alias("ingested_at"),
+            F.regexp_replace("partition_run_id", r"^run_id=", "").alias("run_id")]
+
+
 def manifest_runs(log: DataFrame) -> DataFrame:
     """Runs named by manifests (prefixes removed), largest row count kept
     when a manifest was written twice."""
-    return (log.select(F.col("source_system").alias("source_name"),
-                       F.regexp_replace("partition_ingested_at", r"^ingested_at=", "").alias("ingested_at"),
-                       F.regexp_replace("partition_run_id", r"^run_id=", "").alias("run_id"),
-                       "row_count")
+    return (log.select(*manifest_run_columns(), "row_count")
                .groupBy(*RUN).agg(F.max("row_count").alias("manifest_rows")))
 
 
@@ -124,6 +131,36 @@ def complete_runs(raw: DataFrame, log: DataFrame) -> DataFrame:
                    .select(*RUN))
 
 
+def feed_freshness(raw: DataFrame, log: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every feed's latest complete run and the days from it to ``as_of``.
+    Rows that a retry repeated don't make a run incomplete; a feed without a
+    complete run is listed with NULLs."""
+    records = raw.groupBy(*RUN).agg(F.count(F.lit(1)).alias("record_rows"))
+    complete = F.col("record_rows") >= F.col("manifest_rows")
+    latest = F.max(F.when(complete, F.struct("ingested_at", "run_id"))).alias("_run")
+    day = F.col("_run.ingested_at")
+    date = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date"))
+    return (records.join(manifest_runs(log), RUN, "full_outer").groupBy("source_name").agg(latest)
+                   .select("source_name", "_run.ingested_at", "_run.run_id",
+                           F.datediff(F.lit(as_of), date).alias("days_since")))
+
+
+def unmapped_commodities(raw: DataFrame, commodity_dim: DataFrame) -> DataFrame:
+    """Raw names that no commodity code stands for, with their records and
+    feeds, and the one dimension entry whose code or display name reads the
+    same without case, accents and punctuation (NULL if none or several do)."""
+    names = (raw.where(commodity_code("commodity_name") == UNKNOWN_CODE)
+                .groupBy(F.upper(strip("commodity_name")).alias("name"))
+                .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("source_name").alias("feeds")))
+    spellings = F.array_distinct(F.array(folded("commodity_code"), folded("display_name")))
+    entries = (commodity_dim.select("commodity_code", F.explode(spellings).alias("_folded"))
+                            .where(F.col("_folded") != "")
+                            .groupBy("_folded").agg(F.count(F.lit(1)).alias("_n"), F.min("commodity_code").alias("_code"))
+                            .where(F.col("_n") == 1))
+    return (names.withColumn("_folded", folded("name")).join(entries, "_folded", "left")
+                 .select("name", "records", "feeds", F.col("_code").alias("suggested_code")))
+
+
 def approx_distinct_series(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct commodity names and reference periods per feed
     (HyperLogLog++, relative standard deviation ``rsd``)."""
@@ -175,7 +212,7 @@ def load_verification(current: DataFrame, facts: DataFrame, commodity_dim: DataF
     the GLOBAL region."""
     known = current.join(broadcast_if_small(commodity_dim.select("commodity_code", "commodity_id")),
                          "commodity_code")
-    expected = _last_by_record_number(
+    expected = last_by_record_number(
         known, ["commodity_code", "commodity_id", "price_month", "source_system"],
         ["price_value"], "source_record_id")
     global_id = region_dim.where(F.col("region_code") == DEFAULT_REGION).select("region_id")

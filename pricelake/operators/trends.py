@@ -199,3 +199,22 @@ def rebased_index(facts: DataFrame, commodity_dim: DataFrame, base_from: int = 2
                               F.when(F.col("_den") > 0, hundredths.cast("double") / F.lit(100.0)))
                   .select("commodity_code", "month_ref", "avg_price", "index_value")
                   .orderBy("commodity_code", "month_ref"))
+
+
+def curated_monthly_prices(facts: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame) -> DataFrame:
+    """Monthly mean of each series (commodity, region, currency and unit), with
+    its change from the previous present month and from twelve months before.
+    Rows without a dimension entry are left out."""
+    series = ["commodity_code", "region_code", "currency_code", "unit"]
+    priced = (facts.join(_codes(commodity_dim), "commodity_id").join(_regions(region_dim), "region_id")
+                   .select(*series, month_floor("price_month").alias("month_ref"), "source_system",
+                           price_units("price_value").alias("_u")))
+    monthly = (priced.groupBy(*series, "month_ref").agg(F.countDistinct("source_system").alias("sources"), *_mean_aggs())
+                     .withColumn("_mean", rounded_mean_units("_s", "_n"))
+                     .withColumn("_month", F.year("month_ref") * 12 + F.month("month_ref")))
+    by_month = Window.partitionBy(*series).orderBy("_month")
+    return (monthly.withColumn("_before", F.lag("_mean").over(by_month))
+                   .withColumn("_year_before", F.max("_mean").over(by_month.rangeBetween(-12, -12)))
+                   .select(*series, "month_ref", "sources", units_to_price("_mean").alias("avg_price"),
+                           pct_change_units("_mean", "_before").alias("mom_pct_change"),
+                           pct_change_units("_mean", "_year_before").alias("yoy_pct_change")))

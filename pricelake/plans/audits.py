@@ -4,9 +4,11 @@ gaps in series, what a fact load would reject, and post-load checks."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import quality
+from pricelake.operators import quality, vintages
 from pricelake.plans.exploration import current_processed
 from pricelake.sources.tables import read_table
 
@@ -61,3 +63,25 @@ def load_verification(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct commodity names and periods per feed."""
     return quality.approx_distinct_series(_raw(spark, base_dir))
+
+
+def feed_freshness(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Days from each feed's latest complete raw run to ``as_of`` (today), to
+    alert on feeds that stopped delivering."""
+    return quality.feed_freshness(_raw(spark, base_dir), read_table(spark, base_dir, "ingest_log"),
+                                  as_of or dt.date.today())
+
+
+def revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many prices each feed's runs revised, by month, and by how much."""
+    return vintages.revision_summary(_raw(spark, base_dir))
+
+
+def price_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every price, to read prices as known after any run."""
+    return vintages.price_vintages(_raw(spark, base_dir))
+
+
+def unmapped_commodities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw names that never reach the warehouse, with a suggested code."""
+    return quality.unmapped_commodities(_raw(spark, base_dir), read_table(spark, base_dir, "commodity_dim"))

@@ -95,10 +95,12 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
     """The dashboard's panels over one slice, as a long table.
 
     The slice is persisted once and feeds every panel: metrics, the line
-    chart's monthly series, means, box plots, histogram, statistics, the
+    chart's monthly series, means, box plots, histogram, statistics (of the
+    whole slice, without a code, and of each commodity), scatter points, the
     outlier counts and the outlier list (first 200).  Each output row is
     ``(panel, commodity_code, item, value)``; for the series ``item`` is the
-    month, for the outlier list the month and region.
+    month, for scatter points the day's number, for the outlier list the month
+    and region.  The metrics give the first and last month as numbers (202403).
     """
     sl = slice_prices(spark, base_dir, commodities, regions, year_from, year_to).persist()
 
@@ -110,9 +112,7 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
                              F.array(*[F.col(i).cast("double") for i in items]))).alias("item", "value"))
 
     summary = explore.slice_summary(sl).select(
-        "row_count",
-        F.year(F.to_date(F.col("first_month"), "yyyy-MM")).alias("first_year"),
-        F.year(F.to_date(F.col("last_month"), "yyyy-MM")).alias("last_year"))
+        "row_count", *[F.replace(F.col(c), F.lit("-"), F.lit("")).alias(c) for c in ("first_month", "last_month")])
     series = (sl.groupBy("commodity_code", F.date_format("price_month", "yyyy-MM").alias("item"))
                 .agg(F.avg(F.when(~F.isnan("price_value"), F.col("price_value"))).alias("value"))
                 .select(F.lit("series").alias("panel"), "commodity_code", "item", "value"))
@@ -122,7 +122,7 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
         F.concat_ws(" ", F.date_format("price_month", "yyyy-MM"), "region_code").alias("item"),
         F.col("price_value").alias("value"))
     parts = [
-        rows(summary, "metrics", None, ["row_count", "first_year", "last_year"]),
+        rows(summary, "metrics", None, ["row_count", "first_month", "last_month"]),
         series, listed,
         rows(explore.mean_price_ranking(sl), "mean_price", "commodity_code",
              ["mean_price", "rank"]),
@@ -132,6 +132,10 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
              "histogram", "code", ["lower_edge", "upper_edge", "count"]),
         rows(explore.describe_by_group(sl), "stats", "commodity_code",
              ["count", "mean", "median", "std", "min", "max"]),
+        rows(explore.describe_prices(sl), "stats", None, ["count", "mean", "median", "std", "min", "max"]),
+        explore.scatter_points(sl).select(
+            F.lit("scatter").alias("panel"), "commodity_code", F.col("ordinal_day").cast("string").alias("item"),
+            F.col("price_value").alias("value")),
         rows(flagged.groupBy("commodity_code").agg(F.count(F.lit(1)).alias("listed"),
                                             F.max("total_flagged").alias("total_flagged")),
              "outliers", "commodity_code", ["listed", "total_flagged"]),

@@ -1,103 +1,89 @@
 """Rebuilding the fact table from the raw history.
 
-Every kept raw run is replayed oldest first, (ingested_at, run_id) as
-text, through cleaning and the fact upsert.  Runs are applied in steps of
-consecutive runs.  Because the upsert keeps, per grain, the row of the last
-run containing it (then the greatest record number), replaying is the
-same as keeping per grain the greatest (run, record number) over all
-runs; so each step only has to write:
-
-* its winners: per grain, the best row among the step's runs;
-* its new ids: grains seen for the first time, numbered above every id
-  handed out before, so an id never changes once assigned.
-
-Each step is one commit of a :class:`~pricelake.operators.grainlog.GrainLog`
-whose note names its last run; a stopped replay resumes with the next run,
-and steps already written are not redone.  The table is then one reduction
-over the steps' winners, joined to the ids, published as a fact snapshot.
+Every kept raw run (source_name, ingested_at, run_id) is cleaned and reduced to
+its winners: per grain, the row with the greatest record number.  That is one
+step, and its written result is the checkpoint: a stopped replay goes on with
+the next run, and a run that arrives late is applied when it comes.  The upsert
+keeps, per grain, the row of the last run containing it, so the fact table is
+one reduction over all winners, in whatever order the runs were applied.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from pricelake.operators.grainlog import GrainLog, fact_candidates
-from pricelake.operators.joins import broadcast_if_small
-from pricelake.operators.sequence import number_rows
+from pricelake.operators.grainlog import best_per_grain, fact_candidates
+from pricelake.operators.warehouse import assign_surrogate_keys
+from pricelake.schemas import FACT, FACT_COLUMNS, GRAIN
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import FactStore
+from pricelake.sources.lake import FactStore, path_exists
 from pricelake.sources.tables import read_table
 
-def run_steps(raw: DataFrame, runs_per_step: int) -> DataFrame:
-    """Distinct runs numbered in replay order, with their step number.  The
-    numbering is distributed (see :func:`number_rows`)."""
-    runs = raw.select("ingested_at", "run_id").distinct()
-    return (number_rows(runs, ["ingested_at", "run_id"], "_seq")
-                .withColumn("_step", ((F.col("_seq") - 1) / runs_per_step).cast("long"))
-                .drop("_seq"))
+RUN = ["source_system", "_run_date", "_run_id"]
+WINNERS = StructType([f for f in FACT.fields if f.name != "observation_id"]
+                     + [StructField("_run_date", StringType()), StructField("_run_id", StringType()),
+                        StructField("_num", DecimalType(38, 0))])
 
 
 class HistoryReplay:
-    """Resumable replay of raw runs into fact rows, kept under ``root``.
-    Each step is one commit of a :class:`GrainLog` whose note names the
-    step's last run."""
+    """Resumable replay of raw runs, kept under ``root``: one partition of
+    winners for each run applied."""
 
     def __init__(self, root: str):
-        self.grains = GrainLog(root)
+        self.root = root.rstrip("/")
+        self.winners_path = f"{self.root}/winners"
 
-    def log(self, spark: SparkSession) -> list:
-        return self.grains.entries(spark)
+    def run(self, raw: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame) -> int:
+        """Apply the runs of ``raw`` that were not applied before, oldest
+        first; returns their number.  Runs without a usable row leave nothing
+        behind and are looked at again next time.
 
-    def progress(self, spark: SparkSession) -> tuple[str, str] | None:
-        """The last run applied, as (ingested_at, run_id)."""
-        entries = self.log(spark)
-        if not entries:
-            return None
-        ingested_at, run_id = entries[-1]["note"].split("/", 1)
-        return ingested_at, run_id
-
-    def run(self, raw: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame,
-            runs_per_step: int | None = None, target_steps: int = 8) -> None:
-        """Apply every run of ``raw`` after the last one already applied."""
+        Cleaned rows are first laid out by run, a large run over many files, so
+        that each step reads its own run only."""
         spark = raw.sparkSession
-        done = self.progress(spark)
-        if done:
-            raw = raw.where(F.struct("ingested_at", "run_id") > F.struct(F.lit(done[0]), F.lit(done[1])))
-        n_runs = raw.select("ingested_at", "run_id").distinct().count()
-        if n_runs == 0:
-            return
-        per_step = runs_per_step or max(1, math.ceil(n_runs / target_steps))
-        steps = run_steps(raw, per_step).persist()
-        n_steps = steps.agg(F.max("_step")).first()[0] + 1
-        rows = fact_candidates(raw, commodity_dim, region_dim).join(
-            broadcast_if_small(steps.withColumnRenamed("ingested_at", "_run_date")
-                                    .withColumnRenamed("run_id", "_run_id")),
-            ["_run_date", "_run_id"])
-        first = len(self.log(spark))
-        for k in range(n_steps):
-            last = (steps.where(F.col("_step") == k)
-                         .agg(F.max(F.struct("ingested_at", "run_id")).alias("m")).first()["m"])
-            self.grains.commit(spark, first + k, rows.where(F.col("_step") == k).drop("_step"),
-                               note=f"{last['ingested_at']}/{last['run_id']}")
-        steps.unpersist()
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The fact table after every applied run."""
-        return self.grains.table(spark)
+        rows = fact_candidates(raw, commodity_dim, region_dim)
+        if path_exists(spark, self.winners_path):
+            applied = spark.read.schema(WINNERS).parquet(self.winners_path).select(*RUN).distinct()
+            rows = rows.join(applied, RUN, "left_anti").select(*rows.columns)
+        staged_path = f"{self.root}/staged-{uuid.uuid4().hex[:12]}"
+        rows.repartitionByRange(*RUN, "_num").write.partitionBy(*RUN).parquet(staged_path)
+        staged = spark.read.schema(WINNERS).parquet(staged_path)
+        steps = 0
+        for run in staged.select(*RUN).distinct().orderBy("_run_date", "_run_id", "source_system").toLocalIterator():
+            own = staged
+            for column in RUN:
+                own = own.where(F.col(column) == run[column])
+            (best_per_grain(own).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                                .partitionBy(*RUN).parquet(self.winners_path))
+            steps += 1
+        return steps
+
+    def publish(self, spark: SparkSession, store: FactStore) -> DataFrame:
+        """Publish the fact table after every applied run.  Grains of the last
+        snapshot keep their ids; new ones are numbered above them."""
+        known = store.read(spark)
+        if known is None:
+            known = spark.createDataFrame([], FACT)
+        rows = known.select(*FACT_COLUMNS).limit(0)
+        if path_exists(spark, self.winners_path):
+            table_path = f"{self.root}/table-{uuid.uuid4().hex[:12]}"
+            best_per_grain(spark.read.schema(WINNERS).parquet(self.winners_path)).write.parquet(table_path)
+            latest = spark.read.parquet(table_path)
+            rows = latest.join(assign_surrogate_keys(latest, known), GRAIN).select(*FACT_COLUMNS)
+        return store.read(spark, store.publish(rows, note="rebuilt from raw history"))
 
 
 def rebuild_fact_from_raw_history(spark: SparkSession, base_dir: str,
-                                  fact_root: str | None = None,
-                                  runs_per_step: int | None = None) -> DataFrame:
+                                  fact_root: str | None = None) -> DataFrame:
     """The fact table rebuilt from every kept raw run, oldest first, and
-    published as a snapshot."""
+    published as a snapshot.  Given the ``fact_root`` of a stopped replay, goes
+    on after its last run."""
     root = fact_root or fresh_dir(spark, "facts-history")
     replay = HistoryReplay(f"{root}/replay")
     replay.run(read_table(spark, base_dir, "raw_records"), read_table(spark, base_dir, "commodity_dim"),
-               read_table(spark, base_dir, "region_dim"), runs_per_step)
-    store = FactStore(f"{root}/facts")
-    version = store.publish(replay.table(spark), note="rebuilt from raw history")
-    return store.read(spark, version)
+               read_table(spark, base_dir, "region_dim"))
+    return replay.publish(spark, FactStore(f"{root}/facts"))

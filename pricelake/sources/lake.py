@@ -5,7 +5,7 @@ Layout under a lake root::
     raw/records.parquet/source_name=…/ingested_at=…/run_id=…/part-*.parquet
     raw/records.csv/…                  same rows as CSV with a header
     raw/records.json/…                 same rows as JSON lines, nulls kept
-    raw/_manifests/…                   one JSON manifest per run (sidecar)
+    raw/records.parquet/…/_manifest-*  the run's manifest as JSON, beside its rows
     raw/_ingest_log/                   every manifest, appended last
     processed/prices_processed.parquet/source_system=…/ingested_at=…/run_id=…
     processed/prices_processed.csv/…
@@ -22,7 +22,6 @@ the snapshot's own write has committed.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,12 +69,6 @@ def _exists(spark: SparkSession, reader, path: str) -> DataFrame | None:
         raise
 
 
-def _runs_filter(keys: list[str], runs: list[tuple]):
-    conds = [reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in zip(keys, run)])
-             for run in runs]
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-
-
 def only_runs(df: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose run (``keys``) is listed in ``runs``.  A semi
     join on partition columns, so dynamic partition pruning limits the scan
@@ -130,10 +123,6 @@ class RawLake:
     def log_path(self) -> str:
         return f"{self.root}/_ingest_log"
 
-    @property
-    def sidecar_path(self) -> str:
-        return f"{self.root}/_manifests"
-
     # -- reading -------------------------------------------------------
     def read(self, spark: SparkSession, fmt: str = "parquet") -> DataFrame | None:
         """All runs (``RAW_LAYER`` columns), or None when nothing was written."""
@@ -146,12 +135,6 @@ class RawLake:
             df = _exists(spark, lambda: spark.read.schema(RAW_LAYER).json(path), path)
         return None if df is None else df.select(*[f.name for f in RAW_LAYER.fields])
 
-    def read_runs(self, spark: SparkSession, runs: list[tuple], fmt: str = "parquet") -> DataFrame:
-        """Only the given runs, as (source_name, ingested_at, run_id)
-        tuples; the literal filter on partition values prunes the listing
-        to those folders."""
-        return self.read(spark, fmt).where(_runs_filter(RAW_RUN, runs))
-
     def manifests(self, spark: SparkSession) -> DataFrame | None:
         return _exists(spark, lambda: spark.read.schema(MANIFEST).parquet(self.log_path), self.log_path)
 
@@ -166,7 +149,8 @@ class RawLake:
 
     # -- writing -------------------------------------------------------
     def write_runs(self, records: DataFrame, completed_at: str | None = None,
-                   landing_urls: DataFrame | None = None) -> DataFrame:
+                   landing_urls: DataFrame | None = None,
+                   manifests: DataFrame | None = None) -> DataFrame:
         """Write new runs as Parquet, CSV and JSON, then append one
         manifest per run.  Returns the manifests.
 
@@ -176,6 +160,7 @@ class RawLake:
         write left of a run without a manifest is replaced.
         ``landing_urls`` (run columns plus ``source_landing_url``) names the
         page each run came from; by default the run's smallest source_url.
+        ``manifests`` are kept as they are, for runs that already had one.
         """
         spark = records.sparkSession
         # The batch is used by several steps (run list, clash check, three
@@ -199,15 +184,15 @@ class RawLake:
         # all three hold the same rows without listing the lake again.
         write_csv_dataset(records, self.path("csv"), RAW_RUN, "overwrite")
         write_json_dataset(records, self.path("json"), RAW_RUN, "overwrite")
-        written = records
 
-        manifests = self.manifest_rows(written, completed_at or utc_now_iso(), landing_urls)
+        if manifests is None:
+            manifests = self.manifest_rows(records, completed_at or utc_now_iso(), landing_urls)
         manifests = manifests.persist()
         (manifests.withColumn("source_name", F.col("source_system"))
                   .withColumn("ingested_at", F.regexp_replace("partition_ingested_at", "^ingested_at=", ""))
                   .withColumn("run_id", F.regexp_replace("partition_run_id", "^run_id=", ""))
-                  .write.mode("overwrite").options(**replace).partitionBy(*RAW_RUN)
-                  .option("ignoreNullFields", False).json(self.sidecar_path))
+                  .write.mode("append").partitionBy(*RAW_RUN).option("mapreduce.output.basename", "_manifest")
+                  .option("ignoreNullFields", False).json(self.path("parquet")))
         manifests.write.mode("append").parquet(self.log_path)
         runs.unpersist()
         records.unpersist()
@@ -281,14 +266,6 @@ class FactStore:
             return None
         return log.agg(F.max("version")).first()[0]
 
-    def last_note(self, spark: SparkSession) -> str | None:
-        """The note of the latest published snapshot (e.g. replay progress)."""
-        log = _exists(spark, lambda: spark.read.parquet(self.log_path), self.log_path)
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("note").first()
-        return row[0] if row and row[0] else None
-
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
         version = version or self.current_version(spark)
         if version is None:

@@ -35,7 +35,10 @@ def keep_latest_run(df: DataFrame, source_col: str = "source_name",
     candidates = df.select(source_col, *run_cols)
     if eligible_runs is not None:
         candidates = candidates.join(eligible_runs, [source_col, *run_cols], "left_semi")
-    latest = broadcast_if_small(latest_runs(candidates, source_col, run_cols))
+    # The condition holds for every run.  Spark prunes the partitions of a join's
+    # large side only if the small side is filtered.
+    named = candidates.where(F.col(run_cols[0]) >= "")
+    latest = broadcast_if_small(latest_runs(named, source_col, run_cols))
     return df.join(latest, [source_col, *run_cols], "left_semi").select(*df.columns)
 
 

@@ -4,7 +4,9 @@ against exact brute-force answers."""
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.plans import audits, reference_sql, reports
+from pricelake.operators import quality, vintages
+from pricelake.plans import audits, layers, reference_sql, reports
+from pricelake.schemas import RAW_LAYER
 from pricelake.sources.tables import read_table
 from tests.compare import assert_same
 
@@ -16,6 +18,12 @@ AUDIT_JOBS = [
     ("series_gaps", audits.series_gaps),
     ("fact_load_rejects", audits.fact_load_rejects),
     ("load_verification", audits.load_verification),
+    ("feed_freshness", audits.feed_freshness),
+    ("revision_summary", audits.revision_summary),
+    ("price_vintages", audits.price_vintages),
+    ("unmapped_commodities", audits.unmapped_commodities),
+    ("recover_raw_layer", layers.recover_raw_layer),
+    ("curated_monthly_prices", layers.build_curated_layer),
 ]
 
 
@@ -66,3 +74,25 @@ def test_unfinished_runs_are_never_chosen_as_latest(spark, sf001):
     plain = etl.latest_raw_runs(raw).select("source_name", "ingested_at", "run_id").distinct()
     assert plain.count() >= chosen.count()
     assert bad.count() > 0
+
+
+def test_names_are_matched_without_case_accents_and_marks(spark):
+    raw = spark.createDataFrame([(" CAF\u00c9  conillon", "a"), ("caf\u00e9  Conillon", "b"), ("twice", "a"), ("--", "a"),
+                                 ("Meat", "a")], "commodity_name string, source_name string")
+    dim = spark.createDataFrame([(1, "COFFEE_C", "Cafe conillon"), (2, "TWICE", "x"), (3, "Y", "Twice!"), (4, "..", "?")],
+                                "commodity_id long, commodity_code string, display_name string")
+    got = {tuple(r) for r in quality.unmapped_commodities(raw, dim).collect()}
+    assert got == {("CAF\u00c9  CONILLON", 2, 2, "COFFEE_C"), ("TWICE", 1, 1, None), ("--", 1, 1, None)}
+
+
+def test_a_price_that_returns_is_a_new_version(spark):
+    # Invented runs of one feed; the third lacks the month.
+    prices = [("2030-01-01", "5"), ("2030-01-02", "5"), ("2030-01-04", "6"), ("2030-01-05", "5")]
+    rows = [("Meat", None, price, None, "2029-12", None, "feed", "u", "t", "MEAT_2029-12_1", day, "r") for day, price in prices]
+    rows.append(("Meat", None, "1", None, "2029-11", None, "feed", "u", "t", "MEAT_2029-11_1", "2030-01-03", "r"))
+    raw = spark.createDataFrame(rows, RAW_LAYER)
+    month = vintages.price_vintages(raw).where("price_month = '2029-12-01'").orderBy("version")
+    assert [(r["version"], r["price_value"], r["from_ingested_at"], r["to_ingested_at"]) for r in month.collect()] == [
+        (1, 5.0, "2030-01-01", "2030-01-04"), (2, 6.0, "2030-01-04", "2030-01-05"), (3, 5.0, "2030-01-05", None)]
+    revised = vintages.revision_summary(raw).collect()
+    assert [tuple(r) for r in revised] == [("feed", "2030-01", 1, 1, 1.0)]

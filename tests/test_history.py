@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from pricelake.plans import history, reference_sql
-from pricelake.schemas import FACT_COLUMNS, GRAIN
+from pricelake.schemas import GRAIN
 from pricelake.session import fresh_dir
+from pricelake.sources.lake import FactStore
 from pricelake.sources.tables import read_table
 from tests.compare import assert_same
 
@@ -16,30 +17,19 @@ def test_rebuild_matches_last_values(spark, sf0001):
     assert_same(out.drop("observation_id"), sf0001, reference_sql("history_last_values"))
 
 
-def test_replay_resumes_and_step_size_does_not_matter(spark, sf0001):
+def test_replay_goes_on_after_a_stop_and_takes_late_runs(spark, sf0001):
     raw = read_table(spark, sf0001, "raw_records")
-    cdim = read_table(spark, sf0001, "commodity_dim")
-    rdim = read_table(spark, sf0001, "region_dim")
-    replay = history.HistoryReplay(fresh_dir(spark, "replay-test"))
-    runs = raw.select("ingested_at", "run_id").distinct().orderBy("ingested_at", "run_id").collect()
-    cut = runs[len(runs) // 2]
-    # a replay stopped half-way: only the older half of the runs was applied
-    first_half = raw.where(F.struct("ingested_at", "run_id") <= F.struct(F.lit(cut[0]), F.lit(cut[1])))
-    replay.run(first_half, cdim, rdim, runs_per_step=3)
-    assert replay.progress(spark) == (cut[0], cut[1])
-    before = replay.table(spark).persist()
-    before.count()
-    replay.run(raw, cdim, rdim, runs_per_step=5)
-    steps = len(replay.log(spark))
-    replay.run(raw, cdim, rdim)
-    assert len(replay.log(spark)) == steps
-    after = replay.table(spark)
-    whole = history.rebuild_fact_from_raw_history(spark, sf0001, runs_per_step=1)
-    cols = [c for c in FACT_COLUMNS if c != "observation_id"]
-    assert after.select(*cols).exceptAll(whole.select(*cols)).count() == 0
-    assert whole.select(*cols).exceptAll(after.select(*cols)).count() == 0
-    moved = (before.select(*GRAIN, F.col("observation_id").alias("old"))
-                   .join(after.select(*GRAIN, "observation_id"), GRAIN)
-                   .where(F.col("old") != F.col("observation_id")))
-    assert moved.count() == 0
+    dims = read_table(spark, sf0001, "commodity_dim"), read_table(spark, sf0001, "region_dim")
+    root = fresh_dir(spark, "replay-test")
+    replay, store = history.HistoryReplay(f"{root}/replay"), FactStore(f"{root}/facts")
+    # Every second day's runs come first, so that half of the others are late.
+    even = F.dayofmonth(F.to_date("ingested_at")) % 2 == 0
+    first = replay.run(raw.where(even), *dims)
+    before = replay.publish(spark, store)
+    second = replay.run(raw, *dims)
+    assert first > 0 and second > 0 and replay.run(raw, *dims) == 0
+    after = replay.publish(spark, store)
+    assert_same(after.drop("observation_id"), sf0001, reference_sql("history_last_values"))
     assert after.select("observation_id").distinct().count() == after.count()
+    ids = before.select(*GRAIN, F.col("observation_id").alias("old")).join(after, GRAIN)
+    assert ids.count() == before.count() == ids.where("old = observation_id").count()

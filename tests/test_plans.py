@@ -9,6 +9,8 @@ import pytest
 
 from pricelake.operators import trends
 from pricelake.plans import etl, exploration, reports
+from pricelake.session import fresh_dir
+from pricelake.sources.runs import keep_latest_run
 from pricelake.sources.tables import read_table
 
 
@@ -36,6 +38,15 @@ def test_monthly_change_reads_three_columns_and_broadcasts_codes(spark, sf001):
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
 
 
+def test_latest_runs_prune_the_partitions_of_other_runs(spark, sf0001):
+    path = f"{fresh_dir(spark, 'by-run')}/raw_records.parquet"
+    raw = read_table(spark, sf0001, "raw_records")
+    raw.write.partitionBy("source_name", "ingested_at", "run_id").parquet(path)
+    latest = keep_latest_run(spark.read.schema(raw.schema).parquet(path))
+    assert "dynamicpruning" in plan(latest)
+    assert latest.count() == keep_latest_run(raw).count()
+
+
 @pytest.mark.parametrize("job", [reports.monthly_change, reports.price_anomalies,
                                  reports.monthly_change_by_region, etl.conform_columns,
                                  exploration.mark_outliers_iqr, exploration.boxplot_summary])

@@ -1,6 +1,8 @@
 """Rule-level tests on small rows built here, odd values included."""
 
 import datetime as dt
+import glob
+import json
 import random
 from decimal import Decimal
 
@@ -360,15 +362,15 @@ def test_ordinal_day(spark):
 
 # --- distributed building blocks against brute force ---------------------------------
 
-@pytest.mark.parametrize("in_memory", [0, 1_000_000], ids=["bucketed", "in_memory"])
-def test_exact_quantiles_match_numpy_on_a_hot_group(spark, in_memory):
+@pytest.mark.parametrize("bucket_values", [100, 1_000_000], ids=["many_buckets", "one_bucket"])
+def test_exact_quantiles_match_numpy_on_a_hot_group(spark, bucket_values):
     rng = random.Random(7)
     rows = [("hot", float(rng.randint(0, 5000))) for _ in range(20000)]
     rows += [(f"g{i % 7}", rng.random() * 100) for i in range(700)] + [("one", 4.0)]
     df = spark.createDataFrame(rows, "k string, v double")
     got = {r["k"]: (r["q1"], r["q3"]) for r in
-           exact_quantiles(df, ["k"], "v", {"q1": 0.25, "q3": 0.75}, buckets=16,
-                           in_memory_max_values=in_memory).collect()}
+           exact_quantiles(df, ["k"], "v", {"q1": 0.25, "q3": 0.75},
+                           bucket_values=bucket_values).collect()}
     for k in {r[0] for r in rows}:
         vals = np.array([v for kk, v in rows if kk == k])
         assert got[k] == pytest.approx((np.percentile(vals, 25), np.percentile(vals, 75)))
@@ -395,11 +397,10 @@ def test_asof_forward_matches_brute_force(spark):
         assert got[lid] == (min(cands)[1] if cands else None)
 
 
-def test_whole_column_quantiles_both_paths(spark):
+def test_whole_column_quantiles(spark):
     df = one_col(spark, [1, 2, 3, 4, 7, None, float("nan")], name="price_value")
-    for limit in (0, 100):
-        r = exact_quantiles(df, [], "price_value", {"q1": 0.25, "median": 0.5},
-                            in_memory_max_values=limit).first()
+    for bucket_values in (1, 100):
+        r = exact_quantiles(df, [], "price_value", {"q1": 0.25, "median": 0.5}, bucket_values).first()
         assert (r["q1"], r["median"]) == (2.0, 3.0)
     empty = one_col(spark, [None], name="price_value")
     assert exact_quantiles(empty, [], "price_value", {"q1": 0.25}).count() == 0
@@ -428,3 +429,6 @@ def test_unfinished_raw_run_is_replaced_and_finished_one_refused(spark):
     with pytest.raises(ValueError):
         lake.write_runs(rows)
     assert lake.read(spark).count() == lake.read(spark, "json").count() == 3
+    beside = f"{lake.path('parquet')}/source_name=*/ingested_at=2031-02-01/run_id=20310201_000000/_manifest*"
+    sidecar = [json.loads(line) for file in glob.glob(beside.removeprefix("file:")) for line in open(file)]
+    assert [m["row_count"] for m in sidecar] == [3]
