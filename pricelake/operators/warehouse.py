@@ -20,6 +20,7 @@ from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.sequence import number_rows
 from pricelake.schemas import (DEFAULT_CURRENCY, DEFAULT_REGION, DEFAULT_SOURCE_URL, DEFAULT_UNIT,
                                FACT_COLUMNS, FACT_TEXT_LIMITS, GRAIN, PRICE_LIMIT)
+from pricelake.session import ensure_checkpoint_dir
 
 # Columns an upsert takes from the batch when the grain already exists.
 UPDATED = ["price_value", "currency_code", "unit", "source_url", "source_record_id", "ingested_at"]
@@ -57,10 +58,10 @@ def resolve_region_key(rows: DataFrame, region_dim: DataFrame) -> DataFrame:
 
 def default_load_time(rows: DataFrame, run_col: str = "run_id") -> dt.datetime | None:
     """The instant of the newest run in a batch, read from its run id
-    (``yyyyMMdd_HHmmss``, UTC).  Used as the load time when none is given,
-    so reloading the same runs gives the same rows."""
-    ts = rows.agg(F.max(F.to_timestamp(F.col(run_col), "yyyyMMdd_HHmmss"))).first()[0]
-    return ts
+    (``yyyyMMdd_HHmmss``, UTC, with the input's id behind it in some layers).
+    Used as the load time when none is given, so reloading the same runs gives
+    the same rows."""
+    return rows.agg(F.max(F.to_timestamp(F.substring(run_col, 1, 15), "yyyyMMdd_HHmmss"))).first()[0]
 
 
 def conform_fact(rows: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame,
@@ -123,12 +124,21 @@ def seed_dimension(dim: DataFrame, candidates: DataFrame, code_col: str, id_col:
 def assign_surrogate_keys(grains: DataFrame, facts: DataFrame) -> DataFrame:
     """``observation_id`` per grain: the stored id when the grain exists,
     else a new id above the largest stored one, numbered in grain order so
-    a repeated run gives the same ids."""
-    keys = broadcast_if_small(grains.select(*GRAIN).distinct())
-    existing = facts.join(keys, GRAIN, "left_semi").select(*GRAIN, "observation_id")
-    new = grains.select(*GRAIN).distinct().join(broadcast_if_small(existing.select(*GRAIN)),
-                                                GRAIN, "left_anti")
-    start = (facts.agg(F.max("observation_id")).first()[0] or 0) + 1
+    a repeated run gives the same ids.
+
+    One pass over the grain and id columns of ``facts`` finds both the stored
+    ids and the largest one: rows of other grains fall into a single group,
+    which partial aggregation reduces to one row per task.
+    """
+    ensure_checkpoint_dir(facts.sparkSession)
+    wanted = grains.select(*GRAIN).distinct().checkpoint()
+    hits = broadcast_if_small(wanted.withColumn("_hit", F.lit(True)))
+    found = (facts.select(*GRAIN, "observation_id").join(hits, GRAIN, "left")
+                  .groupBy(F.when(F.col("_hit"), F.struct(*GRAIN)).alias("_grain"))
+                  .agg(F.max("observation_id").alias("observation_id")).checkpoint())
+    start = (found.agg(F.max("observation_id")).first()[0] or 0) + 1
+    existing = found.where(F.col("_grain").isNotNull()).select("_grain.*", "observation_id")
+    new = wanted.join(existing, GRAIN, "left_anti")
     numbered = number_rows(new, GRAIN, "observation_id", start=start)
     return existing.unionByName(numbered.select(*GRAIN, "observation_id"))
 
@@ -139,9 +149,11 @@ def upsert_fact(facts: DataFrame, batch: DataFrame, order: Column | None = None)
     The last batch row per grain wins; stored grains keep their id and take
     the batch's values; grains absent from the batch are unchanged.  The
     winners are broadcast (after a size check), so stored rows stream
-    through a map-side join.
+    through a map-side join.  ``facts`` is read twice: once for its ids and
+    once for the result.
     """
-    winners = last_per_grain(batch, order).drop("observation_id").persist()
+    ensure_checkpoint_dir(facts.sparkSession)
+    winners = last_per_grain(batch, order).drop("observation_id").checkpoint()
     ids = assign_surrogate_keys(winners, facts)
     updated = winners.join(ids, GRAIN).select(*FACT_COLUMNS)
     untouched = facts.join(broadcast_if_small(winners.select(*GRAIN)), GRAIN, "left_anti")
@@ -205,18 +217,25 @@ def check_constraints(batch: DataFrame, commodity_dim: DataFrame, region_dim: Da
         raise ConstraintViolation(report)
 
 
-def cluster_fact(facts: DataFrame, path: str, num_partitions: int | None = None) -> None:
+def cluster_fact(facts: DataFrame, path: str, table: str, num_partitions: int | None = None) -> None:
     """Write the fact table partitioned by year of ``price_month`` and
-    sorted within files by commodity, region and month.
+    sorted within files by commodity, region and month, as catalog table
+    ``table`` with fresh statistics.  The table's earlier layout, if any,
+    leaves the catalog but keeps its files.
 
     Rows are range-partitioned on (year, commodity, region, month) before
     the write, so a large year is spread over many tasks and each task
     writes sorted files for only one or two years.
     """
     spark = facts.sparkSession
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"table {table} holds its own files and is not replaced")
+        spark.sql(f"DROP TABLE {table}")
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["price_year", "commodity_id", "region_id", "price_month"]
     (facts.withColumn("price_year", F.year("price_month"))
           .repartitionByRange(n, *order)
           .sortWithinPartitions(*order)
-          .write.mode("errorifexists").partitionBy("price_year").parquet(path))
+          .write.partitionBy("price_year").option("path", path).saveAsTable(table))
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")

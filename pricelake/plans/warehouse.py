@@ -8,7 +8,6 @@ other jobs expose the single steps of that load.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,13 +119,12 @@ def load_processed_into_fact(spark: SparkSession, base_dir: str,
     return load_batch(store, facts, batch, cdim, rdim).facts
 
 
-def cluster_fact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def cluster_fact(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 table: str = "price_facts_clustered") -> DataFrame:
     """Rewrite the fact table by year, sorted by commodity, region and
-    month, refresh its statistics, and return it read back."""
+    month, refresh its statistics, and return it read through ``table``, so
+    that queries are planned with those statistics."""
     path = out_dir or fresh_dir(spark, "facts-clustered")
     path = f"{path.rstrip('/')}/price_facts"
-    wh.cluster_fact(read_table(spark, base_dir, "price_facts"), path)
-    table = f"price_facts_clustered_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    wh.cluster_fact(read_table(spark, base_dir, "price_facts"), path, table)
+    return spark.table(table).select(*FACT_COLUMNS)

@@ -22,12 +22,14 @@ the snapshot's own write has committed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pricelake.schemas import FACT, FACT_COLUMNS, MANIFEST, PROCESSED_LAYER, RAW_FILES, RAW_LAYER
+from pricelake.session import fresh_dir
 
 RAW_RUN = ["source_name", "ingested_at", "run_id"]
 PROCESSED_RUN = ["source_system", "ingested_at", "run_id"]
@@ -43,11 +45,13 @@ def run_stamp(instant: dt.datetime) -> tuple[str, str]:
     return instant.strftime("%Y-%m-%d"), instant.strftime("%Y%m%d_%H%M%S")
 
 
-def run_columns(ts_col) -> list:
-    """Partition value columns of a UTC timestamp column."""
+def run_columns(ts_col, input_id: str) -> list:
+    """Partition value columns of a UTC timestamp column.  The run id ends in
+    the id of the run's input, so that two inputs of one feed that arrive in
+    the same second are two runs."""
     ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
     return [F.date_format(ts, "yyyy-MM-dd").alias("ingested_at"),
-            F.date_format(ts, "yyyyMMdd_HHmmss").alias("run_id")]
+            F.concat_ws("_", F.date_format(ts, "yyyyMMdd_HHmmss"), F.col(input_id).cast("string")).alias("run_id")]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -82,6 +86,23 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
                "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
 
 
+def stage_by_run(records: DataFrame) -> DataFrame:
+    """``records`` (run columns and any others) written under the shared folder
+    and read back, so that their upstream work is done once for all steps that
+    use them.  A run's rows come together, and so go into one file of each
+    format; a run too large for one task is split by its size."""
+    path = f"{fresh_dir(records.sparkSession, 'staged')}/records"
+    records.hint("rebalance", *[F.col(c) for c in RAW_RUN]).write.parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
+
+
+def write_parquet_dataset(df: DataFrame, path: str, partition_by: list[str] = (),
+                          mode: str = "errorifexists") -> None:
+    """Parquet.  Overwriting replaces the partitions of ``df`` only."""
+    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+       .parquet(path))
+
+
 def write_csv_dataset(df: DataFrame, path: str, partition_by: list[str] = (),
                       mode: str = "errorifexists") -> None:
     """UTF-8 CSV with one header line per file; quotes escaped by doubling
@@ -150,7 +171,7 @@ class RawLake:
     # -- writing -------------------------------------------------------
     def write_runs(self, records: DataFrame, completed_at: str | None = None,
                    landing_urls: DataFrame | None = None,
-                   manifests: DataFrame | None = None) -> DataFrame:
+                   manifests: DataFrame | None = None, staged: bool = False) -> DataFrame:
         """Write new runs as Parquet, CSV and JSON, then append one
         manifest per run.  Returns the manifests.
 
@@ -161,29 +182,27 @@ class RawLake:
         ``landing_urls`` (run columns plus ``source_landing_url``) names the
         page each run came from; by default the run's smallest source_url.
         ``manifests`` are kept as they are, for runs that already had one.
+        ``staged`` says that ``records`` come from :func:`stage_by_run`.
         """
         spark = records.sparkSession
-        # The batch is used by several steps (run list, clash check, three
-        # writes); persisting it computes its upstream work once.  It is
-        # hashed by run first, so one task writes each run: one file per
-        # run and format instead of one per task holding some of its rows.
-        # A run is one feed's snapshot, so no task receives an unbounded share.
-        records = (records.select(*[f.name for f in RAW_LAYER.fields])
-                          .repartition(*RAW_RUN).persist())
-        runs = records.select(*RAW_RUN).distinct().persist()
+        records = records.select(*[f.name for f in RAW_LAYER.fields])
+        if not staged:
+            records = stage_by_run(records)
+        runs = records.select(*RAW_RUN).distinct()
         if runs.isEmpty():
-            records.unpersist()
             return spark.createDataFrame([], MANIFEST)
         clash = runs.join(self.finished_runs(spark), RAW_RUN, "left_semi").limit(1).collect()
         if clash:
             raise ValueError(f"raw run already exists: {tuple(clash[0])}")
 
-        replace = {"partitionOverwriteMode": "dynamic"}  # only the partitions of these runs
-        records.write.mode("overwrite").options(**replace).partitionBy(*RAW_RUN).parquet(self.path("parquet"))
-        # The other formats are written from the same persisted rows, so
-        # all three hold the same rows without listing the lake again.
-        write_csv_dataset(records, self.path("csv"), RAW_RUN, "overwrite")
-        write_json_dataset(records, self.path("json"), RAW_RUN, "overwrite")
+        # All three formats are written from the same staged rows, and at the
+        # same time: committing many small runs is file-system work that leaves
+        # the executors idle.  Only the partitions of these runs are replaced.
+        with ThreadPoolExecutor(3) as pool:
+            writes = [pool.submit(write, records, self.path(fmt), RAW_RUN, "overwrite") for fmt, write in (
+                ("parquet", write_parquet_dataset), ("csv", write_csv_dataset), ("json", write_json_dataset))]
+        for write in writes:
+            write.result()
 
         if manifests is None:
             manifests = self.manifest_rows(records, completed_at or utc_now_iso(), landing_urls)
@@ -194,8 +213,6 @@ class RawLake:
                   .write.mode("append").partitionBy(*RAW_RUN).option("mapreduce.output.basename", "_manifest")
                   .option("ignoreNullFields", False).json(self.path("parquet")))
         manifests.write.mode("append").parquet(self.log_path)
-        runs.unpersist()
-        records.unpersist()
         return manifests
 
     @staticmethod

@@ -159,7 +159,7 @@ def payloads_to_raw(spark: SparkSession, source: str, raw_root: str, out_root: s
         if log.committed(s, batch_id):
             return
         stamped = _first_per_key(batch, "payload_id", "fetched_at").select(
-            "*", *run_columns("fetched_at"))
+            "*", *run_columns("fetched_at", "payload_id"))
         seen = log.read_all(s, "payload_id long").select("payload_id")
         stamped = stamped.join(seen, "payload_id", "left_anti")
         # The batch's choice of payloads is written first and read back, so

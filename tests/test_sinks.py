@@ -86,3 +86,36 @@ def test_quarantine_sorts_every_payload(spark, sf001):
     assert accepted.count() + quarantined.count() == payloads.count()
     assert quarantined.where(F.col("status") == "OK").count() == 0
     assert accepted.count() == check.where(F.col("status") == "OK").count()
+
+
+def test_inputs_of_the_same_second_are_runs_of_their_own(spark):
+    """Payloads made up for the test: one feed delivers two in one second."""
+    at = dt.datetime(2031, 1, 1, 12, tzinfo=dt.timezone.utc)
+    payloads = spark.createDataFrame(
+        [(i, "board", f"https://board.example/{i}.csv", at, f"Date,Meat\n2030-0{i},{i}0.5\n") for i in (1, 2)],
+        "payload_id long, source_name string, fetch_url string, fetched_at timestamp, body string")
+    root = fresh_dir(spark, "same-second")
+    report = ingest.ingest_payloads(payloads, root)
+    assert report.records.count() == 2
+    assert sorted(r["row_count"] for r in RawLake(root).manifests(spark).collect()) == [1, 1]
+    assert RawLake(root).read(spark).select("run_id").distinct().count() == 2
+
+
+def test_a_large_run_is_split_over_tasks(spark):
+    """Rows made up for the test: one run that exceeds the wanted partition size."""
+    rows = spark.range(40_000).select(*[
+        F.lit("2031-01-01").alias(f.name) if f.name == "ingested_at" else
+        F.lit("20310101_000000").alias(f.name) if f.name == "run_id" else
+        F.when(F.col("id") >= 0, "board").alias(f.name) if f.name == "source_name" else
+        F.sha2(F.concat(F.lit(f.name), F.col("id").cast("string")), 256).alias(f.name) for f in RAW_LAYER.fields])
+    root = fresh_dir(spark, "large-run")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        RawLake(root).write_runs(rows)
+    finally:
+        spark.conf.set(size, before)
+    written = RawLake(root).read(spark)
+    assert written.count() == 40_000
+    assert written.select(F.input_file_name()).distinct().count() > 1
