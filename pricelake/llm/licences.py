@@ -1,17 +1,22 @@
-"""Licences that a text states, recognised sentence by sentence.
+"""Licences that a text states, recognised by the sentences of their notices.
 
-Each sentence is normalised and looked up among known licence sentences.  The
-identifiers found, in order, are matched against rules: a licence is stated
-where its sentences follow one another.  Longer rules go first and use up
-their sentences, so the shorter licence inside a longer one isn't reported.
+Known licence sentences are searched for as sequences of words in the whole
+text, so neither line breaks nor the marks of lists, comments and tables
+matter.  The identifiers found, in order, are matched against rules:
+a licence is stated where its sentences follow one another.  Longer rules go
+first and use up their sentences, so the shorter licence inside a longer one
+isn't reported.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences in lower case without punctuation, by identifier.
+# Known licence sentences in lower case without punctuation, by identifier.  Where a
+# notice names a program or an owner, its sentence starts after the name.
 SENTENCES = {
     "AllRights": ["all rights reserved"],
     "ApacheRef": ["licensed under the apache license version 2 0",
@@ -29,19 +34,19 @@ SENTENCES = {
     "BsdBinary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions "
                   "and the following disclaimer in the documentation and or other materials provided with the "
                   "distribution"],
-    "BsdEndorse": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                   "or promote products derived from this software without specific prior written permission"],
+    "BsdEndorse": ["nor the names of its contributors may be used to endorse or promote products derived from this "
+                   "software without specific prior written permission"],
     "CcByRef": ["licensed under cc by 4 0",
                 "this work is licensed under a creative commons attribution 4 0 international license"],
     "CcBySaRef": ["licensed under cc by sa 4 0",
                   "this work is licensed under a creative commons attribution sharealike 4 0 international license"],
     "CcByNcRef": ["licensed under cc by nc 4 0",
                   "this work is licensed under a creative commons attribution noncommercial 4 0 international license"],
-    "GplFree": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                "general public license as published by the free software foundation either version 3 of the license "
-                "or at your option any later version"],
-    "GplHope": ["this program is distributed in the hope that it will be useful but without any warranty without even "
-                "the implied warranty of merchantability or fitness for a particular purpose"],
+    "GplFree": ["you can redistribute it and or modify it under the terms of the gnu general public license as "
+                "published by the free software foundation either version 3 of the license or at your option any "
+                "later version"],
+    "GplHope": ["distributed in the hope that it will be useful but without any warranty without even the implied "
+                "warranty of merchantability or fitness for a particular purpose"],
     "Gpl3Ref": ["this work is licensed under the gnu general public license version 3",
                 "licensed under the gnu general public license version 3"],
     "MitGrant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -71,17 +76,31 @@ RULES = [
     ("all-rights-reserved", ["AllRights"]),
 ]
 
-# A sentence ends after a stop, at an empty line and before a list item; a
-# licence's own lines may break anywhere else.
-_SENTENCE_END = r"(?<=[.:;!?])\s+|\s*\n\s*\n\s*|(?m)^\s*(?:[-*•]|\d+[.)])\s+"
+# Before a known sentence these words turn its meaning round.
+_DENIALS = " not | never | longer "
+
+
+def _any_of(forms: Iterable[str]) -> str:
+    """Pattern for the longest of ``forms`` that stands at a place.  Forms that
+    begin alike share their first words, so each word is compared once."""
+    heads: dict[str, set[str]] = {}
+    for form in forms:
+        first, _, rest = form.partition(" ")
+        heads.setdefault(first, set()).add(rest)
+    ways = []
+    for first, rests in sorted(heads.items()):
+        longer = _any_of(rests - {""}) if rests - {""} else ""
+        ways.append(first + (f"(?: {longer})?" if longer and "" in rests else f" {longer}" if longer else ""))
+    return ways[0] if len(ways) == 1 else f"(?:{'|'.join(ways)})"
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order."""
-    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
-    sentences = F.transform(F.split(F.lower(text), _SENTENCE_END),
-                            lambda s: known[F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))])
-    return F.coalesce(F.array_compact(sentences), F.array().cast("array<string>"))
+    names = {form: name for name, forms in SENTENCES.items() for form in forms}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    words = F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    found = F.regexp_extract_all(words, F.lit(f" (?<!{_DENIALS})({_any_of(names)})(?= )"), F.lit(1))
+    return F.coalesce(F.transform(found, lambda s: known[s]), F.array().cast("array<string>"))
 
 
 def match_rules(ids: Column) -> Column:

@@ -193,6 +193,38 @@ def test_licences(spark):
     assert licences.scan_licences(odd_documents(spark)).count() == 11
 
 
+GPL_NOTICE = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+
+MIT_NOTICE = """/*
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
+ *
+ * The above copyright notice and this permission notice shall be included in all
+ * copies or substantial portions of the Software.
+ */"""
+
+
+def test_licences_across_lines(spark):
+    texts = ["a | b | c\nReleased under the MIT License.\nmore", GPL_NOTICE, MIT_NOTICE,
+             "It is not released under the MIT License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r["sentence_ids"], r["licences"]) for r in licences.scan_licences(docs).orderBy("doc_id").collect()]
+    assert got == [(["MitRef"], ["MIT"]), (["GplFree", "GplHope"], ["GPL-3.0-or-later"]),
+                   (["MitGrant", "MitNotice"], ["MIT"]), ([], [])]
+
+
 def test_threads(spark):
     # Invented chat turns.
     rows = [(1, 0, "Where is the key? I need it."), (1, 1, "> Where is the\n> key? I need it.\nOn the hook."),
