@@ -221,10 +221,33 @@ def test_licences_across_lines(spark):
              "It is not released under the MIT License."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [(r["sentence_ids"], r["licences"]) for r in licences.scan_licences(docs).orderBy("doc_id").collect()]
-    assert got == [(["MitRef"], ["MIT"]), (["GplFree", "GplHope"], ["GPL-3.0-or-later"]),
+    assert got == [(["MITRef"], ["MIT"]), (["GPL-3.0-or-laterFree", "GnuHope"], ["GPL-3.0-or-later"]),
                    (["MitGrant", "MitNotice"], ["MIT"]), ([], [])]
 
 
+def test_more_licences(spark):
+    gpl2 = GPL_NOTICE.replace("version 3", "version 2")
+    texts = {
+        gpl2: ["GPL-2.0-or-later"],
+        gpl2.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"): ["LGPL-2.1-or-later"],
+        GPL_NOTICE.replace("GNU General", "GNU Affero General"): ["AGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was "
+        "not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "Published under CC0 1.0.": ["CC0-1.0"],
+        "Licensed under the GNU General Public License, version 2 or later": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR Zlib\nx = 1": ["GPL-2.0-or-later", "Zlib"],
+        "<!-- SPDX-License-Identifier: MIT-->": ["MIT"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = licences.scan_licences(docs).orderBy("doc_id").collect()
+    assert [r["licences"] for r in got] == list(texts.values())
+    assert all(r["n_unmatched"] == 0 for r in got)
+    own = licences.scan_licences(docs.limit(1), sentences={"Hope": ["in the hope"]}, rules=[("Own", ["Hope"])]).first()
+    assert own["licences"] == ["Own"]
+
+
 def test_threads(spark):
     # Invented chat turns.
     rows = [(1, 0, "Where is the key? I need it."), (1, 1, "> Where is the\n> key? I need it.\nOn the hook."),
