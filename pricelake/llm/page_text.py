@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas svg math".split())
+# What can stand in a head; anything else ends it.
+IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 # Blocks with an empty line around them, and those that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset hr".split())
 PLAIN_BLOCKS = set("html body div section article main nav aside header footer address form figcaption li dt dd "
@@ -112,6 +114,8 @@ class PageReader(HTMLParser):
         self.open = [Element("", True, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._finish(self.open.pop())
         if tag in CLOSES:
             self._end(*CLOSES[tag])
         elif tag in _CLOSES_P[0]:
@@ -139,6 +143,8 @@ class PageReader(HTMLParser):
             self._end({tag}, {"table"} if tag != "table" and tag not in _BLOCKS else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._finish(self.open.pop())
         top = self.open[-1]
         if top.seen:
             if top.keeps_space:

@@ -144,6 +144,12 @@ def test_pages():
     assert page_text.visible_text("</p></td><td>a<b" + "<i>" * 5000 + "deep") .endswith("deep")
 
 
+def test_pages_without_the_end_of_their_head():
+    head = "<html><head><meta charset=utf-8><title>no</title>\n<style>no</style>\n"
+    for rest in ("<body>Text<p>more", "Text<p>more", "<div>Text</div><p>more", "</head><body>Text<p>more"):
+        assert page_text.visible_text(head + rest) == "Text\n\nmore"
+
+
 def test_pages_frame(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (2, None), (1, "<p>a")], "page_id long, html string")
     assert sorted((r[0], r[1]) for r in page_text.render_pages(pages).collect() if r[1]) == [(1, "a"), (1, "a")]
