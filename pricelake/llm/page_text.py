@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas svg math".split())
+UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas".split())
+# Drawings and formulas, what they hide of their own, and what stands apart in them.
+FOREIGN = {"svg", "math"}
+UNSEEN_IN_FOREIGN = set("annotation annotation-xml mphantom desc defs metadata symbol clippath mask pattern "
+                        "marker".split())
+_APART = {"text", "mtr", "mtd"}
 # What can stand in a head; anything else ends it.
 IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 # Blocks with an empty line around them, and those that only start a new line.
@@ -38,6 +43,9 @@ _WHITE = re.compile(r"[ \t\n\r\f]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _HARD_SPACE, _BREAK = "\u00a0", "\n"
 
+# Lines of a table cell, and the columns and rows that it covers.
+Cell = tuple[list[str], int, int]
+
 
 class Block:
     """Laid-out lines that stand on their own; ``gap`` empty lines around them."""
@@ -47,11 +55,11 @@ class Block:
 
 
 class Element:
-    def __init__(self, tag: str, seen: bool, keeps_space: bool):
-        self.tag, self.seen, self.keeps_space = tag, seen, keeps_space
+    def __init__(self, tag: str, seen: bool, keeps_space: bool, foreign: bool = False):
+        self.tag, self.seen, self.keeps_space, self.foreign = tag, seen, keeps_space, foreign
         self.parts: list[str | Block] = []
-        self.rows: list[list[tuple[list[str], int]]] = []
-        self.items, self.span = 0, 1
+        self.rows: list[list[Cell]] = []
+        self.items, self.span, self.down = 0, 1, 1
 
 
 def lay_out(parts: list[str | Block]) -> list[str]:
@@ -84,21 +92,46 @@ def lay_out(parts: list[str | Block]) -> list[str]:
     return lines
 
 
-def lay_out_table(rows: list[list[tuple[list[str], int]]]) -> list[str]:
+def fill_rows(rows: list[list[Cell]]) -> list[list[Cell]]:
+    """Rows with an empty cell wherever a cell of an earlier row reaches down."""
+    if all(down == 1 for row in rows for _, _, down in row):
+        return rows
+    covered: dict[int, tuple[int, int]] = {}  # by first column: columns, and rows still to come
+    out = []
+    for row in rows:
+        filled: list[Cell] = []
+        at, below = 0, {c: (span, left - 1) for c, (span, left) in covered.items() if left > 1}
+        for cell in [*row, None]:
+            while at in covered:
+                filled.append(([], covered[at][0], 1))
+                at += covered[at][0]
+            if cell:
+                lines, span, down = cell
+                filled.append((lines, span, 1))
+                if down > 1:
+                    below[at] = span, down - 1
+                at += span
+        out.append(filled)
+        covered = below
+    return out
+
+
+def lay_out_table(rows: list[list[Cell]]) -> list[str]:
     """Rows of cells with aligned columns.  A cell over several columns doesn't
     widen the first of them."""
+    rows = fill_rows(rows)
     widths: dict[int, int] = {}
     for row in rows:
         at = 0
-        for lines, span in row:
+        for lines, span, _ in row:
             if span == 1:
                 widths[at] = max(widths.get(at, 0), *map(len, lines), 0)
             at += span
     out = []
     for row in rows:
-        for k in range(max((len(lines) for lines, _ in row), default=0)):
+        for k in range(max((len(lines) for lines, _, _ in row), default=0)):
             at, cells = 0, []
-            for lines, span in row:
+            for lines, span, _ in row:
                 width = sum(widths.get(c, 0) for c in range(at, at + span)) + 3 * (span - 1)
                 cells.append((lines[k] if k < len(lines) else "").ljust(width))
                 at += span
@@ -127,11 +160,17 @@ class PageReader(HTMLParser):
             above.parts.append(Block(["---"], 1))
         if tag in VOID:
             return
+        if above.foreign and (tag in _APART or tag == "tspan" and ("x" in given or "y" in given)):
+            above.parts.append(" ")
         seen = (above.seen and tag not in UNSEEN and "hidden" not in given
+                and not (above.foreign and tag in UNSEEN_IN_FOREIGN)
                 and not _HIDDEN_STYLE.search(given.get("style") or ""))
-        element = Element(tag, seen, above.keeps_space or tag in ("pre", "textarea"))
+        element = Element(tag, seen, above.keeps_space or tag in ("pre", "textarea"),
+                          tag in FOREIGN or above.foreign and tag != "foreignobject")
         if tag in CELLS and (given.get("colspan") or "").isdecimal():
             element.span = min(max(int(given["colspan"]), 1), 1000)  # the largest that HTML allows
+        if tag in CELLS and (given.get("rowspan") or "").isdecimal():
+            element.down = min(int(given["rowspan"]), 65534) or 65534  # 0: all rows that follow
         self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -172,11 +211,11 @@ class PageReader(HTMLParser):
             done.parts.append(Block(lay_out_table(done.rows), 0))
         if done.tag in CELLS:
             above.rows = above.rows or [[]]
-            above.rows[-1].append((lay_out(done.parts), done.span))
+            above.rows[-1].append((lay_out(done.parts), done.span, done.down))
         elif done.tag == "tr":
             above.rows += done.rows or [[]]
         elif done.tag in ("thead", "tbody", "tfoot"):
-            above.rows += done.rows
+            above.rows += fill_rows(done.rows)
             above.parts += done.parts
         elif done.tag == "table":
             above.parts.append(Block(lay_out(done.parts) + lay_out_table(done.rows), 1))

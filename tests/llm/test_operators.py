@@ -150,6 +150,19 @@ def test_pages_without_the_end_of_their_head():
         assert page_text.visible_text(head + rest) == "Text\n\nmore"
 
 
+def test_formulas_and_drawings():
+    html = ("<p>So <math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics>"
+            "</math> holds.<p><svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d='M0'/>"
+            "<text>Sales</text><text>Costs</text></svg>")
+    assert page_text.visible_text(html) == "So a=2 holds.\n\nSales Costs"
+
+
+def test_cells_over_several_rows():
+    html = ("<table><tbody><tr><td rowspan=2>A<td>b<td rowspan=0>c<tr><td>d<tr><td>E<td>f"
+            "<tbody><tr><td>G<td>h<td>i</table>")
+    assert page_text.visible_text(html) == "A | b | c\n  | d |\nE | f |\nG | h | i"
+
+
 def test_pages_frame(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (2, None), (1, "<p>a")], "page_id long, html string")
     assert sorted((r[0], r[1]) for r in page_text.render_pages(pages).collect() if r[1]) == [(1, "a"), (1, "a")]
