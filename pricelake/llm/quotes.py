@@ -2,8 +2,9 @@
 
 Lines that start with ``>`` are quotes; each further mark is one level deeper.
 The sentences of level 1 are what the answered message says itself, so their
-hashes lead to that message.  Following the answers upwards gives each message
-its thread and depth, and the quotes can go.
+hashes lead to that message; where it is missing, deeper levels lead to those
+before it.  Following the answers upwards gives each message its thread and
+depth, and the quotes can go.
 """
 
 from __future__ import annotations
@@ -31,30 +32,38 @@ def _at_level(lines: Column, level: Column | int) -> Column:
     return F.transform(kept, lambda x: x["body"])
 
 
-def _hashes(bodies: Column) -> Column:
-    """Hash and length of each sentence; case, punctuation and line breaks
-    don't count."""
+def _sentences(bodies: Column) -> Column:
+    """The sentences of some lines; case, punctuation and line breaks don't count."""
     plain = F.transform(F.split(F.array_join(bodies, " "), _SENTENCE_END),
                         lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.transform(F.filter(plain, lambda s: s != ""),
-                       lambda s: F.struct(F.xxhash64(s).alias("hash"), F.length(s).alias("size")))
+    return F.filter(plain, lambda s: s != "")
+
+
+def hash_passages(messages: DataFrame) -> DataFrame:
+    """``conv``, ``turn``, ``level``, ``hash`` and ``size`` of each sentence
+    that a message says (level 0) or quotes."""
+    levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
+    passages = (messages.where("conv IS NOT NULL AND turn IS NOT NULL")
+                        .select("conv", "turn", "lines", F.explode(levels).alias("level"))
+                        .select("conv", "turn", "level", _sentences(_at_level(F.col("lines"), F.col("level"))).alias("own")))
+    return (passages.select("conv", "turn", "level", F.explode("own").alias("s"))
+                    .select("conv", "turn", "level", F.xxhash64("s").alias("hash"), F.length("s").alias("size")))
 
 
 def link_answers(messages: DataFrame) -> DataFrame:
     """``conv``, ``turn`` and ``parent``: the earlier message of the same
-    conversation that holds most of what a message quotes at level 1, by
-    characters; of equals the latest.
+    conversation that holds most of what a message quotes, by characters; of
+    equals the latest.  The first level with a match decides.
 
     A sentence belongs to the first message that says it, so a passage that
     very many messages repeat is one row to join with.
     """
-    said = (messages.select("conv", "turn", F.explode(_hashes(_at_level(F.col("lines"), 0))).alias("s"))
-                    .groupBy("conv", F.col("s.hash").alias("hash")).agg(F.min("turn").alias("parent")))
-    quoted = messages.select("conv", "turn", F.explode(_hashes(_at_level(F.col("lines"), 1))).alias("s"))
-    votes = (quoted.select("conv", "turn", F.col("s.hash").alias("hash"), F.col("s.size").alias("size"))
-                   .join(said, ["conv", "hash"]).where("parent < turn")
-                   .groupBy("conv", "turn", "parent").agg(F.sum("size").alias("size")))
-    return votes.groupBy("conv", "turn").agg(F.max(F.struct("size", "parent"))["parent"].alias("parent"))
+    hashed = hash_passages(messages)
+    said = hashed.where("level = 0").groupBy("conv", "hash").agg(F.min("turn").alias("parent"))
+    found = hashed.where("level > 0").join(said, ["conv", "hash"]).where("parent < turn")
+    votes = found.groupBy("conv", "turn", "level", "parent").agg(F.sum("size").alias("size"))
+    return votes.groupBy("conv", "turn").agg(
+        F.max(F.struct(-F.col("level"), "size", "parent"))["parent"].alias("parent"))
 
 
 def follow_up(links: DataFrame, staging: Staging) -> DataFrame:

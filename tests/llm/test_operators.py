@@ -280,6 +280,18 @@ def test_threads(spark):
     assert len(got) == len(rows)
 
 
+def _parents(spark, texts):
+    rows = [(1, turn, text, "user") for turn, text in texts.items()]
+    found = quotes.build_threads(spark.createDataFrame(rows, "conv_id long, turn long, text string, role string"))
+    return {r["turn"]: r["parent"] for r in found.collect()}
+
+
+def test_deeper_quotes_lead_past_a_missing_message(spark):
+    # Invented chat turns; turn 1 is missing and turn 3 has no text.
+    assert _parents(spark, {0: "Where is the key?", 2: ">> Where is the key?\n> On the hook.\nThanks!", 3: None,
+                            4: ">>> Thanks!\n>> You are welcome.\n> Bye.\nWait."}) == {0: None, 2: 0, 3: None, 4: 2}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(6)
