@@ -9,7 +9,7 @@ depth, and the quotes can go.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.staging import Staging
@@ -41,12 +41,15 @@ def _sentences(bodies: Column) -> Column:
 
 def hash_passages(messages: DataFrame) -> DataFrame:
     """``conv``, ``turn``, ``level``, ``hash`` and ``size`` of each sentence
-    that a message says (level 0) or quotes."""
+    that a message says (level 0) or quotes, and of all sentences of a level
+    together, so that a message quoted in full outweighs later ones that
+    repeat some of it."""
     levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
     passages = (messages.where("conv IS NOT NULL AND turn IS NOT NULL")
                         .select("conv", "turn", "lines", F.explode(levels).alias("level"))
                         .select("conv", "turn", "level", _sentences(_at_level(F.col("lines"), F.col("level"))).alias("own")))
-    return (passages.select("conv", "turn", "level", F.explode("own").alias("s"))
+    whole = F.array(F.array_join("own", " "))
+    return (passages.select("conv", "turn", "level", F.explode(F.array_union("own", whole)).alias("s")).where("s != ''")
                     .select("conv", "turn", "level", F.xxhash64("s").alias("hash"), F.length("s").alias("size")))
 
 
@@ -55,12 +58,16 @@ def link_answers(messages: DataFrame) -> DataFrame:
     conversation that holds most of what a message quotes, by characters; of
     equals the latest.  The first level with a match decides.
 
-    A sentence belongs to the first message that says it, so a passage that
-    very many messages repeat is one row to join with.
+    A quoted sentence belongs to the latest earlier message that says it.  One
+    pass in order of turns finds it, so a passage that very many messages
+    repeat makes no pairs.
     """
-    hashed = hash_passages(messages)
-    said = hashed.where("level = 0").groupBy("conv", "hash").agg(F.min("turn").alias("parent"))
-    found = hashed.where("level > 0").join(said, ["conv", "hash"]).where("parent < turn")
+    is_said = F.col("level") == 0
+    so_far = (Window.partitionBy("conv", "hash").orderBy("turn", is_said)
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (hash_passages(messages)
+             .withColumn("parent", F.last(F.when(is_said, F.col("turn")), ignorenulls=True).over(so_far))
+             .where(~is_said & F.col("parent").isNotNull()))
     votes = found.groupBy("conv", "turn", "level", "parent").agg(F.sum("size").alias("size"))
     return votes.groupBy("conv", "turn").agg(
         F.max(F.struct(-F.col("level"), "size", "parent"))["parent"].alias("parent"))
@@ -68,15 +75,18 @@ def link_answers(messages: DataFrame) -> DataFrame:
 
 def follow_up(links: DataFrame, staging: Staging) -> DataFrame:
     """``thread`` (the first message upwards) and ``depth`` for each message of
-    ``links``.  Each round doubles the number of answers that are followed."""
-    ahead = staging.keep(links.select("conv", "turn", F.col("parent").alias("thread"), F.lit(1).alias("depth")))
+    ``links``.  Each round doubles the number of answers that are followed, for
+    the messages that haven't reached their first one."""
+    ahead = staging.keep(links.select("conv", "turn", F.col("parent").alias("thread"), F.lit(1).alias("depth"),
+                                      F.lit(True).alias("moved")))
     while True:
         above = ahead.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("next"),
                              F.col("depth").alias("more"))
-        joined = ahead.join(above, ["conv", "thread"], "left")
-        ahead = staging.keep(joined.select("conv", "turn", F.coalesce("next", "thread").alias("thread"),
-                                           (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                           F.col("next").isNotNull().alias("moved")))
+        joined = ahead.where("moved").join(above, ["conv", "thread"], "left")
+        further = joined.select("conv", "turn", F.coalesce("next", "thread").alias("thread"),
+                                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                                F.col("next").isNotNull().alias("moved"))
+        ahead = staging.keep(further.unionByName(ahead.where("NOT moved")))
         if not ahead.where("moved").limit(1).count():
             return ahead.drop("moved")
 

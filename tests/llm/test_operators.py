@@ -292,6 +292,14 @@ def test_deeper_quotes_lead_past_a_missing_message(spark):
                             4: ">>> Thanks!\n>> You are welcome.\n> Bye.\nWait."}) == {0: None, 2: 0, 3: None, 4: 2}
 
 
+def test_a_repeated_message_is_quoted_from_its_latest_turn(spark):
+    # Invented chat turns.
+    assert _parents(spark, {1: "Shall I?", 2: "Yes, go on.", 5: "And now?", 6: "Yes, go on.", 7: "> Yes, go on.\nFine.",
+                            8: "Yes, go on."})[7] == 6
+    assert _parents(spark, {2: "Yes, please go on. Tell me.", 6: "Yes, please go on.",
+                            7: "> Yes, please go on. Tell me.\nFine."})[7] == 2
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(6)
