@@ -21,8 +21,10 @@ from pricelake.llm.staging import Staging
 
 # Edits allowed, as a share of the item's characters.
 MAX_ERROR_RATE = 0.05
-# Shorter items occur by chance and are not searched for.
+# Shorter items must occur exactly, as whole words.
 MIN_ITEM_CHARS = 32
+# Short items with fewer words occur by chance and are not searched for.
+MIN_ITEM_WORDS = 3
 # Items searched for in one pass over the documents, in characters.
 BLOCK_CHARS = 8_000_000
 
@@ -36,6 +38,10 @@ def plain(text: str | None) -> str:
     return _GAP.sub(" ", (text or "").lower()).strip()
 
 
+def edits_allowed(size: int, rate: float) -> int:
+    return int(size * rate) if size >= MIN_ITEM_CHARS else 0
+
+
 def closest_part(pattern: str, text: str) -> tuple[int, int]:
     """Least edit distance between ``pattern`` and any part of ``text``, and
     where the first such part ends.  A column of the distance table is kept as
@@ -69,7 +75,7 @@ def _machine(items: Items, rate: float) -> ahocorasick.Automaton:
     place that it has: the item's place in ``items``, and the offset there."""
     places: dict[str, list[tuple[int, int]]] = {}
     for k, (_, text) in enumerate(items):
-        pieces = int(len(text) * rate) + 1
+        pieces = edits_allowed(len(text), rate) + 1
         cuts = [len(text) * i // pieces for i in range(pieces + 1)]
         for a, b in zip(cuts, cuts[1:]):
             places.setdefault(text[a:b], []).append((k, a))
@@ -87,15 +93,17 @@ def matches_in(text: str, items: Items, rate: float) -> list[tuple[int, int, int
     for end, (length, places) in _machine(items, rate).iter(text):
         for k, offset in places:
             size = len(items[k][1])
-            slack = int(size * rate)
+            slack = edits_allowed(size, rate)
             start = end + 1 - length - offset
+            if size < MIN_ITEM_CHARS and (text[max(0, start - 1):start].strip() or text[end + 1:end + 2].strip()):
+                continue
             window = [max(0, start - slack), start + size + slack]
             own = windows.setdefault(k, [])
             own.append(window)
     found = []
     for k, own in windows.items():
         item, pattern = items[k]
-        slack = int(len(pattern) * rate)
+        slack = edits_allowed(len(pattern), rate)
         best = None
         own.sort()
         merged = [own[0]]
@@ -122,7 +130,7 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
     block, size = [], 0
     for item, text in items.select(id_col, text_col).distinct().toLocalIterator():
         text = plain(text)
-        if len(text) < MIN_ITEM_CHARS:
+        if len(text) < MIN_ITEM_CHARS and len(text.split()) < MIN_ITEM_WORDS:
             continue
         block.append((item, text))
         size += len(text)
@@ -140,8 +148,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_error_rate: float = MAX_ER
     Case, punctuation and spacing do not matter, and up to ``max_error_rate``
     of the item's characters may differ.  The items are sent to all tasks in
     blocks of bounded size, and each block is searched for in every whole
-    text, without a shuffle.  Items without a text, or with fewer than
-    ``MIN_ITEM_CHARS`` characters, match nothing, nor do null and empty texts.
+    text, without a shuffle.  Items under ``MIN_ITEM_CHARS`` characters must
+    occur exactly, as whole words; those of them with fewer than
+    ``MIN_ITEM_WORDS`` words match nothing, nor do null and empty texts.
     Repeated documents give repeated rows; other columns are ignored.
     """
     spark = docs.sparkSession

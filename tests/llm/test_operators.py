@@ -44,6 +44,14 @@ def test_leaks(spark, monkeypatch):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "he is in")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Q: what is the capital of France? Paris"), (2, "what is the capitol of France"),
+                                  (3, "she is in, and he is inside; he is in")], "doc_id long, text string")
+    found = sorted(tuple(r) for r in decontamination.find_leaks(docs, items).collect())
+    assert found == [(1, 1, 0, 1, 6), (3, 2, 0, 7, 9)]
+
+
 def test_measures_of_a_text():
     words = "a b c d e".split()
     text = " ".join(words * 2 + ["é#"]) + "\n\nx\nx\n \n"
