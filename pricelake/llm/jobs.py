@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import (decontamination, host_rules, language, licences, line_runs, mixing, page_text, simhash,
-                           token_files)
+from pricelake.llm import (clusters, decontamination, host_rules, language, licences, line_runs, mixing, page_text,
+                           periodic_runs, simhash, token_files, toxicity)
 from pricelake.session import fresh_dir
 from pricelake.sources.tables import read_table
 
@@ -58,13 +58,17 @@ def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
                                       read_table(spark, base_dir, "benchmark"))
 
 
+def _held_out() -> Column:
+    """Whether a document is kept out of training samples.  One without an id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document.  A quarter of the documents is held out of
     the training sample."""
     docs = read_table(spark, base_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = language.fit_language_model(docs.where(~held_out))
-    told = docs.select("doc_id", held_out.alias("held_out"),
+    model = language.fit_language_model(docs.where(~_held_out()))
+    told = docs.select("doc_id", _held_out().alias("held_out"),
                        language.language_column(model, F.col("text")).alias("told"))
     return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score")
 
@@ -82,3 +86,40 @@ def drop_repeated_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences that every document states."""
     return licences.scan_licences(read_table(spark, base_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is toxic.  A quarter of the documents is held
+    out of the training sample."""
+    docs = read_table(spark, base_dir, "documents")
+    labels = read_table(spark, base_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.fit_toxicity_model(docs.where(~_held_out()).join(labels, "doc_id"))
+    scored = docs.select("doc_id", _held_out().alias("held_out"),
+                         toxicity.toxicity_column(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def digest_periodic_runs(docs: DataFrame) -> DataFrame:
+    """The number of runs of repeated words of every document, its longest run,
+    and checksums of all runs and of the text without the repetitions."""
+    found = periodic_runs.find_periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("rate"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed", longest.alias("top"), lines.alias("lines")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.before")).alias("start"),
+        F.col("top.length").alias("length"), (-F.col("top.rate")).alias("period"),
+        F.expr("top.length * 1000 div -top.rate").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the clusters' inertia and checksums of
+    their centroids."""
+    found = clusters.cluster_vectors(read_table(spark, base_dir, "embeddings"), k=40, rounds=5, seed=2)
+    sums = {r["cluster"]: r["s"] for r in found.assigned.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    rows = [(n, sums[n], sum(sums.values()), ",".join(map(str, c))) for n, c in enumerate(found.centroids) if n in sums]
+    # One row for each cluster.
+    of_cluster = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid string")
+    return found.assigned.join(F.broadcast(of_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
