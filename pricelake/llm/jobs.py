@@ -92,8 +92,7 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is toxic.  A quarter of the documents is held
     out of the training sample."""
     docs = read_table(spark, base_dir, "documents")
-    labels = read_table(spark, base_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit_toxicity_model(docs.where(~_held_out()).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, base_dir, "labels").where(~_held_out()))
     scored = docs.select("doc_id", _held_out().alias("held_out"),
                          toxicity.toxicity_column(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))

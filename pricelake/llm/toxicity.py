@@ -162,24 +162,27 @@ def learn(texts: list[str], toxic: list[bool]) -> ToxicityModel | None:
     return ToxicityModel(good, bad, evidence, tuple(map(float, _logistic(table[:, 1:], table[:, 0]))))
 
 
-def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                       seed: int = 1) -> ToxicityModel | None:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       label_col: str = "toxic", seed: int = 1) -> ToxicityModel | None:
     """Learn from a bounded random sample of labelled texts: about
     ``SAMPLE_TEXTS`` of each kind, ``SAMPLE_CHARS`` characters of each.
 
-    Rows without a text or with another label than 0 and 1 are ignored.  The
-    sample depends only on the texts and labels.
+    ``labels`` has a label, 0 or 1, for some of the ids; other labels are ignored,
+    and so are texts that are null.  An id with both labels counts as toxic.
+    Labels are drawn first, so the sample is all that is sent to the tasks and
+    taken from them.
     """
-    rows = labelled.select(F.col(label_col).cast("int").alias("kind"), F.col(text_col).alias("text")).where(
-        "kind in (0, 1) and text is not null")
-    counts = {r["kind"]: r["n"] for r in rows.groupBy("kind").agg(F.count("*").alias("n")).collect()}
+    known = (labels.select(F.col(id_col).alias("doc"), F.col(label_col).cast("int").alias("kind"))
+                   .where("doc is not null and kind in (0, 1)").groupBy("doc").agg(F.max("kind").alias("kind")))
+    counts = {r["kind"]: r["n"] for r in known.groupBy("kind").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None
     shares = F.create_map(*[x for kind, n in counts.items()
                             for x in (F.lit(kind), F.lit(min(1.0, SAMPLE_TEXTS[kind] / n)))])
-    draw = F.xxhash64("text", F.lit(seed))
-    place = F.pmod(draw, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    sample = (rows.where(F.pmod(draw, F.lit(2**30)) < shares[F.col("kind")] * 2**30)
+    drawn = known.where(F.pmod(F.xxhash64("doc", F.lit(seed)), F.lit(2**30)) < shares[F.col("kind")] * 2**30)
+    place = F.pmod(F.xxhash64("text", F.lit(seed)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
+    sample = (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
+                  .join(F.broadcast(drawn), "doc")
                   .select("kind", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
                   .distinct().collect())
     sample = sorted((r["text"], bool(r["kind"])) for r in sample)

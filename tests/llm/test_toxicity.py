@@ -25,7 +25,7 @@ def made_up_texts(rng, n):
 @pytest.fixture(scope="module")
 def model(spark):
     labelled = spark.createDataFrame(made_up_texts(random.Random(1), 600), "doc_id long, text string, toxic int")
-    return toxicity.fit_toxicity_model(labelled)
+    return toxicity.fit_toxicity_model(labelled.drop("toxic"), labelled.drop("text"))
 
 
 def test_held_out_accuracy(model):
@@ -45,6 +45,7 @@ def test_odd_texts(spark, model):
 
 def test_no_model_without_both_kinds(spark):
     docs = odd_documents(spark).withColumn("toxic", F.lit(0))
-    assert toxicity.fit_toxicity_model(docs) is None
+    assert toxicity.fit_toxicity_model(docs, docs) is None
+    assert toxicity.fit_toxicity_model(docs, docs.limit(0)) is None
     scores = docs.select(toxicity.toxicity_column(None, F.col("text")).alias("s")).collect()
     assert {r["s"] for r in scores} == {0.0}
