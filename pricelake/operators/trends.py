@@ -82,6 +82,15 @@ def monthly_sums(facts: DataFrame) -> DataFrame:
     return _fact_units(facts, *keys).groupBy("commodity_id", "month_ref").agg(*_mean_aggs())
 
 
+def change_sums(sums: DataFrame, taken: DataFrame, added: DataFrame) -> DataFrame:
+    """:func:`monthly_sums` after some fact rows were replaced: without what the
+    ``taken`` rows had added, and with what the ``added`` ones add.  The sums are
+    integers, so the result equals a computation from all rows."""
+    minus = taken.select("commodity_id", "month_ref", (-F.col("_s")).alias("_s"), (-F.col("_n")).alias("_n"))
+    return (sums.unionByName(minus).unionByName(added).groupBy("commodity_id", "month_ref")
+                .agg(F.sum("_s").cast(sums.schema["_s"].dataType).alias("_s"), F.sum("_n").alias("_n")).where("_n > 0"))
+
+
 def change_from_sums(sums: DataFrame, commodity_dim: DataFrame) -> DataFrame:
     """:func:`monthly_change` from the output of :func:`monthly_sums`."""
     monthly = (sums.join(_codes(commodity_dim), "commodity_id")

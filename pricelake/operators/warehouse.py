@@ -1,9 +1,9 @@
 """Loading the star schema: key resolution, conforming, dimension seeding,
 surrogate keys, constraint checks, the grain upsert and physical layout.
 
-The fact table is a set of immutable snapshots (see
-:class:`pricelake.sources.lake.FactStore`), so an upsert computes the whole
-next version and publishes it only after it is written.  Batches are small
+The fact table is a series of immutable snapshots (see
+:class:`pricelake.sources.facts.FactStore`), so an upsert computes the next
+state of the parts that it changes, which is published once it is written.  Batches are small
 next to the fact table: the batch side of every join is broadcast after a
 size check, which keeps the pass over the fact table free of shuffles.
 """
@@ -11,8 +11,9 @@ size check, which keeps the pass over the fact table free of shuffles.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricelake.functions.parsing import record_number, to_price
@@ -20,7 +21,7 @@ from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.sequence import number_rows
 from pricelake.schemas import (DEFAULT_CURRENCY, DEFAULT_REGION, DEFAULT_SOURCE_URL, DEFAULT_UNIT,
                                FACT_COLUMNS, FACT_TEXT_LIMITS, GRAIN, PRICE_LIMIT)
-from pricelake.session import ensure_checkpoint_dir
+from pricelake.session import ensure_checkpoint_dir, fresh_dir
 
 # Columns an upsert takes from the batch when the grain already exists.
 UPDATED = ["price_value", "currency_code", "unit", "source_url", "source_record_id", "ingested_at"]
@@ -121,10 +122,11 @@ def seed_dimension(dim: DataFrame, candidates: DataFrame, code_col: str, id_col:
     return dim.unionByName(numbered.select(*cols))
 
 
-def assign_surrogate_keys(grains: DataFrame, facts: DataFrame) -> DataFrame:
+def assign_surrogate_keys(grains: DataFrame, facts: DataFrame, last_id: int = 0) -> DataFrame:
     """``observation_id`` per grain: the stored id when the grain exists,
     else a new id above the largest stored one, numbered in grain order so
-    a repeated run gives the same ids.
+    a repeated run gives the same ids.  ``last_id`` is the largest id given so
+    far, where ``facts`` are only a part of the table.
 
     One pass over the grain and id columns of ``facts`` finds both the stored
     ids and the largest one: rows of other grains fall into a single group,
@@ -136,85 +138,94 @@ def assign_surrogate_keys(grains: DataFrame, facts: DataFrame) -> DataFrame:
     found = (facts.select(*GRAIN, "observation_id").join(hits, GRAIN, "left")
                   .groupBy(F.when(F.col("_hit"), F.struct(*GRAIN)).alias("_grain"))
                   .agg(F.max("observation_id").alias("observation_id")).checkpoint())
-    start = (found.agg(F.max("observation_id")).first()[0] or 0) + 1
+    start = max(found.agg(F.max("observation_id")).first()[0] or 0, last_id) + 1
     existing = found.where(F.col("_grain").isNotNull()).select("_grain.*", "observation_id")
     new = wanted.join(existing, GRAIN, "left_anti")
     numbered = number_rows(new, GRAIN, "observation_id", start=start)
     return existing.unionByName(numbered.select(*GRAIN, "observation_id"))
 
 
-def upsert_fact(facts: DataFrame, batch: DataFrame, order: Column | None = None) -> DataFrame:
+def upsert_fact(facts: DataFrame, batch: DataFrame, order: Column | None = None, last_id: int = 0) -> DataFrame:
     """The fact table after inserting or updating ``batch`` on the grain.
 
     The last batch row per grain wins; stored grains keep their id and take
     the batch's values; grains absent from the batch are unchanged.  The
     winners are broadcast (after a size check), so stored rows stream
     through a map-side join.  ``facts`` is read twice: once for its ids and
-    once for the result.
+    once for the result.  It may be a part of the table, if it holds all grains
+    of the batch and ``last_id`` is the largest id of the whole.
     """
     ensure_checkpoint_dir(facts.sparkSession)
     winners = last_per_grain(batch, order).drop("observation_id").checkpoint()
-    ids = assign_surrogate_keys(winners, facts)
+    ids = assign_surrogate_keys(winners, facts, last_id)
     updated = winners.join(ids, GRAIN).select(*FACT_COLUMNS)
     untouched = facts.join(broadcast_if_small(winners.select(*GRAIN)), GRAIN, "left_anti")
     return untouched.select(*FACT_COLUMNS).unionByName(updated)
 
 
+def _rule_counts() -> list[Column]:
+    """Violations of each rule on single rows, as aggregates."""
+    any_of = lambda conditions: functools.reduce(Column.__or__, conditions)
+    required = ["commodity_id", "region_id", "price_month", "price_value", "currency_code", "unit",
+                "source_system", "source_record_id"]
+    rules = {
+        "NOT_NULL": any_of([F.col(c).isNull() for c in required]),
+        "LENGTH": any_of([F.length(c) > limit for c, limit in FACT_TEXT_LIMITS.items()]),
+        "FIRST_DAY": F.dayofmonth("price_month") != 1,
+        "NON_NEGATIVE": F.col("price_value") < 0,
+        "RANGE": F.abs(F.col("price_value").cast("double")) >= float(PRICE_LIMIT),
+        "ORPHAN_COMMODITY": F.col("commodity_id").isNotNull() & F.col("_known_commodity").isNull(),
+        "ORPHAN_REGION": F.col("region_id").isNotNull() & F.col("_known_region").isNull(),
+    }
+    return [F.count_if(broken).alias(rule) for rule, broken in rules.items()]
+
+
+def _with_known_ids(batch: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame) -> DataFrame:
+    """Mark the rows whose ids their dimensions have."""
+    for dim, name in ((commodity_dim, "commodity"), (region_dim, "region")):
+        ids = dim.select(f"{name}_id").distinct().withColumn(f"_known_{name}", F.lit(True))
+        batch = batch.join(broadcast_if_small(ids), f"{name}_id", "left")
+    return batch
+
+
 def validate_constraints(batch: DataFrame, commodity_dim: DataFrame,
                          region_dim: DataFrame) -> DataFrame:
     """One row per rule with the number of violating batch rows and ``ok``.
 
-    Column rules are counted in one pass; duplicate grains with a partial
-    aggregate; orphans with anti joins against the (small) dimensions.
+    All rules on single rows, orphans included, are counted in one pass;
+    repeated grains need an aggregation of their own.
     """
-    c = F.col
-    not_null = None
-    for name in ["commodity_id", "region_id", "price_month", "price_value", "currency_code",
-                 "unit", "source_system", "source_record_id"]:
-        cond = c(name).isNull()
-        not_null = cond if not_null is None else (not_null | cond)
-    too_long = None
-    for name, limit in FACT_TEXT_LIMITS.items():
-        cond = F.length(name) > limit
-        too_long = cond if too_long is None else (too_long | cond)
-    rules = batch.agg(
-        F.count_if(not_null).alias("NOT_NULL"),
-        F.count_if(too_long).alias("LENGTH"),
-        F.count_if(F.dayofmonth("price_month") != 1).alias("FIRST_DAY"),
-        F.count_if(c("price_value") < 0).alias("NON_NEGATIVE"),
-        F.count_if(F.abs(c("price_value").cast("double")) >= F.lit(float(PRICE_LIMIT))).alias("RANGE"),
-    )
-    dup = (batch.groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("_c"))
-                .agg(F.coalesce(F.sum(c("_c") - 1), F.lit(0)).alias("DUPLICATE_GRAIN")))
-    cdim = broadcast_if_small(commodity_dim.select("commodity_id"))
-    rdim = broadcast_if_small(region_dim.select("region_id"))
-    orphan_c = (batch.where(c("commodity_id").isNotNull()).join(cdim, "commodity_id", "left_anti")
-                     .agg(F.count(F.lit(1)).alias("ORPHAN_COMMODITY")))
-    orphan_r = (batch.where(c("region_id").isNotNull()).join(rdim, "region_id", "left_anti")
-                     .agg(F.count(F.lit(1)).alias("ORPHAN_REGION")))
+    single = _with_known_ids(batch, commodity_dim, region_dim).agg(*_rule_counts())
+    repeated = (batch.groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("_c"))
+                     .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("DUPLICATE_GRAIN")))
+
     def as_rows(one_row: DataFrame) -> DataFrame:
         return (one_row.select(F.explode(F.array(*[
-                    F.struct(F.lit(n).alias("rule"), c(n).cast("long").alias("violations"))
+                    F.struct(F.lit(n).alias("rule"), F.col(n).cast("long").alias("violations"))
                     for n in one_row.columns])).alias("_r"))
                 .select("_r.*"))
 
-    long = (as_rows(rules).unionByName(as_rows(dup)).unionByName(as_rows(orphan_c))
-                          .unionByName(as_rows(orphan_r)))
-    return long.withColumn("ok", c("violations") == 0)
+    return as_rows(single).unionByName(as_rows(repeated)).withColumn("ok", F.col("violations") == 0)
 
 
-def check_constraints(batch: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame,
-                      upsert: bool = True) -> None:
-    """Raise :class:`ConstraintViolation` when any rule is broken.
+def stage_checked(batch: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``batch`` under the shared folder and return it as read back, with
+    its number of rows.
 
-    With ``upsert`` repeated grains are allowed: the upsert keeps the last
-    row of each grain, so they never reach the table as duplicates.
+    The same pass counts the rows and the violations of every rule on single
+    rows; any violation raises :class:`ConstraintViolation`.  Repeated grains are
+    none: the upsert keeps the last row of each.
     """
-    report = [(r["rule"], r["violations"]) for r in
-              validate_constraints(batch, commodity_dim, region_dim).collect()
-              if not (upsert and r["rule"] == "DUPLICATE_GRAIN")]
-    if any(n for _, n in report):
-        raise ConstraintViolation(report)
+    seen = Observation()
+    path = f"{fresh_dir(batch.sparkSession, 'batch')}/rows"
+    (_with_known_ids(batch, commodity_dim, region_dim)
+        .observe(seen, F.count(F.lit(1)).alias("rows"), *_rule_counts())
+        .select(*batch.columns).write.parquet(path))
+    counts = dict(seen.get)
+    rows = counts.pop("rows")
+    if any(counts.values()):
+        raise ConstraintViolation(list(counts.items()))
+    return batch.sparkSession.read.schema(batch.schema).parquet(path), rows
 
 
 def cluster_fact(facts: DataFrame, path: str, table: str, num_partitions: int | None = None) -> None:

@@ -20,7 +20,8 @@ from pricelake.operators.grainlog import best_per_grain, fact_candidates
 from pricelake.operators.warehouse import assign_surrogate_keys
 from pricelake.schemas import FACT, FACT_COLUMNS, GRAIN
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import FactStore, path_exists
+from pricelake.sources.facts import FactStore
+from pricelake.sources.lake import path_exists
 from pricelake.sources.tables import read_table
 
 RUN = ["source_system", "_run_date", "_run_id"]

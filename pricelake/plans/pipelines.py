@@ -11,7 +11,7 @@ from pricelake.operators import warehouse as wh
 from pricelake.plans.etl import etl_to_processed
 from pricelake.plans.warehouse import load_batch
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import FactStore
+from pricelake.sources.facts import FactStore
 from pricelake.sources.tables import read_table
 
 

@@ -1,23 +1,28 @@
 """Warehouse load jobs: from the current processed rows to the fact table.
 
-The full load validates the conformed batch, upserts it on the grain,
-writes the next fact snapshot and publishes it only once written.  The
+The full load validates the conformed batch while it is staged, upserts it on
+the grain, writes the parts of the fact table that it changes and publishes the
+next snapshot once they are written, with the monthly report brought up to date.  The
 other jobs expose the single steps of that load.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import warehouse as wh
+from pricelake.operators.trends import change_from_sums
 from pricelake.plans.exploration import current_processed
 from pricelake.schemas import FACT_COLUMNS, GRAIN
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import FactStore
+from pricelake.sources.facts import FactStore, parts_of
 from pricelake.sources.tables import read_table
 
 
@@ -79,8 +84,7 @@ def upsert_fact(spark: SparkSession, base_dir: str, fact_root: str | None = None
     facts = read_table(spark, base_dir, "price_facts")
     batch = conform_fact(spark, base_dir)
     store = FactStore(fact_root or fresh_dir(spark, "facts"))
-    version = store.publish(wh.upsert_fact(facts, batch), rows_submitted=batch.count())
-    return store.read(spark, version)
+    return upsert_into(store, facts, batch, batch.count(), _dims(spark, base_dir)[0]).facts
 
 
 @dataclass
@@ -91,22 +95,36 @@ class LoadReport:
     facts: DataFrame
 
 
-def load_batch(store: FactStore, facts: DataFrame, batch: DataFrame, commodity_dim: DataFrame,
-               region_dim: DataFrame) -> LoadReport:
-    """Validate ``batch`` (conformed rows), upsert it into ``facts`` and
-    publish the result in ``store``.  A violation raises
-    :class:`~pricelake.operators.warehouse.ConstraintViolation` before
-    anything is written.  Rows submitted count the batch after key
-    resolution, duplicates included."""
+def upsert_into(store: FactStore, facts: DataFrame, batch: DataFrame, submitted: int,
+                commodity_dim: DataFrame) -> LoadReport:
+    """Upsert ``batch`` and publish the next snapshot of ``store``.  Only the
+    parts of the table that the batch has rows for are read and written.
+    ``facts`` are the table as it was before the store's first snapshot."""
     spark = batch.sparkSession
-    batch = batch.persist()
-    wh.check_constraints(batch, commodity_dim, region_dim)
-    submitted = batch.count()
-    version = store.publish(wh.upsert_fact(facts, batch), rows_submitted=submitted)
-    batch.unpersist()
+    last = store.snapshot(spark)
+    parts = last and parts_of(batch)
+    current = store.read(spark, last.version, parts) if last else facts
+    merged = wh.upsert_fact(current, batch, last_id=last.max_id if last else 0)
+    version = store.publish(merged, parts, last.version if last else 0, monthly_report(commodity_dim), submitted)
     return LoadReport(version, submitted, store.read(spark, version))
 
 
+def monthly_report(commodity_dim: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Makes the month-over-month report from a snapshot's monthly sums."""
+    return lambda sums: change_from_sums(sums, commodity_dim)
+
+
+def load_batch(store: FactStore, facts: DataFrame, batch: DataFrame, commodity_dim: DataFrame,
+               region_dim: DataFrame) -> LoadReport:
+    """Validate ``batch`` (conformed rows), upsert it and publish the result
+    in ``store`` (see :func:`upsert_into`).  A violation raises
+    :class:`~pricelake.operators.warehouse.ConstraintViolation` before any fact
+    is written.  Rows submitted count the batch after key resolution,
+    duplicates included."""
+    staged, submitted = wh.stage_checked(batch, commodity_dim, region_dim)
+    return upsert_into(store, facts, staged, submitted, commodity_dim)
+
+
 def load_processed_into_fact(spark: SparkSession, base_dir: str,
                              fact_root: str | None = None,
                              loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -119,6 +137,35 @@ def load_processed_into_fact(spark: SparkSession, base_dir: str,
     return load_batch(store, facts, batch, cdim, rdim).facts
 
 
+def refresh_monthly_report(spark: SparkSession, base_dir: str, fact_root: str | None = None,
+                           loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Load the current processed rows and list every figure of the monthly
+    report that the load changed, with its old and new value.
+
+    The report is stored and published together with the fact table, made from
+    sums that the load adjusts, so neither is ever ahead of the other.  A month
+    also counts as changed if only the month before it has another mean.  A batch
+    that violates a constraint changes nothing, which gives no rows.
+    """
+    cdim, rdim = _dims(spark, base_dir)
+    facts = read_table(spark, base_dir, "price_facts")
+    store = FactStore(fact_root or fresh_dir(spark, "facts"))
+    if store.current_version(spark) is None:
+        store.publish(facts, report=monthly_report(cdim))
+    batch = wh.conform_fact(current_processed(spark, base_dir), cdim, rdim, loaded_at)
+    before = after = store.report(spark)
+    with contextlib.suppress(wh.ConstraintViolation):
+        version = load_batch(store, facts, batch, cdim, rdim).version
+        before, after = store.report(spark, version - 1), store.report(spark, version)
+    figures = ["avg_price", "mom_pct_change"]
+    old = before.select("commodity_code", "month_ref", F.lit(True).alias("_known"),
+                        *[F.col(c).alias(f"old_{c}") for c in figures])
+    changed = functools.reduce(Column.__or__, [~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in figures])
+    return (after.join(old, ["commodity_code", "month_ref"], "left").where(F.col("_known").isNull() | changed)
+                 .select("commodity_code", "month_ref", "old_avg_price", F.col("avg_price").alias("new_avg_price"),
+                         "old_mom_pct_change", F.col("mom_pct_change").alias("new_mom_pct_change")))
+
+
 def cluster_fact(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  table: str = "price_facts_clustered") -> DataFrame:
     """Rewrite the fact table by year, sorted by commodity, region and

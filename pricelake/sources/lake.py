@@ -1,4 +1,4 @@
-"""The run-partitioned lake: raw runs, processed runs, fact snapshots.
+"""The run-partitioned lake: raw runs and processed runs.
 
 Layout under a lake root::
 
@@ -9,14 +9,10 @@ Layout under a lake root::
     raw/_ingest_log/                   every manifest, appended last
     processed/prices_processed.parquet/source_system=…/ingested_at=…/run_id=…
     processed/prices_processed.csv/…
-    facts/version=000001/ …            immutable fact snapshots
-    facts/_publish_log/                one row per published snapshot
 
 Every dataset is written by Spark's file committer, so files of a failed
 job never become visible.  Raw runs are append-only and a run that already
-exists is refused; processed runs are replaced partition by partition;
-fact snapshots are published by appending to the publish log only after
-the snapshot's own write has committed.
+exists is refused; processed runs are replaced partition by partition.
 """
 
 from __future__ import annotations
@@ -28,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pricelake.schemas import FACT, FACT_COLUMNS, MANIFEST, PROCESSED_LAYER, RAW_FILES, RAW_LAYER
+from pricelake.schemas import MANIFEST, PROCESSED_LAYER, RAW_FILES, RAW_LAYER
 from pricelake.session import fresh_dir
 
 RAW_RUN = ["source_name", "ingested_at", "run_id"]
@@ -262,44 +258,3 @@ class ProcessedLake:
         written = only_runs(self.read(spark), rows, PROCESSED_RUN)
         (written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*PROCESSED_RUN).options(**CSV_OPTIONS).csv(self.path("csv")))
-
-
-class FactStore:
-    """Versioned fact table: immutable snapshots plus a publish log."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_publish_log"
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version={version:06d}"
-
-    def current_version(self, spark: SparkSession) -> int | None:
-        log = _exists(spark, lambda: spark.read.parquet(self.log_path), self.log_path)
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
-        version = version or self.current_version(spark)
-        if version is None:
-            return None
-        return spark.read.schema(FACT).parquet(self.version_path(version)).select(*FACT_COLUMNS)
-
-    def publish(self, facts: DataFrame, rows_submitted: int | None = None, note: str = "") -> int:
-        """Write a new snapshot, then record it in the publish log.  Readers
-        only ever see snapshots whose write has committed."""
-        spark = facts.sparkSession
-        version = (self.current_version(spark) or 0) + 1
-        path = self.version_path(version)
-        facts.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        entry = spark.createDataFrame(
-            [(version, path, rows, rows_submitted, utc_now_iso(), note)],
-            "version int, path string, row_count long, rows_submitted long, "
-            "published_at string, note string")
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return version

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pricelake.plans import history, reference_sql
 from pricelake.schemas import GRAIN
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import FactStore
+from pricelake.sources.facts import FactStore
 from pricelake.sources.tables import read_table
 from tests.compare import assert_same
 

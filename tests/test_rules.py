@@ -22,7 +22,8 @@ from pricelake.operators.quantiles import exact_quantiles
 from pricelake.operators.sequence import number_rows
 from pricelake.schemas import CSV_PAYLOAD, FACT, FEED_ITEM, RAW_LAYER
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import FactStore, RawLake
+from pricelake.sources.facts import FactStore
+from pricelake.sources.lake import RawLake
 
 D = dt.date
 TS = dt.datetime(2026, 3, 27, 12, 0, tzinfo=dt.timezone.utc)

@@ -24,6 +24,7 @@ JOBS = [
     ("upsert_fact", warehouse.upsert_fact),
     ("upsert_fact", warehouse.load_processed_into_fact),
     ("cluster_fact", warehouse.cluster_fact),
+    ("refresh_monthly_report", warehouse.refresh_monthly_report),
     ("etl_pipeline", pipelines.etl_pipeline),
 ]
 
@@ -41,7 +42,7 @@ def test_second_identical_load_changes_only_the_load_time(spark, sf001):
     from pricelake.operators import warehouse as wh
     from pricelake.plans.exploration import current_processed
     from pricelake.session import fresh_dir
-    from pricelake.sources.lake import FactStore
+    from pricelake.sources.facts import FactStore
     from pricelake.sources.tables import read_table
 
     cdim, rdim = read_table(spark, sf001, "commodity_dim"), read_table(spark, sf001, "region_dim")
