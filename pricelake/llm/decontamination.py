@@ -21,10 +21,8 @@ from pricelake.llm.staging import Staging
 
 # Edits allowed, as a share of the item's characters.
 MAX_ERROR_RATE = 0.05
-# Shorter items must occur exactly, as whole words.
-MIN_ITEM_CHARS = 32
-# Short items with fewer words occur by chance and are not searched for.
-MIN_ITEM_WORDS = 3
+# Letters from here on are mostly of scripts that put no spaces between words.
+_UNSPACED = "\u0e00"
 # Items searched for in one pass over the documents, in characters.
 BLOCK_CHARS = 8_000_000
 
@@ -39,7 +37,12 @@ def plain(text: str | None) -> str:
 
 
 def edits_allowed(size: int, rate: float) -> int:
-    return int(size * rate) if size >= MIN_ITEM_CHARS else 0
+    return int(size * rate)
+
+
+def cuts_word(text: str, at: int) -> bool:
+    """Whether a place in a plain text lies inside a word."""
+    return 0 < at < len(text) and " " not in text[at - 1:at + 1] and max(text[at - 1:at + 1]) < _UNSPACED
 
 
 def closest_part(pattern: str, text: str) -> tuple[int, int]:
@@ -86,16 +89,16 @@ def _machine(items: Items, rate: float) -> ahocorasick.Automaton:
     return machine
 
 
-def matches_in(text: str, items: Items, rate: float) -> list[tuple[int, int, int, int]]:
-    """The best match of each item that ``text`` contains: item, edits, and
-    the first and last word (from 0) that it touches."""
+def matches_in(text: str, items: Items, rate: float) -> list[tuple[int, int, int, int, int]]:
+    """The best match of each item that ``text`` contains: item, strength, edits,
+    and the first and last word (from 0) that it touches."""
     windows: dict[int, list[list[int]]] = {}
     for end, (length, places) in _machine(items, rate).iter(text):
         for k, offset in places:
             size = len(items[k][1])
             slack = edits_allowed(size, rate)
             start = end + 1 - length - offset
-            if size < MIN_ITEM_CHARS and (text[max(0, start - 1):start].strip() or text[end + 1:end + 2].strip()):
+            if not slack and (cuts_word(text, start) or cuts_word(text, end + 1)):
                 continue
             window = [max(0, start - slack), start + size + slack]
             own = windows.setdefault(k, [])
@@ -121,7 +124,7 @@ def matches_in(text: str, items: Items, rate: float) -> list[tuple[int, int, int
             edits, stop = best
             back = text[max(0, stop - len(pattern) - slack):stop][::-1]
             start = stop - closest_part(pattern[::-1], back)[1]
-            found.append((item, edits, text.count(" ", 0, start), text.count(" ", 0, stop)))
+            found.append((item, len(pattern.encode()), edits, text.count(" ", 0, start), text.count(" ", 0, stop)))
     return found
 
 
@@ -130,7 +133,7 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
     block, size = [], 0
     for item, text in items.select(id_col, text_col).distinct().toLocalIterator():
         text = plain(text)
-        if len(text) < MIN_ITEM_CHARS and len(text.split()) < MIN_ITEM_WORDS:
+        if not text:
             continue
         block.append((item, text))
         size += len(text)
@@ -143,14 +146,15 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
 def find_leaks(docs: DataFrame, items: DataFrame, max_error_rate: float = MAX_ERROR_RATE, id_col: str = "doc_id",
                text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and benchmark item that it contains:
-    ``id_col``, ``item_id``, ``edits``, ``first_word`` and ``last_word``.
+    ``id_col``, ``item_id``, ``strength``, ``edits``, ``first_word`` and ``last_word``.
 
     Case, punctuation and spacing do not matter, and up to ``max_error_rate``
     of the item's characters may differ.  The items are sent to all tasks in
     blocks of bounded size, and each block is searched for in every whole
-    text, without a shuffle.  Items under ``MIN_ITEM_CHARS`` characters must
-    occur exactly, as whole words; those of them with fewer than
-    ``MIN_ITEM_WORDS`` words match nothing, nor do null and empty texts.
+    text, without a shuffle.  An item too short for an edit must occur as whole
+    words.  Short items also occur by chance, so ``strength`` says how much a
+    match means: the item's length in UTF-8 bytes, as letters of scripts with
+    many letters say more.  Null and empty texts and items match nothing.
     Repeated documents give repeated rows; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -158,7 +162,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_error_rate: float = MAX_ER
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     schema = (f"doc {texts.schema['doc'].dataType.simpleString()}, "
               f"item_id {items.schema[item_id_col].dataType.simpleString()}, "
-              "edits long, first_word long, last_word long")
+              "strength long, edits long, first_word long, last_word long")
     found = None
     for block in _blocks(items, item_id_col, item_text_col):
         sent = spark.sparkContext.broadcast(block)
@@ -167,7 +171,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_error_rate: float = MAX_ER
             for batch in batches:
                 rows = [(doc, *match) for doc, text in zip(batch["doc"], batch["text"])
                         for match in (matches_in(plain(text), sent.value, max_error_rate) if sent.value else ())]
-                yield pd.DataFrame(rows, columns=["doc", "item_id", "edits", "first_word", "last_word"])
+                yield pd.DataFrame(rows, columns=["doc", "item_id", "strength", "edits", "first_word", "last_word"])
 
         part = staging.keep(texts.mapInPandas(search, schema))
         sent.unpersist()

@@ -10,7 +10,6 @@ language is the one with the largest mean probability over its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ BLOCK_WORDS = 64
 # Bytes of text handled at once: bounds a task's memory.
 CHUNK_BYTES = 1_000_000
 _SPACE = 32
-_LETTER = re.compile(r"[^\W\d_]")
 _IS_WORD_BYTE = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
 
@@ -163,7 +161,7 @@ class LanguageModel:
         text that is missing or has no letter."""
         told = [UNKNOWN] * len(texts)
         sure = np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.languages else []
         while known:
             size, n = 0, 0
             while n < len(known) and size < CHUNK_BYTES:

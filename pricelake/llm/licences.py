@@ -125,9 +125,10 @@ RULES = [
     ("all-rights-reserved", ["AllRights"]),
 ]
 
-# A licence line for programs to read: names, joined by AND, OR and WITH.
-_SPDX_NAME = r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?"
-_SPDX_LINE = rf"SPDX-License-Identifier:[ \t]*((?:\([ \t]*)*{_SPDX_NAME}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_SPDX_NAME})*)"
+# A licence line for programs to read: names, joined by AND, OR and WITH.  Groups
+# repeat without going back (*+), which takes no stack however long a line is.
+_SPDX_NAME = r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*+\+?"
+_SPDX_LINE = rf"SPDX-License-Identifier:[ \t]*((?:\([ \t]*)*+{_SPDX_NAME}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_SPDX_NAME})*+)"
 
 # Before a known sentence these words turn its meaning round.
 _DENIALS = " not | never | longer "

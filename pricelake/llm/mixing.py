@@ -3,8 +3,8 @@
 A budget of words is shared among sources by weight.  No source gives more
 than a fixed number of repetitions (epochs) of its own words; what a source
 cannot take is shared again among the others by weight.  A source then gives
-each document a whole number of times, and a seeded random part of its
-documents once more.
+each document a whole number of times, a seeded random part of its documents
+once more, and the document that best fills what is then missing.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     ``taken`` (words).
 
     ``weights`` has ``source`` and ``weight`` (above 0) for every source, null
-    included.  The budget is ``share`` times all words.  A source's words come
-    within half a document of its target.  The choice depends only on the
+    included.  The budget is ``share`` times all words.  A source's words miss
+    its target by less than its best filling document.  The choice depends only on the
     seed and the documents, not on how they are partitioned.  Null and empty
     texts have size 0; repeated rows count each; other columns are ignored.
     """
@@ -79,12 +79,27 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
                            F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base")))
     inside = Window.partitionBy("source", "bucket").orderBy("order", "id", "size").rowsBetween(
         Window.unboundedPreceding, 0)
-    chosen = (placed.withColumn("upto", F.sum("size").over(inside))
-                    .join(bases, F.col("source").eqNullSafe(F.col("name")) & (F.col("bucket") == F.col("part")))
-                    .withColumn("more", F.col("base") + F.col("upto") - F.col("size") / 2 < F.col("rest")))
-    copies = (F.col("whole") + F.col("more").cast("long")).cast("long")
-    return chosen.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                         copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    chosen = staging.keep(
+        placed.withColumn("upto", F.sum("size").over(inside))
+              .join(bases, F.col("source").eqNullSafe(F.col("name")) & (F.col("bucket") == F.col("part")))
+              .withColumn("more", F.col("base") + F.col("upto") <= F.col("rest"))
+              .select("id", "source", "size", "source_size", "target", "whole", "rest", "bucket", "upto", "more"))
+
+    # Less than the next document is missing now; of all those left, one fits best.
+    gaps = chosen.groupBy("source").agg(
+        (F.first("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("missing"))
+    left = chosen.where("NOT more").join(gaps.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+    apart = F.abs(F.col("missing") - F.col("size"))
+    last = (left.where(apart < F.col("missing")).groupBy("source")
+                .agg(F.min(F.struct(apart.alias("apart"), "bucket", "upto"))["bucket"].alias("bucket"),
+                     F.min(F.struct(apart.alias("apart"), "bucket", "upto"))["upto"].alias("upto")))
+    last = staging.keep(last.select(F.col("source").alias("name"), F.col("bucket").alias("last_bucket"),
+                                    F.col("upto").alias("last_upto")))
+    fills = (F.col("bucket") == F.col("last_bucket")) & (F.col("upto") == F.col("last_upto"))
+    copies = (F.col("whole") + (F.col("more") | F.coalesce(fills, F.lit(False))).cast("long")).cast("long")
+    return (chosen.join(last, F.col("source").eqNullSafe(F.col("name")), "left")
+                  .select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
+                          copies.alias("copies"), (copies * F.col("size")).alias("taken")))
 
 
 def rotating_weights(docs: DataFrame, weights: tuple[float, ...], source_col: str = "source") -> DataFrame:

@@ -52,18 +52,23 @@ class Coder:
     """Codes texts with a tokenizer of the tokenizers library.
 
     If its rules keep pieces of text apart, as byte-level BPE does, each
-    distinct piece is coded once; else whole texts are coded.
+    distinct piece is coded once; else whole texts are coded.  Tokens that the
+    tokenizer takes as they stand, such as an end mark written out, part a text
+    before anything else.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         rules = json.loads(definition)
         split = rules.get("pre_tokenizer") or {}
         self.by_piece = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                          and split.get("use_regex", True) and not rules.get("normalizer"))
+        added = rules.get("added_tokens") or []
+        self.by_piece &= not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+        whole = sorted((t["content"] for t in added), key=len, reverse=True)
+        self.whole = re.compile(f"({'|'.join(map(re.escape, whole))})") if whole else None
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         # A token of byte-level BPE is written with one character for each byte.
@@ -87,13 +92,25 @@ class Coder:
             for piece, start, end in zip(part, [0, *ends], ends):
                 self.known[piece] = ids[start + 1:end].tobytes()
 
+    def _pieces(self, text: str, dtype: str) -> list[str]:
+        parts = self.whole.split(text) if self.whole else [text]
+        if len(parts) == 1:
+            return _PIECES.findall(text)
+        pieces = []
+        for part, token in zip(parts[::2], [*parts[1::2], ""]):
+            pieces += _PIECES.findall(part)
+            if token:
+                self.known.setdefault(token, self._ids([token], dtype)[0].tobytes())
+                pieces.append(token)
+        return pieces
+
     def code(self, texts: list[str], dtype: str) -> list[bytes]:
         """The ids of each text as flat numbers."""
         if not self.by_piece:
             return [ids.tobytes() for ids in self._ids(texts, dtype)]
-        pieces = [_PIECES.findall(t) for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
+        pieces = [self._pieces(t, dtype) for t in texts]
         self._learn(list({p for own in pieces for p in own if p not in self.known}), dtype)
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.llm import (decontamination, host_rules, language, licences, line_runs, mixing, page_text, quotes,
                            token_files)
@@ -39,17 +40,42 @@ def test_leaks(spark, monkeypatch):
     for block in (decontamination.BLOCK_CHARS, 10):
         monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
         found = sorted(tuple(r) for r in decontamination.find_leaks(docs, items).collect())
-        assert found == [(1, 4, 0, 0, len(WORDS) - 1), (2, 4, 0, 0, len(WORDS) - 1), (20, 1, 1, 9, 25)]
+        assert [(r[0], r[1], *r[3:]) for r in found] == [
+            (1, 4, 0, 0, len(WORDS) - 1), (2, 4, 0, 0, len(WORDS) - 1), (20, 1, 1, 9, 25)]
     assert decontamination.find_leaks(no_documents(spark), items).count() == 0
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
-def test_short_items_are_found_as_whole_words(spark):
-    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "he is in")], "item_id long, text string")
+def test_short_items_are_found(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "he is in"), (3, "中国的首都是哪里？"), (4, "?!")],
+                                  "item_id long, text string")
     docs = spark.createDataFrame([(1, "Q: what is the capital of France? Paris"), (2, "what is the capitol of France"),
-                                  (3, "she is in, and he is inside; he is in")], "doc_id long, text string")
+                                  (3, "she is in, and he is inside; he is in"), (4, "请问中国的首都是哪里？北京")],
+                                 "doc_id long, text string").withColumn("item_id", F.lit("x")).withColumn("edits", F.lit(0))
     found = sorted(tuple(r) for r in decontamination.find_leaks(docs, items).collect())
-    assert found == [(1, 1, 0, 1, 6), (3, 2, 0, 7, 9)]
+    assert found == [(1, 1, 29, 0, 1, 6), (2, 1, 29, 1, 0, 5), (3, 2, 8, 0, 7, 9), (4, 3, 24, 0, 0, 0)]
+
+
+def test_leaks_against_comparing_every_item():
+    rng = random.Random(9)
+    for _ in range(300):
+        text = " ".join("".join(rng.choices("ab", k=rng.randint(1, 4))) for _ in range(rng.randint(1, 25)))
+        items = []
+        for k in range(6):
+            at = rng.randrange(len(text))
+            item = list(text[at: at + rng.randint(1, 60)].strip() or "b")
+            for _ in range(rng.randint(0, 4)):
+                item[rng.randrange(len(item))] = rng.choice("abc")
+            items.append((k, decontamination.plain("".join(item)) or "a"))
+        expected = set()
+        for k, item in items:
+            slack = decontamination.edits_allowed(len(item), 0.1)
+            if slack:
+                near = decontamination.closest_part(item, text)[0]
+                expected |= {(k, near)} if near <= slack else set()
+            elif f" {item} " in f" {text} ":
+                expected.add((k, 0))
+        assert {(m[0], m[2]) for m in decontamination.matches_in(text, tuple(items), 0.1)} == expected
 
 
 def test_measures_of_a_text():
@@ -118,6 +144,29 @@ def test_water_filling(spark):
     assert {r["target"] for r in mixing.fill_targets(sources, 9999, 3).collect()} == {30.0, 300.0}
 
 
+def test_end_marks_written_out_are_one_token():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as f:
+        coder = token_files.Coder(f.read())
+    known, mark, rng = Tokenizer.from_file(file), "<|endoftext|>", random.Random(8)
+    texts = [mark, f"{mark} start", f"end {mark} of", f"the end{mark}", f" {mark}{mark}  {mark} ", "<|endoftext|", "a"]
+    texts += ["".join(rng.choices([mark, " ", "  ", "\n", "end", "<|", "é", "."], k=12)) for _ in range(500)]
+    for text, ids in zip(texts, coder.code(texts, "<u4")):
+        assert np.frombuffer(ids, "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+
+
+def test_mix_of_few_long_documents_is_near_its_targets(spark):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, "w " * rng.randint(1, 2000), "ab"[i % 2]) for i in range(120)],
+                                 "doc_id long, text string, source string")
+    rows = mixing.plan_mix(docs, mixing.rotating_weights(docs, (5.0, 2.0))).collect()
+    for source in "ab":
+        own = [r for r in rows if r["source"] == source]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 0.02 * own[0]["target"]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     docs = spark.createDataFrame([(i, "w " * rng.randint(1, 60), rng.choice("aaaaabcd")) for i in range(3000)],
@@ -288,6 +337,31 @@ def test_threads(spark):
     assert len(got) == len(rows)
 
 
+def _texts(spark, texts):
+    rows = [(1, turn, text, "user", [1]) for turn, text in texts.items()]
+    found = quotes.build_threads(spark.createDataFrame(
+        rows, "conv_id long, turn long, text string, role string, lines array<int>"))
+    return {r["turn"]: r["text"] for r in found.collect()}
+
+
+def test_what_people_wrote_stays(spark):
+    # Invented chat turns.
+    assert _texts(spark, {0: "As Goethe wrote:\nall is near.", 1: ">>> print(1)\nprints one.",
+                          2: "Ann wrote:\n\n> As Goethe wrote:\n> all is near.\nWhere?\nBob wrote:\nnothing",
+                          3: "> Never said.\n>> Where?\nYes."}) == {
+        0: "As Goethe wrote:\nall is near.", 1: ">>> print(1)\nprints one.", 2: "Where?\nBob wrote:\nnothing",
+        3: "> Never said.\nYes."}
+
+
+def test_very_many_marks_and_parts(spark):
+    assert _texts(spark, {1: ">" * 1_000_000 + " x", 2: "> " * 500_000})[1].endswith("> x")
+    docs = spark.createDataFrame([(1, "SPDX-License-Identifier: " + "a-" * 500_000 + "b"),
+                                  (2, "SPDX-License-Identifier: MIT" + " AND MIT" * 100_000)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.scan_licences(docs).collect()}
+    assert len(found[1][0]) == 1_000_001 and found[2] == ["MIT"]
+    assert _texts(spark, {}) == {}
+
+
 def _parents(spark, texts):
     rows = [(1, turn, text, "user") for turn, text in texts.items()]
     found = quotes.build_threads(spark.createDataFrame(rows, "conv_id long, turn long, text string, role string"))
@@ -324,7 +398,7 @@ def test_languages(spark, labelled):
     told, sure = model.predict([r["text"] for r in rows])
     assert np.mean([a == r["lang"] for a, r in zip(told, rows)]) > 0.95
     assert ((0 <= sure) & (sure <= 1)).all()
-    told, sure = model.predict([None, "", "12 !", "Karisa!", "kasa " * 30 + "bleing " * 10])
+    told, sure = model.predict([None, "", "12 ½²!", "Karisa!", "kasa " * 30 + "bleing " * 10])
     assert told == ["und", "und", "und", "x", "x"] and sure[0] == 0 and 0.6 < sure[4] < 0.9
 
 
