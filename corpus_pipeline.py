@@ -20,6 +20,8 @@ from pricelake.sources.tables import read_table
 
 # A document whose best language has a smaller mean probability is rejected.
 MIN_LANGUAGE_SCORE = 0.4
+# Shorter benchmark items, in bytes, also occur by chance.
+MIN_LEAK_STRENGTH = 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +40,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item, unless it is very short."""
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    strong = leaks.where(F.col("strength") >= MIN_LEAK_STRENGTH)
+    return docs.join(strong.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
