@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import ordinal_day
+from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.quantiles import exact_quantiles
 from pricelake.operators.sequence import number_rows
 
@@ -75,7 +76,7 @@ def describe_by_group(df: DataFrame, group_col: str = "commodity_code",
     stats = df.groupBy(group_col).agg(F.count(v).alias("count"), F.avg(v).alias("mean"),
                                       F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
                                       F.max(v).alias("max"))
-    med = exact_quantiles(df, [group_col], value, {"median": 0.5})
+    med = broadcast_if_small(exact_quantiles(df, [group_col], value, {"median": 0.5}))
     return (stats.join(med, group_col, "left")
                  .select(group_col, "count", "mean", "median", "std", "min", "max"))
 
@@ -98,7 +99,7 @@ def boxplot_summary(df: DataFrame, group_col: str = "commodity_code",
     inside the box.  Values beyond the whiskers are exactly those beyond
     the fences, so one pass after the quartiles suffices.
     """
-    q = exact_quantiles(df, [group_col], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = broadcast_if_small(exact_quantiles(df, [group_col], value, {"q1": 0.25, "median": 0.5, "q3": 0.75}))
     v = _value(value)
     rows = df.select(group_col, v.alias("_v")).where(F.col("_v").isNotNull()).join(q, group_col)
     iqr = F.col("q3") - F.col("q1")

@@ -30,7 +30,7 @@ from pricelake.schemas import FACT, FACT_COLUMNS
 from pricelake.sources.lake import path_exists, utc_now_iso
 
 # Years in one folder.  Monthly series have few rows a year.
-YEARS = 10
+YEARS = 20
 # A feed and the first year of a folder.
 Part = tuple[str, int]
 
@@ -172,16 +172,17 @@ class FactStore:
         load = f"{self.root}/loads/{uuid.uuid4().hex[:12]}"
         rows = facts.select(*FACT_COLUMNS, F.col("source_system").alias("_feed"), from_year("price_month").alias("_from"))
         rows.hint("rebalance", "_feed", "_from").write.partitionBy("_feed", "_from").parquet(load)
+        new_rows = spark.read.schema(FACT).parquet(load)
         # Spark gives paths as URIs.
         file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         folder = F.regexp_replace(file, "/[^/]*$", "")
-        written = [Folder(*r) for r in spark.read.schema(FACT).parquet(load).select(
+        written = [Folder(*r) for r in new_rows.select(
             "source_system", from_year("price_month").alias("y"), folder.alias("path"), "observation_id").groupBy(
             "source_system", "y", "path").agg(F.count("*"), F.max("observation_id")).collect()]
 
         old = before.folders if before else []
         kept = [] if replaces is None else [f for f in old if (f.feed, f.from_year) not in replaces]
-        new_sums = monthly_sums(self._read(spark, written))
+        new_sums = monthly_sums(new_rows)
         if kept:
             gone = monthly_sums(self._read(spark, [f for f in old if f not in kept]))
             new_sums = change_sums(spark.read.parquet(before.sums), taken=gone, added=new_sums)

@@ -50,7 +50,7 @@ def test_a_load_writes_only_what_it_changes(spark, store, dim):
     loaded = upsert_into(store, None, batch, 3, dim)
     after = store.snapshot(spark)
     where = lambda s: {(f.feed, f.from_year): f.path for f in s.folders}
-    assert {part for part, path in where(after).items() if where(before).get(part) != path} == {("a", 2010), ("new", 2010)}
+    assert {part for part, path in where(after).items() if where(before).get(part) != path} == {("a", 2000), ("new", 2000)}
     table = {(r["source_system"], r["commodity_id"], r["price_month"]): (r["observation_id"], r["price_value"])
              for r in loaded.facts.collect()}
     assert len(table) == 7 and table["a", 1, dt.date(2019, 2, 1)] == (2, Decimal("26.0000"))
@@ -61,16 +61,16 @@ def test_a_load_writes_only_what_it_changes(spark, store, dim):
 
 def test_sums_follow_deleted_rows(spark, store, dim):
     """A part may lose months altogether; their sums go, too."""
-    store.publish(rows(spark, [(1, 1, (2019, 1), "a", "10")]), {("a", 2010), ("a", 2020)}, report=monthly_report(dim))
+    store.publish(rows(spark, [(1, 1, (2019, 1), "a", "10")]), {("a", 2000), ("a", 2020)}, report=monthly_report(dim))
     assert store.read(spark).count() == 3
     assert stored_report(store, spark) == full_report(store, spark, dim)
 
 
 def test_of_two_loads_at_once_one_is_refused(spark, store, dim):
     batch = rows(spark, [(20, 1, (2019, 1), "a", "11")])
-    store.publish(batch, {("a", 2010)}, based_on=1)
+    store.publish(batch, {("a", 2000)}, based_on=1)
     with pytest.raises(ConcurrentLoad):
-        store.publish(batch, {("b", 2010)}, based_on=1)
+        store.publish(batch, {("b", 2000)}, based_on=1)
     assert store.current_version(spark) == 2
     assert sorted(r["source_system"] for r in store.read(spark).collect()) == ["a", "a", "a/b c", "b"]
 
@@ -79,7 +79,7 @@ def test_a_failed_load_blocks_nothing(spark, store, dim):
     bad = rows(spark, [(20, 1, (2019, 1), "a", "11")]).withColumn(
         "unit", F.when(F.col("observation_id") > 0, F.raise_error(F.lit("disk is full"))).otherwise(F.col("unit")))
     with pytest.raises(Exception, match="disk is full"):
-        store.publish(bad, {("a", 2010)})
+        store.publish(bad, {("a", 2000)})
     assert store.current_version(spark) == 1 and store.read(spark).count() == 5
     upsert_into(store, None, rows(spark, [(None, 1, (2019, 1), "a", "11")]), 1, dim)
     assert store.current_version(spark) == 2 and store.read(spark).count() == 5

@@ -24,6 +24,7 @@ from pricelake.schemas import CSV_PAYLOAD, FACT, FEED_ITEM, RAW_LAYER
 from pricelake.session import fresh_dir
 from pricelake.sources.facts import FactStore
 from pricelake.sources.lake import RawLake
+from pricelake.sources.tables import read_table
 
 D = dt.date
 TS = dt.datetime(2026, 3, 27, 12, 0, tzinfo=dt.timezone.utc)
@@ -433,3 +434,13 @@ def test_unfinished_raw_run_is_replaced_and_finished_one_refused(spark):
     beside = f"{lake.path('parquet')}/source_name=*/ingested_at=2031-02-01/run_id=20310201_000000/_manifest*"
     sidecar = [json.loads(line) for file in glob.glob(beside.removeprefix("file:")) for line in open(file)]
     assert [m["row_count"] for m in sidecar] == [3]
+
+
+def test_quartiles_are_sent_to_the_facts(spark, sf0001):
+    """Facts aren't shuffled by commodity when their quartiles are joined back."""
+    from pricelake.operators import explore, outliers
+    facts = read_table(spark, sf0001, "price_facts")
+    for df in (outliers.join_group_stats(facts), outliers.mark_outliers_iqr(facts, "commodity_id")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+    assert "SortMergeJoin" not in explore.boxplot_summary(facts, "commodity_id")._jdf.queryExecution().executedPlan().toString()
