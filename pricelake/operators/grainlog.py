@@ -45,11 +45,12 @@ def fact_candidates(raw: DataFrame, commodity_dim: DataFrame, region_dim: DataFr
         F.col("run_id").alias("_run_id"), record_number("source_record_id").alias("_num"))
 
 
-def best_per_grain(rows: DataFrame) -> DataFrame:
-    """Per grain, the row with the greatest (run, record number), values
-    breaking ties so the choice is deterministic."""
-    best = F.max(F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in VALUES])).alias("_b")
-    return rows.groupBy(*GRAIN).agg(best).select(*GRAIN, "_b.*")
+def best_per_grain(rows: DataFrame, each_run: bool = False) -> DataFrame:
+    """Per grain (and run), the row with the greatest (run, record number),
+    values breaking ties so the choice is deterministic."""
+    keys = [*GRAIN, *(ORDER[:2] if each_run else [])]
+    best = F.max(F.struct(*[F.col(c) for c in [*ORDER, *VALUES] if c not in keys])).alias("_b")
+    return rows.groupBy(*keys).agg(best).select(*keys, "_b.*")
 
 
 class GrainLog:

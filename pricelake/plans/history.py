@@ -1,30 +1,37 @@
 """Rebuilding the fact table from the raw history.
 
 Every kept raw run (source_name, ingested_at, run_id) is cleaned and reduced to
-its winners: per grain, the row with the greatest record number.  That is one
-step, and its written result is the checkpoint: a stopped replay goes on with
-the next run, and a run that arrives late is applied when it comes.  The upsert
+its winners: per grain, the row with the greatest record number.  Some runs at a
+time are one step, and its written result is the checkpoint: a stopped replay goes
+on with the next runs, and a run that arrives late is applied when it comes.  The upsert
 keeps, per grain, the row of the last run containing it, so the fact table is
-one reduction over all winners, in whatever order the runs were applied.
+one reduction over all winners, in whatever order the runs were applied.  A run is
+withdrawn by leaving its winners out.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from pricelake.operators.grainlog import best_per_grain, fact_candidates
+from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.warehouse import assign_surrogate_keys
 from pricelake.schemas import FACT, FACT_COLUMNS, GRAIN
 from pricelake.session import fresh_dir
 from pricelake.sources.facts import FactStore
 from pricelake.sources.lake import path_exists
+from pricelake.sources.runs import latest_runs
 from pricelake.sources.tables import read_table
 
 RUN = ["source_system", "_run_date", "_run_id"]
+# Runs applied in one step.
+STEP_RUNS = 100
 WINNERS = StructType([f for f in FACT.fields if f.name != "observation_id"]
                      + [StructField("_run_date", StringType()), StructField("_run_id", StringType()),
                         StructField("_num", DecimalType(38, 0))])
@@ -53,15 +60,34 @@ class HistoryReplay:
         staged_path = f"{self.root}/staged-{uuid.uuid4().hex[:12]}"
         rows.repartitionByRange(*RUN, "_num").write.partitionBy(*RUN).parquet(staged_path)
         staged = spark.read.schema(WINNERS).parquet(staged_path)
-        steps = 0
-        for run in staged.select(*RUN).distinct().orderBy("_run_date", "_run_id", "source_system").toLocalIterator():
-            own = staged
-            for column in RUN:
-                own = own.where(F.col(column) == run[column])
-            (best_per_grain(own).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                                .partitionBy(*RUN).parquet(self.winners_path))
-            steps += 1
-        return steps
+        runs = staged.select(*RUN).distinct().orderBy("_run_date", "_run_id", "source_system").toLocalIterator()
+        applied = 0
+        for step in itertools.batched(runs, STEP_RUNS):
+            # Conditions on folders, so that only those of these runs are read.
+            own = staged.where(functools.reduce(Column.__or__, [functools.reduce(
+                Column.__and__, [F.col(c) == run[c] for c in RUN]) for run in step]))
+            (best_per_grain(own, each_run=True).hint("rebalance", *RUN)
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*RUN).parquet(self.winners_path))
+            applied += len(step)
+        return applied
+
+    def withdrawn(self, spark: SparkSession) -> DataFrame:
+        """The runs taken back so far."""
+        path = f"{self.root}/withdrawn"
+        schema = ", ".join(f"{c} string" for c in RUN)
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    def withdraw(self, runs: DataFrame) -> None:
+        """Take runs back.  Their winners stay on disk, but count no longer."""
+        runs.select(*RUN).write.mode("append").parquet(f"{self.root}/withdrawn")
+
+    def winners(self, spark: SparkSession) -> DataFrame:
+        """What every applied run that wasn't taken back says about its grains."""
+        if not path_exists(spark, self.winners_path):
+            return spark.createDataFrame([], WINNERS)
+        rows = spark.read.schema(WINNERS).parquet(self.winners_path)
+        return rows.join(broadcast_if_small(self.withdrawn(spark)), RUN, "left_anti").select(*rows.columns)
 
     def publish(self, spark: SparkSession, store: FactStore) -> DataFrame:
         """Publish the fact table after every applied run.  Grains of the last
@@ -69,12 +95,10 @@ class HistoryReplay:
         known = store.read(spark)
         if known is None:
             known = spark.createDataFrame([], FACT)
-        rows = known.select(*FACT_COLUMNS).limit(0)
-        if path_exists(spark, self.winners_path):
-            table_path = f"{self.root}/table-{uuid.uuid4().hex[:12]}"
-            best_per_grain(spark.read.schema(WINNERS).parquet(self.winners_path)).write.parquet(table_path)
-            latest = spark.read.parquet(table_path)
-            rows = latest.join(assign_surrogate_keys(latest, known), GRAIN).select(*FACT_COLUMNS)
+        table_path = f"{self.root}/table-{uuid.uuid4().hex[:12]}"
+        best_per_grain(self.winners(spark)).write.parquet(table_path)
+        latest = spark.read.parquet(table_path)
+        rows = latest.join(assign_surrogate_keys(latest, known), GRAIN).select(*FACT_COLUMNS)
         return store.read(spark, store.publish(rows, note="rebuilt from raw history"))
 
 
@@ -83,8 +107,55 @@ def rebuild_fact_from_raw_history(spark: SparkSession, base_dir: str,
     """The fact table rebuilt from every kept raw run, oldest first, and
     published as a snapshot.  Given the ``fact_root`` of a stopped replay, goes
     on after its last run."""
+    replay, store = _replayed(spark, base_dir, fact_root)
+    return replay.publish(spark, store)
+
+
+def _replayed(spark: SparkSession, base_dir: str, fact_root: str | None) -> tuple[HistoryReplay, FactStore]:
     root = fact_root or fresh_dir(spark, "facts-history")
     replay = HistoryReplay(f"{root}/replay")
     replay.run(read_table(spark, base_dir, "raw_records"), read_table(spark, base_dir, "commodity_dim"),
                read_table(spark, base_dir, "region_dim"))
-    return replay.publish(spark, FactStore(f"{root}/facts"))
+    return replay, FactStore(f"{root}/facts")
+
+
+def withdraw_runs(spark: SparkSession, base_dir: str, runs: list[tuple[str, str, str]] | None = None,
+                  fact_root: str | None = None) -> DataFrame:
+    """Take back wrongly published raw runs, by default each feed's latest, and
+    publish the fact table as it would be without them.
+
+    Returns the fact rows whose values came from one of them, with the price
+    taken back and the price and run that now count; those are NULL where no
+    other run has the grain, and the fact row is gone.  ``runs`` are named by
+    feed, ``ingested_at`` and ``run_id``; one that doesn't exist is an error and
+    nothing changes.  The raw records stay as they are, and the replay under
+    ``fact_root`` remembers what was withdrawn (see :func:`remaining_runs`).
+    """
+    raw = read_table(spark, base_dir, "raw_records")
+    named = (latest_runs(raw) if runs is None else
+             spark.createDataFrame(runs, "source_name string, ingested_at string, run_id string").distinct())
+    unknown = named.join(raw, named.columns, "left_anti").first()
+    if unknown:
+        raise ValueError(f"there is no raw run {tuple(unknown)}")
+    named = named.toDF(*RUN)
+    replay, store = _replayed(spark, base_dir, fact_root)
+    if store.current_version(spark) is None:
+        replay.publish(spark, store)
+    before = f"{replay.root}/before-{uuid.uuid4().hex[:12]}"
+    best_per_grain(replay.winners(spark)).join(broadcast_if_small(named), RUN, "left_semi").write.parquet(before)
+    replay.withdraw(named)
+    replay.publish(spark, store)
+    gone = spark.read.parquet(before).select(*GRAIN, F.col("price_value").alias("withdrawn_price"))
+    now = best_per_grain(replay.winners(spark)).select(
+        *GRAIN, F.col("price_value").alias("restored_price"), F.col("_run_date").alias("restored_ingested_at"),
+        F.col("_run_id").alias("restored_run_id"))
+    codes = broadcast_if_small(read_table(spark, base_dir, "commodity_dim").select("commodity_id", "commodity_code"))
+    return gone.join(now, GRAIN, "left").join(codes, "commodity_id").select(
+        "commodity_code", "price_month", "source_system", "withdrawn_price", "restored_price", "restored_ingested_at",
+        "restored_run_id")
+
+
+def remaining_runs(raw: DataFrame, replay: HistoryReplay) -> DataFrame:
+    """Raw records without those of withdrawn runs, for choosing the latest run."""
+    withdrawn = replay.withdrawn(raw.sparkSession).toDF("source_name", "ingested_at", "run_id")
+    return raw.join(broadcast_if_small(withdrawn), withdrawn.columns, "left_anti").select(*raw.columns)

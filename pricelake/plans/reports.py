@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import outliers, quantiles, trends
+from pricelake.operators import outliers, quantiles, seasons, trends
 from pricelake.operators.joins import broadcast_if_small
 from pricelake.sources.tables import read_table
 
@@ -112,8 +112,17 @@ def approx_group_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
                                       {"q1": 0.25, "median": 0.5, "q3": 0.75})
 
 
-
 def rebased_monthly_index(spark: SparkSession, base_dir: str, base_from: int = 2014,
                           base_to: int = 2016) -> DataFrame:
     """Monthly mean per commodity as an index whose base-period mean is 100."""
     return trends.rebased_index(_facts(spark, base_dir), _cdim(spark, base_dir), base_from, base_to)
+
+
+def seasonally_adjusted_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly prices of every series with and without their yearly swing."""
+    return seasons.seasonally_adjusted(_facts(spark, base_dir), _cdim(spark, base_dir), _rdim(spark, base_dir))
+
+
+def world_price_transmission(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How regional price changes follow those of the world indices, by delay."""
+    return seasons.price_transmission(_facts(spark, base_dir), _cdim(spark, base_dir), _rdim(spark, base_dir))
