@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.parsing import (commodity_code, is_bad_price, parse_month,
@@ -131,6 +131,26 @@ def complete_runs(raw: DataFrame, log: DataFrame) -> DataFrame:
                    .select(*RUN))
 
 
+def superseded_runs(raw: DataFrame) -> DataFrame:
+    """For each run, its ``entries`` (pairs of name and month), ``last_entries``
+    (those that no later run of the feed holds), and ``archived``: whether later
+    runs hold all of them.  A feed's latest run never is.
+
+    The last run of an entry is a maximum, so runs are never compared in pairs.
+    """
+    entry = ["source_name", "_name", "_month"]
+    held = (raw.select(*RUN, F.upper(strip("commodity_name")).alias("_name"), parse_month("ref_period").alias("_month"))
+               .where("_month IS NOT NULL").distinct())
+    last = held.groupBy(*entry).agg(F.max(F.struct("ingested_at", "run_id")).alias("_run"))
+    last = last.groupBy("source_name", "_run.ingested_at", "_run.run_id").agg(F.count("*").alias("last_entries"))
+    latest = Window.partitionBy("source_name").orderBy(F.desc("ingested_at"), F.desc("run_id"))
+    return (raw.select(*RUN).distinct().withColumn("_rank", F.row_number().over(latest))
+               .join(held.groupBy(*RUN).agg(F.count("*").alias("entries")), RUN, "left").join(last, RUN, "left")
+               .select(*RUN, F.coalesce("entries", F.lit(0)).alias("entries"),
+                       F.coalesce("last_entries", F.lit(0)).alias("last_entries"),
+                       (F.col("last_entries").isNull() & (F.col("_rank") > 1)).alias("archived")))
+
+
 def feed_freshness(raw: DataFrame, log: DataFrame, as_of: dt.date) -> DataFrame:
     """Every feed's latest complete run and the days from it to ``as_of``.
     Rows that a retry repeated don't make a run incomplete; a feed without a

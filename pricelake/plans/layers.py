@@ -3,14 +3,16 @@ curated layer for outside use."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.quality import RUN, complete_runs, manifest_run_columns
+from pricelake.operators.quality import RUN, complete_runs, manifest_run_columns, superseded_runs
 from pricelake.operators.trends import curated_monthly_prices
 from pricelake.schemas import MANIFEST
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import RawLake
+from pricelake.sources.lake import RawLake, only_runs
 from pricelake.sources.tables import read_table
 
 
@@ -23,6 +25,15 @@ def recover_raw_layer(spark: SparkSession, base_dir: str, raw_root: str | None =
     only read: a stop loses nothing, and readers move to the new root when the
     job has ended.
     """
+    records, manifests = _sound_layer(spark, base_dir)
+    lake = RawLake(raw_root or fresh_dir(spark, "raw"))
+    lake.write_runs(records, manifests=manifests)
+    return lake.read(spark)
+
+
+def _sound_layer(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct records of the runs that hold what their manifests name, and
+    one manifest for each."""
     records = read_table(spark, base_dir, "raw_records").distinct()
     log = read_table(spark, base_dir, "ingest_log")
     sound = complete_runs(records, log)
@@ -30,9 +41,35 @@ def recover_raw_layer(spark: SparkSession, base_dir: str, raw_root: str | None =
     largest = F.max(F.struct("row_count", *[f for f in fields if f != "row_count"])).alias("_m")
     manifests = (log.select("*", *manifest_run_columns()).join(sound, RUN, "left_semi")
                     .groupBy(*RUN).agg(largest).select("_m.*").select(*fields))
-    lake = RawLake(raw_root or fresh_dir(spark, "raw"))
-    lake.write_runs(records.join(sound, RUN, "left_semi"), manifests=manifests)
-    return lake.read(spark)
+    return records.join(sound, RUN, "left_semi"), manifests
+
+
+def archive_superseded_runs(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Split the sound raw layer into runs still needed and an archive of those
+    whose every month later runs of their feed hold as well.
+
+    Both are written under ``root``, as ``raw`` and ``archive``, with the same
+    partition values and each run's manifest; :func:`read_with_archive` reads them
+    together.  The old layer is only read, so a stop loses no run, and readers
+    move to the new one when the job has ended.  Returns one row for each run:
+    its entries, how many of them no later run holds, and whether it is archived.
+    """
+    records, manifests = _sound_layer(spark, base_dir)
+    root = (root or fresh_dir(spark, "archived")).rstrip("/")
+    told = superseded_runs(records)
+    told.write.parquet(f"{root}/runs")
+    told = spark.read.schema(told.schema).parquet(f"{root}/runs")
+    named = manifests.select("*", *manifest_run_columns())
+    for layer, chosen in (("raw", told.where("NOT archived")), ("archive", told.where("archived"))):
+        RawLake(f"{root}/{layer}").write_runs(only_runs(records, chosen, RUN),
+                                              manifests=only_runs(named, chosen, RUN).select(*manifests.columns))
+    return told
+
+
+def read_with_archive(spark: SparkSession, root: str) -> DataFrame:
+    """All runs that :func:`archive_superseded_runs` wrote under ``root``."""
+    layers = [RawLake(f"{root}/{layer}").read(spark) for layer in ("raw", "archive")]
+    return functools.reduce(DataFrame.unionByName, [layer for layer in layers if layer is not None])
 
 
 def build_curated_layer(spark: SparkSession, base_dir: str, curated_root: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ AUDIT_JOBS = [
     ("unmapped_commodities", audits.unmapped_commodities),
     ("recover_raw_layer", layers.recover_raw_layer),
     ("curated_monthly_prices", layers.build_curated_layer),
+    ("superseded_runs", layers.archive_superseded_runs),
 ]
 
 
@@ -96,3 +97,27 @@ def test_a_price_that_returns_is_a_new_version(spark):
         (1, 5.0, "2030-01-01", "2030-01-04"), (2, 6.0, "2030-01-04", "2030-01-05"), (3, 5.0, "2030-01-05", None)]
     revised = vintages.revision_summary(raw).collect()
     assert [tuple(r) for r in revised] == [("feed", "2030-01", 1, 1, 1.0)]
+
+
+def test_archived_runs_stay_readable_and_are_needed_no_more(spark, sf0001):
+    from pricelake.plans import history
+    from pricelake.session import fresh_dir
+    from pricelake.sources.facts import FactStore
+    from pricelake.sources.lake import RawLake
+
+    root = fresh_dir(spark, "archived")
+    told = layers.archive_superseded_runs(spark, sf0001, root)
+    assert told.where("archived").count() > 0
+    sound, kept = layers.recover_raw_layer(spark, sf0001), RawLake(f"{root}/raw").read(spark)
+    both = layers.read_with_archive(spark, root)
+    assert both.exceptAll(sound).count() == sound.exceptAll(both).count() == 0
+    assert quality.superseded_runs(kept).where("archived").count() == 0
+    assert RawLake(f"{root}/archive").manifests(spark).count() == told.where("archived").count()
+
+    dims = read_table(spark, sf0001, "commodity_dim"), read_table(spark, sf0001, "region_dim")
+    tables = []
+    for name, raw in (("all", sound), ("kept", kept)):
+        replay = history.HistoryReplay(f"{root}/{name}")
+        replay.run(raw, *dims)
+        tables.append(replay.publish(spark, FactStore(f"{root}/{name}-facts")).drop("observation_id"))
+    assert tables[0].exceptAll(tables[1]).count() == tables[1].exceptAll(tables[0]).count() == 0
