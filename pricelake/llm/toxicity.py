@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -98,6 +99,22 @@ class Scorer:
         return _chance(np.dot(self.model.weights, _features(*self.evidence(windows(text)))))
 
 
+def _distinct(texts: list[list[str]]) -> list[bool]:
+    """Whether each text is the first of its near copies.  Near copies agree in one
+    of four smallest hashes of their runs of three words; copies of one toxic text
+    would else pass its chance words off as typical."""
+    seen: list[set[int]] = [set() for _ in range(4)]
+    first = []
+    for words in texts:
+        runs = [" ".join(words[i:i + 3]).encode("utf-8", "replace") for i in range(max(1, len(words) - 2))]
+        hashes = np.fromiter(map(zlib.crc32, runs), np.uint32, len(runs))
+        least = [int((hashes * np.uint32(2654435761 + 2 * 40503 * k)).min()) for k in range(len(seen))]
+        first.append(not any(low in known for low, known in zip(least, seen)))
+        for low, known in zip(least, seen):
+            known.add(low)
+    return first
+
+
 def _features(found: float, size: int) -> tuple[float, float, float]:
     return 1.0, math.copysign(math.log1p(abs(found)), found), math.log1p(size)
 
@@ -125,11 +142,13 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def learn(texts: list[str], toxic: list[bool]) -> ToxicityModel | None:
-    """Train on two texts of three and calibrate on the others.  Without enough
+    """Train on two texts of three and calibrate on the others, near copies aside.  Without enough
     text of both kinds there is no model."""
     parts: dict[tuple[bool, bool], list[list[str]]] = {(kind, part): [] for kind in (False, True) for part in (False, True)}
-    for i, (text, kind) in enumerate(zip(texts, toxic)):
-        parts[kind, i % 3 == 0].append(windows(text))
+    cut = [windows(t) for t in texts]
+    kept = [(own, kind) for own, kind, first in zip(cut, toxic, _distinct(cut)) if first]
+    for i, (own, kind) in enumerate(kept):
+        parts[kind, i % 3 == 0].append(own)
     count = {kind: Counter(w for own in parts[kind, False] for w in set(own)) for kind in (False, True)}
     size = {kind: max(1, len(parts[kind, False])) for kind in (False, True)}
     typical = sorted((n, w) for w, n in count[True].items()
