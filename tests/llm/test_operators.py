@@ -226,7 +226,7 @@ def test_pages_frame(spark):
 
 
 def _later_copies(texts, min_words):
-    """Lines to delete, by comparing every place with all earlier ones."""
+    """Lines to delete, by comparing every place with all earlier ones that it doesn't overlap."""
     seen, gone = [], []
     for text in texts:
         lines = [(i, x.strip(), len(x.split())) for i, x in enumerate((text or "").split("\n")) if x.strip()]
@@ -234,7 +234,8 @@ def _later_copies(texts, min_words):
         for s in range(len(lines)):
             for other, q in seen:
                 k = 0
-                while s + k < len(lines) and q + k < len(other) and other[q + k][1] == lines[s + k][1]:
+                end = s if other is lines else len(other)
+                while s + k < len(lines) and q + k < end and other[q + k][1] == lines[s + k][1]:
                     k += 1
                 if sum(x[2] for x in lines[s:s + k]) >= min_words:
                     drop |= {x[0] for x in lines[s:s + k]}
@@ -246,6 +247,7 @@ def _later_copies(texts, min_words):
 def test_repeated_runs(spark):
     rng = random.Random(4)
     texts = ["\n".join(rng.choice(["a", "b b", "c c c", "", "d d"]) for _ in range(rng.randint(0, 25))) for _ in range(60)]
+    texts += [texts[3], "\n".join(["z z z"] * 10), texts[7], "\n".join(["z z z"] * 10)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = line_runs.drop_repeated_runs(docs, min_words=9).orderBy("doc_id").collect()
     assert [r["n_removed"] for r in found] == _later_copies(texts, 9)
