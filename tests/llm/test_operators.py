@@ -220,6 +220,32 @@ def test_cells_over_several_rows():
     assert page_text.visible_text(html) == "A | b | c\n  | d |\nE | f |\nG | h | i"
 
 
+def test_hidden_and_folded_parts():
+    page = ("<details><summary>More</summary>folded <b>away</b></details><details open><summary>Less</summary>open</details>"
+            "<div style='visibility: hidden'>gone <p style='visibility:visible'>back</p></div>"
+            "<form><input type=submit value=Send><input value=typed></form>")
+    assert page_text.visible_text(page).split() == ["More", "Less", "open", "back", "Send"]
+
+
+def test_work_and_text_of_a_page_are_bounded():
+    n = 100_000
+    assert page_text.visible_text("<div>x" * n).count("x") == n
+    pages = ["<p><table><tr><td>" + "<div>x" * n, "<ul><li>x" * n, "<b>x" * n, "<blockquote>x" * n,
+             "<table><tr><td>" + "x" * 30_000 + "<td>y" + "<tr><td>a<td>b" * 1000,
+             "<table><tr>" + "<td>a" * 1000 + "x<br>" * 10_000,
+             "<table>" + "<tr><td colspan=1000>a<td>b" * 10_000,
+             "<table><tr>" + "<td rowspan=0>a" * 1000 + "<tr><td>b" * 50_000]
+    for page in pages:
+        text = page_text.visible_text(page)
+        assert len(text) < 12 * len(page) and text.count("x") == page.count("x")
+
+
+def test_one_long_cell_leaves_the_others_aligned():
+    page = "<table><tr><td>" + "long " * 50 + "<td>1<tr><td>ab<td>2<tr><td>abcd<td>3<tr><td>a<td>4<tr><td>b<td>5</table>"
+    ends = [line.index("|") for line in page_text.visible_text(page).split("\n")]
+    assert len(set(ends[1:])) == 1 and ends[0] > ends[1]
+
+
 def test_pages_frame(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (2, None), (1, "<p>a")], "page_id long, html string")
     assert sorted((r[0], r[1]) for r in page_text.render_pages(pages).collect() if r[1]) == [(1, "a"), (1, "a")]
