@@ -5,8 +5,9 @@ a folder.  Each stage's result is written as Parquet and read again by the
 next, so a stopped run loses one stage at most.  All stages but the last
 return the columns of ``documents``.
 
-Rows without a ``doc_id`` pass the filtering stages on their text alone.  An
-empty table goes through every stage and gives no tokens.
+The filtering stages number the rows and judge each by itself, so a row with a
+null or repeated ``doc_id`` is treated like any other.  An empty table goes
+through every stage and gives no tokens.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ from pricelake.sources.tables import read_table
 MIN_LANGUAGE_SCORE = 0.4
 # Shorter benchmark items, in bytes, also occur by chance.
 MIN_LEAK_STRENGTH = 20
+ROW = "_row"
+
+
+def number_rows(docs: DataFrame, staging: Staging) -> DataFrame:
+    """``docs`` with a number for each row, written so that it stays the same."""
+    return staging.keep(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +41,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=2)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs, Staging(spark, "near-copies"))
+    groups = simhash.near_duplicates(rows, id_col=ROW, shingle_words=3, distance=2)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = (groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(place).alias("first"))
+                   .select(F.col(f"first.{ROW}").alias(ROW)))
+    return rows.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, unless it is very short."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    rows = number_rows(docs, Staging(spark, "leaking"))
+    leaks = decontamination.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
     strong = leaks.where(F.col("strength") >= MIN_LEAK_STRENGTH)
-    return docs.join(strong.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(strong.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
