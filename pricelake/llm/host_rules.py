@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.staging import Staging
+from pricelake.operators.joins import broadcast_if_small
 
 MIN_WORDS = 10
 MAX_REPEAT_SHARE = 0.20
@@ -72,7 +73,7 @@ def host_of(address: Column) -> Column:
     return F.coalesce(domain, F.lit(""))
 
 
-def failure_rates(judged: DataFrame) -> DataFrame:
+def failure_rates(judged: DataFrame, staging: Staging) -> DataFrame:
     """For each ``host``: ``n_docs`` and, for each rule, ``<rule>_rate``, the
     posterior mean of its failure rate.
 
@@ -80,8 +81,8 @@ def failure_rates(judged: DataFrame) -> DataFrame:
     documents, follows from how far the hosts' rates spread beyond what chance
     alone would spread them (method of moments).
     """
-    hosts = judged.groupBy("host").agg(F.count("*").alias("n_docs"),
-                                       *[F.sum(F.col(r).cast("long")).alias(r) for r in RULES])
+    hosts = staging.keep(judged.groupBy("host").agg(F.count("*").alias("n_docs"),
+                                                    *[F.sum(F.col(r).cast("long")).alias(r) for r in RULES]))
     totals = hosts.agg(F.count("*").alias("hosts"), F.sum("n_docs").alias("docs"),
                        F.sum(F.col("n_docs") * F.col("n_docs")).alias("squares"),
                        *[F.sum(r).alias(r) for r in RULES],
@@ -113,14 +114,17 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     host = host_of(F.col("source")) if host is None else host
     words = F.col("n_words")
-    judged = Staging(docs.sparkSession, "host-rules").keep(
+    staging = Staging(docs.sparkSession, "host-rules")
+    judged = staging.keep(
         measure_documents(docs, id_col, text_col, host)
         .withColumn("base_failed", (words < MIN_WORDS) |
                     (100 * F.col("n_repeat_words") > round(100 * MAX_REPEAT_SHARE) * words))
         .withColumn("symbols_failed", F.col("n_symbols") > MAX_SYMBOL_SHARE * words)
         .withColumn("lines_failed", F.col("n_dup_lines") > MAX_DUP_LINE_SHARE * F.col("n_lines")))
-    hosts = failure_rates(judged).withColumn(
+    hosts = failure_rates(judged, staging).withColumn(
         "host_kept", F.greatest(*[F.col(f"{r}_rate") for r in RULES]) <= MAX_HOST_FAILURE_RATE)
-    return (judged.join(hosts, "host")
+    # Few hosts are sent to the documents.  Many come from files like the
+    # documents themselves, so that Spark can split the join at a host with very many.
+    return (judged.join(broadcast_if_small(hosts), "host")
                   .withColumn("kept", ~F.col("base_failed") & F.col("host_kept"))
                   .withColumnRenamed("id", id_col))
