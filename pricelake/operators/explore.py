@@ -13,6 +13,9 @@ from pricelake.operators.quantiles import exact_quantiles
 from pricelake.operators.sequence import number_rows
 
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
 def _value(value: str):
     v = F.col(value).cast("double")
     return F.when(~F.isnan(v), v)
@@ -81,6 +84,28 @@ def describe_by_group(df: DataFrame, group_col: str = "commodity_code",
                  .select(group_col, "count", "mean", "median", "std", "min", "max"))
 
 
+def price_statistics(df: DataFrame, group_col: str = "commodity_code", value: str = "price_value") -> DataFrame:
+    """Every figure of :func:`slice_summary`, :func:`describe_prices` and
+    :func:`describe_by_group`, with the quartiles, in two passes over the rows.
+
+    One row per group, and one for all rows where ``overall`` is true.  That
+    one is there for an empty table, too, with zero counts.
+    """
+    v, overall = _value(value), F.grouping(group_col) == 1
+    std = F.when(overall & (F.count(v) == 1), F.lit(0.0)).otherwise(F.stddev_samp(v))
+    stats = df.groupingSets([[group_col], []], group_col).agg(
+        overall.alias("overall"), F.count(F.lit(1)).alias("row_count"),
+        F.date_format(F.min("price_month"), "yyyy-MM").alias("first_month"),
+        F.date_format(F.max("price_month"), "yyyy-MM").alias("last_month"),
+        F.count(v).alias("count"), F.avg(v).alias("mean"), std.alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
+    found = exact_quantiles(df, [group_col], value, QUARTILES, overall="overall")
+    figures = stats.alias("s").join(broadcast_if_small(found).alias("q"), F.expr(
+        f"s.overall = q.overall AND s.{group_col} <=> q.{group_col}"), "left").select("s.*", *[f"q.{q}" for q in QUARTILES])
+    always = df.sparkSession.range(1).select(F.lit(True).alias("overall"))
+    whole = always.join(figures.where("overall"), "overall", "left").fillna(0, ["row_count", "count"])
+    return figures.where("NOT overall").unionByName(whole)
+
+
 def mean_price_ranking(df: DataFrame, group_col: str = "commodity_code",
                        value: str = "price_value") -> DataFrame:
     """Mean per group, ranked 1 for the highest (ties by code)."""
@@ -92,14 +117,16 @@ def mean_price_ranking(df: DataFrame, group_col: str = "commodity_code",
 
 
 def boxplot_summary(df: DataFrame, group_col: str = "commodity_code",
-                    value: str = "price_value", k: float = 1.5) -> DataFrame:
+                    value: str = "price_value", k: float = 1.5, quartiles: DataFrame | None = None) -> DataFrame:
     """Quartiles, whisker ends and the count of points beyond them.
 
     Whiskers end at the most extreme values inside the fences and never
     inside the box.  Values beyond the whiskers are exactly those beyond
-    the fences, so one pass after the quartiles suffices.
+    the fences, so one pass after the quartiles suffices.  ``quartiles`` gives
+    each group's ``q1``, ``median`` and ``q3`` where they are known already.
     """
-    q = broadcast_if_small(exact_quantiles(df, [group_col], value, {"q1": 0.25, "median": 0.5, "q3": 0.75}))
+    q = broadcast_if_small(exact_quantiles(df, [group_col], value, QUARTILES) if quartiles is None
+                           else quartiles.select(group_col, *QUARTILES))
     v = _value(value)
     rows = df.select(group_col, v.alias("_v")).where(F.col("_v").isNotNull()).join(q, group_col)
     iqr = F.col("q3") - F.col("q1")

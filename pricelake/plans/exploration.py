@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import explore, outliers
+from pricelake.session import ensure_checkpoint_dir
 from pricelake.sources.runs import keep_latest_run
 from pricelake.sources.tables import read_table
 
@@ -94,15 +95,21 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
                           year_from=None, year_to=None) -> DataFrame:
     """The dashboard's panels over one slice, as a long table.
 
-    The slice is persisted once and feeds every panel: metrics, the line
-    chart's monthly series, means, box plots, histogram, statistics (of the
-    whole slice, without a code, and of each commodity), scatter points, the
-    outlier counts and the outlier list (first 200).  Each output row is
-    ``(panel, commodity_code, item, value)``; for the series ``item`` is the
-    month, for scatter points the day's number, for the outlier list the month
-    and region.  The metrics give the first and last month as numbers (202403).
+    The slice is written once and feeds every panel: metrics, the line chart's
+    monthly series, means, box plots, histogram, statistics (of the whole slice,
+    without a code, and of each commodity), scatter points, the outlier counts
+    and the outlier list (first 200).  All statistics come from one table of
+    figures by commodity.  Each output row is ``(panel, commodity_code, item,
+    value)``; for the series ``item`` is the month, for scatter points the day's
+    number, for the outlier list the month and region.  The metrics give the
+    first and last month as numbers (202403).
     """
-    sl = slice_prices(spark, base_dir, commodities, regions, year_from, year_to).persist()
+    ensure_checkpoint_dir(spark)
+    sl = slice_prices(spark, base_dir, commodities, regions, year_from, year_to).select(
+        "commodity_code", "region_code", "price_month", "price_value", "currency_code", "source_system",
+        "source_record_id").checkpoint()
+    figures = explore.price_statistics(sl).checkpoint()
+    whole, groups = figures.where("overall"), figures.where("NOT overall")
 
     def rows(df, panel, code, items):
         code_col = F.col(code) if code else F.lit(None).cast("string")
@@ -111,12 +118,12 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
                              F.array(*[F.lit(i) for i in items]),
                              F.array(*[F.col(i).cast("double") for i in items]))).alias("item", "value"))
 
-    summary = explore.slice_summary(sl).select(
+    summary = whole.select(
         "row_count", *[F.replace(F.col(c), F.lit("-"), F.lit("")).alias(c) for c in ("first_month", "last_month")])
     series = (sl.groupBy("commodity_code", F.date_format("price_month", "yyyy-MM").alias("item"))
                 .agg(F.avg(F.when(~F.isnan("price_value"), F.col("price_value"))).alias("value"))
                 .select(F.lit("series").alias("panel"), "commodity_code", "item", "value"))
-    flagged = explore.outlier_report(outliers.mark_outliers_iqr(sl))
+    flagged = explore.outlier_report(outliers.mark_outliers_iqr(sl, quartiles=groups)).checkpoint()
     listed = flagged.select(
         F.lit("outlier").alias("panel"), "commodity_code",
         F.concat_ws(" ", F.date_format("price_month", "yyyy-MM"), "region_code").alias("item"),
@@ -124,15 +131,13 @@ def dashboard_exploration(spark: SparkSession, base_dir: str, commodities=None,
     parts = [
         rows(summary, "metrics", None, ["row_count", "first_month", "last_month"]),
         series, listed,
-        rows(explore.mean_price_ranking(sl), "mean_price", "commodity_code",
+        rows(explore.mean_price_ranking(groups.withColumnRenamed("mean", "price_value")), "mean_price", "commodity_code",
              ["mean_price", "rank"]),
-        rows(explore.boxplot_summary(sl), "box", "commodity_code",
+        rows(explore.boxplot_summary(sl, quartiles=groups), "box", "commodity_code",
              ["q1", "median", "q3", "lower_whisker", "upper_whisker", "n_beyond"]),
         rows(explore.price_histogram(sl).withColumn("code", F.format_string("bin_%02d", "bin")),
              "histogram", "code", ["lower_edge", "upper_edge", "count"]),
-        rows(explore.describe_by_group(sl), "stats", "commodity_code",
-             ["count", "mean", "median", "std", "min", "max"]),
-        rows(explore.describe_prices(sl), "stats", None, ["count", "mean", "median", "std", "min", "max"]),
+        rows(figures, "stats", "commodity_code", ["count", "mean", "median", "std", "min", "max"]),
         explore.scatter_points(sl).select(
             F.lit("scatter").alias("panel"), "commodity_code", F.col("ordinal_day").cast("string").alias("item"),
             F.col("price_value").alias("value")),
