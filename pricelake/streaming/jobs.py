@@ -23,9 +23,16 @@ from pricelake.schemas import CSV_PAYLOAD, FACT, FEED_ITEM, RAW_LAYER
 from pricelake.sources.lake import RAW_RUN, RawLake, run_columns
 from pricelake.streaming.batches import BatchLog
 
-def _source(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(folder))
+# Input of one micro-batch.  Each has costs of its own, and looks up what earlier
+# ones wrote, so batches are large however small their files are.
+BATCH_BYTES = 1 << 30
+
+
+def _source(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
+    """Files of ``folder`` as a stream, in batches of :data:`BATCH_BYTES` unless a
+    number of files is given."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -39,7 +46,7 @@ def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def raw_runs_to_fact(spark: SparkSession, source: str, commodity_dim: DataFrame,
                      region_dim: DataFrame, out_root: str, checkpoint: str,
-                     files_per_batch: int = 8, available_now: bool = True,
+                     files_per_batch: int | None = None, available_now: bool = True,
                      compact_every: int = 20) -> StreamingQuery:
     """Keep a fact table upserted from raw runs landing under ``source``
     (run-partitioned Parquet).  Each micro-batch commits its winners and new
