@@ -1,7 +1,7 @@
 """Rebuilding the fact table from the raw history.
 
 Every kept raw run (source_name, ingested_at, run_id) is cleaned and reduced to
-its winners: per grain, the row with the greatest record number.  Some runs at a
+its winners: per grain, the row with the greatest record number.  Many runs at a
 time are one step, and its written result is the checkpoint: a stopped replay goes
 on with the next runs, and a run that arrives late is applied when it comes.  The upsert
 keeps, per grain, the row of the last run containing it, so the fact table is
@@ -11,13 +11,12 @@ withdrawn by leaving its winners out.
 
 from __future__ import annotations
 
-import functools
-import itertools
+import math
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
 from pricelake.operators.grainlog import best_per_grain, fact_candidates
 from pricelake.operators.joins import broadcast_if_small
@@ -28,49 +27,52 @@ from pricelake.sources.facts import FactStore
 from pricelake.sources.lake import path_exists
 from pricelake.sources.runs import latest_runs
 from pricelake.sources.tables import read_table
+from pricelake.streaming.batches import BatchLog
 
 RUN = ["source_system", "_run_date", "_run_id"]
-# Runs applied in one step.
-STEP_RUNS = 100
+# Runs applied in one step.  A step has costs of its own, which a long history would
+# pay often if steps were small.
+STEP_RUNS = 20_000
 WINNERS = StructType([f for f in FACT.fields if f.name != "observation_id"]
                      + [StructField("_run_date", StringType()), StructField("_run_id", StringType()),
                         StructField("_num", DecimalType(38, 0))])
 
 
 class HistoryReplay:
-    """Resumable replay of raw runs, kept under ``root``: one partition of
-    winners for each run applied."""
+    """Resumable replay of raw runs, kept under ``root``: the winners of each step,
+    which count once the step stands in a log."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.winners_path = f"{self.root}/winners"
+        self.steps = BatchLog(f"{self.root}/steps")
 
     def run(self, raw: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame) -> int:
         """Apply the runs of ``raw`` that were not applied before, oldest
         first; returns their number.  Runs without a usable row leave nothing
         behind and are looked at again next time.
 
-        Cleaned rows are first laid out by run, a large run over many files, so
-        that each step reads its own run only."""
+        Cleaned rows are first laid out by step, so that each reads its own only."""
         spark = raw.sparkSession
         rows = fact_candidates(raw, commodity_dim, region_dim)
-        if path_exists(spark, self.winners_path):
-            applied = spark.read.schema(WINNERS).parquet(self.winners_path).select(*RUN).distinct()
-            rows = rows.join(applied, RUN, "left_anti").select(*rows.columns)
-        staged_path = f"{self.root}/staged-{uuid.uuid4().hex[:12]}"
-        rows.repartitionByRange(*RUN, "_num").write.partitionBy(*RUN).parquet(staged_path)
-        staged = spark.read.schema(WINNERS).parquet(staged_path)
-        runs = staged.select(*RUN).distinct().orderBy("_run_date", "_run_id", "source_system").toLocalIterator()
-        applied = 0
-        for step in itertools.batched(runs, STEP_RUNS):
-            # Conditions on folders, so that only those of these runs are read.
-            own = staged.where(functools.reduce(Column.__or__, [functools.reduce(
-                Column.__and__, [F.col(c) == run[c] for c in RUN]) for run in step]))
-            (best_per_grain(own, each_run=True).hint("rebalance", *RUN)
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*RUN).parquet(self.winners_path))
-            applied += len(step)
-        return applied
+        done = len(self.steps.paths(spark))
+        if done:
+            applied = self.steps.read_all(spark, WINNERS).select(*RUN).distinct()
+            rows = rows.join(broadcast_if_small(applied), RUN, "left_anti").select(*rows.columns)
+        work = f"{self.root}/staged-{uuid.uuid4().hex[:12]}"
+        rows.select(*RUN).distinct().write.parquet(f"{work}/runs")
+        runs = spark.read.parquet(f"{work}/runs")
+        count = runs.count()
+        # Every range of runs, in the order of their dates, is a step.
+        dealt = runs.repartitionByRange(max(1, math.ceil(count / STEP_RUNS)), "_run_date", "_run_id", "source_system")
+        dealt.withColumn("_step", F.spark_partition_id()).write.parquet(f"{work}/steps")
+        steps = spark.read.parquet(f"{work}/steps")
+        rows.join(broadcast_if_small(steps), RUN).write.partitionBy("_step").parquet(f"{work}/rows")
+        staged = spark.read.schema(StructType([*WINNERS, StructField("_step", IntegerType())])).parquet(f"{work}/rows")
+        for number, step in enumerate(r["_step"] for r in steps.select("_step").distinct().orderBy("_step").collect()):
+            path = self.steps.new_path(done + number)
+            best_per_grain(staged.where(F.col("_step") == step), each_run=True).write.parquet(path)
+            self.steps.commit(spark, done + number, path)
+        return count
 
     def withdrawn(self, spark: SparkSession) -> DataFrame:
         """The runs taken back so far."""
@@ -84,9 +86,7 @@ class HistoryReplay:
 
     def winners(self, spark: SparkSession) -> DataFrame:
         """What every applied run that wasn't taken back says about its grains."""
-        if not path_exists(spark, self.winners_path):
-            return spark.createDataFrame([], WINNERS)
-        rows = spark.read.schema(WINNERS).parquet(self.winners_path)
+        rows = self.steps.read_all(spark, WINNERS)
         return rows.join(broadcast_if_small(self.withdrawn(spark)), RUN, "left_anti").select(*rows.columns)
 
     def publish(self, spark: SparkSession, store: FactStore) -> DataFrame:
