@@ -91,10 +91,7 @@ def etl_to_processed(raw: DataFrame, processed_root: str,
     replaces the same partitions."""
     spark = raw.sparkSession
     lake = ProcessedLake(processed_root)
-    chosen = latest_raw_runs(raw, manifests)
-    lake.write_runs(to_processed(chosen))
-    runs = (chosen.select("source_name", "ingested_at", "run_id").distinct()
-                  .withColumnRenamed("source_name", "source_system"))
+    runs = lake.write_runs(clean_latest_runs(raw, manifests))
     return only_runs(lake.read(spark), runs, PROCESSED_RUN)
 
 
