@@ -27,14 +27,18 @@ def recover_raw_layer(spark: SparkSession, base_dir: str, raw_root: str | None =
     """
     records, manifests = _sound_layer(spark, base_dir)
     lake = RawLake(raw_root or fresh_dir(spark, "raw"))
-    lake.write_runs(records, manifests=manifests)
+    lake.write_runs(records, manifests=manifests, staged=True)
     return lake.read(spark)
 
 
 def _sound_layer(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Distinct records of the runs that hold what their manifests name, and
-    one manifest for each."""
-    records = read_table(spark, base_dir, "raw_records").distinct()
+    one manifest for each.  Repeats are looked for once, with each run's records
+    together, and the distinct ones written for all later steps."""
+    raw = read_table(spark, base_dir, "raw_records")
+    path = f"{fresh_dir(spark, 'distinct')}/records"
+    raw.repartition(*RUN).distinct().write.parquet(path)
+    records = spark.read.schema(raw.schema).parquet(path)
     log = read_table(spark, base_dir, "ingest_log")
     sound = complete_runs(records, log)
     fields = [f.name for f in MANIFEST.fields]
@@ -62,7 +66,7 @@ def archive_superseded_runs(spark: SparkSession, base_dir: str, root: str | None
     named = manifests.select("*", *manifest_run_columns())
     for layer, chosen in (("raw", told.where("NOT archived")), ("archive", told.where("archived"))):
         RawLake(f"{root}/{layer}").write_runs(only_runs(records, chosen, RUN),
-                                              manifests=only_runs(named, chosen, RUN).select(*manifests.columns))
+                                              manifests=only_runs(named, chosen, RUN).select(*manifests.columns), staged=True)
     return told
 
 
