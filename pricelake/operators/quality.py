@@ -35,10 +35,12 @@ def raw_quality_profile(raw: DataFrame) -> DataFrame:
     commodities, and rows beyond the first among exact repeats.
 
     Exact repeats are found by grouping on every column; the per-run
-    figures are then summed from those groups, weighted by their size.
+    figures are then summed from those groups, weighted by their size.  Few rows
+    repeat, so they are shuffled before they are grouped: a task that reads a large
+    file would otherwise hold nearly all its rows in memory.
     """
     cols = [f.name for f in RAW_LAYER.fields]
-    groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    groups = raw.repartition(*RUN, "record_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     c = F.col("_c")
     return (groups.groupBy(*RUN).agg(
                 F.sum(c).alias("rows"),
