@@ -184,7 +184,7 @@ class FactStore:
         kept = [] if replaces is None else [f for f in old if (f.feed, f.from_year) not in replaces]
         new_sums = monthly_sums(new_rows)
         if kept:
-            gone = monthly_sums(self._read(spark, [f for f in old if f not in kept]))
+            gone = monthly_sums(self._read(spark, [f for f in old if (f.feed, f.from_year) in replaces]))
             new_sums = change_sums(spark.read.parquet(before.sums), taken=gone, added=new_sums)
         new_sums.write.parquet(f"{load}-sums")
         if report:
