@@ -76,7 +76,7 @@ def read_fact_state(spark: SparkSession, out_root: str) -> DataFrame:
 # --- loose items -> raw records ------------------------------------------------
 
 def feed_items_to_raw(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                      files_per_batch: int = 4, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Normalise items landing under ``source`` into raw records.  An item
     delivered again (same ``item_id``), in the same batch or any later one,
     is written once: each batch drops repeats and items already committed.
@@ -119,7 +119,7 @@ SUMS = "commodity_id long, month_ref date, _s decimal(28,0), _n long"
 
 
 def facts_to_monthly_change(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                            files_per_batch: int = 4, available_now: bool = True) -> StreamingQuery:
+                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep per-(commodity, month) sums and counts current as fact rows
     stream in; late months update their own sums.  The report is
     :func:`read_monthly_change`."""
@@ -152,7 +152,7 @@ def read_monthly_change(spark: SparkSession, out_root: str, commodity_dim: DataF
 # --- CSV payloads -> raw runs --------------------------------------------------------
 
 def payloads_to_raw(spark: SparkSession, source: str, raw_root: str, out_root: str,
-                    checkpoint: str, files_per_batch: int = 2,
+                    checkpoint: str, files_per_batch: int | None = None,
                     available_now: bool = True) -> StreamingQuery:
     """Ingest payloads landing under ``source``: one raw run per payload,
     written with its manifest; records with their payload id are kept in

@@ -1,13 +1,19 @@
 """What jobs do with many small runs and with large files: the work follows the
 rows, not the number of files or steps.  All rows are made up."""
 
+import glob
+
 import pytest
+from pyspark.sql import functions as F
 
+from pricelake.operators import quality
 from pricelake.operators.grainlog import GrainLog
+from pricelake.plans import history, ingest, layers
 from pricelake.schemas import RAW_LAYER
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import RAW_RUN
+from pricelake.sources.lake import RAW_RUN, RawLake
 from pricelake.streaming import jobs
+from pricelake.streaming.batches import BatchLog
 
 RUNS = 30
 
@@ -32,3 +38,58 @@ def test_many_small_files_are_one_batch_of_a_stream(spark, raw, dims):
     jobs.raw_runs_to_fact(spark, f"{root}/source", *dims, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     assert len(GrainLog(f"{root}/out").entries(spark)) == 1
     assert [int(r["price_value"]) for r in jobs.read_fact_state(spark, f"{root}/out").collect()] == [RUNS - 1] * 2
+
+
+def test_items_of_many_small_files_are_one_batch(spark):
+    root = fresh_dir(spark, "small-item-files")
+    items = spark.range(12).select(
+        F.col("id").alias("item_id"), F.lit(1).cast("long").alias("batch_id"), F.col("id").cast("int").alias("item_seq"),
+        F.lit("desk").alias("source_name"), F.timestamp_seconds("id").alias("received_at"),
+        F.array(F.struct(F.lit("name").alias("key"), F.lit("Meat").alias("value"), F.lit("string").alias("kind"))).alias("attrs"))
+    items.repartition(12, "item_id").write.option("maxRecordsPerFile", 1).parquet(f"{root}/source")
+    jobs.feed_items_to_raw(spark, f"{root}/source", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    assert len(BatchLog(f"{root}/out").paths(spark)) == 1
+    assert jobs.read_item_records(spark, f"{root}/out").count() == 12
+
+
+def test_a_replay_takes_few_steps_and_keeps_their_order(spark, raw, dims, monkeypatch):
+    monkeypatch.setattr(history, "STEP_RUNS", 10)
+    replay = history.HistoryReplay(fresh_dir(spark, "steps"))
+    assert replay.run(raw, *dims) == RUNS and replay.run(raw, *dims) == 0
+    steps = [spark.read.parquet(path).agg(F.min("_run_id"), F.max("_run_id")).first() for path in replay.steps.paths(spark)]
+    assert 1 < len(steps) <= 3 and all(a[1] < b[0] for a, b in zip(steps, steps[1:]))
+    assert replay.winners(spark).count() == 2 * RUNS
+
+
+def test_csv_files_are_small_enough_for_one_task(spark, raw, monkeypatch):
+    monkeypatch.setattr(ingest, "CSV_FILE_ROWS", 7)
+    root = fresh_dir(spark, "csv-files")
+    raw.coalesce(1).write.parquet(f"{root}/raw_records.parquet")
+    back = ingest.sink_csv(spark, root, root)
+    assert back.count() == 2 * RUNS
+    assert back.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 7
+
+
+def test_text_copies_of_runs_are_compressed_and_sidecars_complete(spark, raw):
+    root = fresh_dir(spark, "copies")
+    RawLake(root).write_runs(raw)
+    for fmt in ("csv", "json"):
+        assert len(glob.glob(f"{root.removeprefix('file:')}/records.{fmt}/*/*/*/*.{fmt}.gz")) == RUNS
+        assert RawLake(root).read(spark, fmt).count() == 2 * RUNS
+    assert len(glob.glob(f"{root.removeprefix('file:')}/records.parquet/*/*/*/_manifest*")) == RUNS
+
+
+def test_repeats_are_looked_for_once(spark, raw):
+    root = fresh_dir(spark, "repeats")
+    raw.union(raw).write.parquet(f"{root}/raw_records.parquet")
+    RawLake.manifest_rows(raw, "2031-01-01T00:00:00Z").write.parquet(f"{root}/ingest_log.parquet")
+    records, manifests = layers._sound_layer(spark, root)
+    assert records.count() == 2 * RUNS and manifests.count() == RUNS
+    assert "Aggregate [commodity_name" not in records._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_rows_are_grouped_after_the_shuffle(spark, raw):
+    profile = quality.raw_quality_profile(raw.union(raw))
+    assert {(r["rows"], r["repeated"]) for r in profile.collect()} == {(4, 2)}
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate [commodity_name") < plan.index("RepartitionByExpression [source_name")
