@@ -8,6 +8,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.quality import RUN, complete_runs, manifest_run_columns, superseded_runs
 from pricelake.operators.trends import curated_monthly_prices
 from pricelake.schemas import MANIFEST
@@ -34,13 +35,15 @@ def recover_raw_layer(spark: SparkSession, base_dir: str, raw_root: str | None =
 def _sound_layer(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Distinct records of the runs that hold what their manifests name, and
     one manifest for each.  Repeats are looked for once, with each run's records
-    together, and the distinct ones written for all later steps."""
+    together, and the distinct ones written for all later steps.  So is the list of
+    sound runs: it is small, and sent to the records rather than they to it."""
     raw = read_table(spark, base_dir, "raw_records")
-    path = f"{fresh_dir(spark, 'distinct')}/records"
-    raw.repartition(*RUN).distinct().write.parquet(path)
-    records = spark.read.schema(raw.schema).parquet(path)
+    root = fresh_dir(spark, "distinct")
+    raw.repartition(*RUN).distinct().write.parquet(f"{root}/records")
+    records = spark.read.schema(raw.schema).parquet(f"{root}/records")
     log = read_table(spark, base_dir, "ingest_log")
-    sound = complete_runs(records, log)
+    complete_runs(records, log).write.parquet(f"{root}/sound")
+    sound = broadcast_if_small(spark.read.parquet(f"{root}/sound"))
     fields = [f.name for f in MANIFEST.fields]
     largest = F.max(F.struct("row_count", *[f for f in fields if f != "row_count"])).alias("_m")
     manifests = (log.select("*", *manifest_run_columns()).join(sound, RUN, "left_semi")

@@ -88,6 +88,21 @@ def test_repeats_are_looked_for_once(spark, raw):
     assert "Aggregate [commodity_name" not in records._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_records_stay_where_they_are_when_sound_runs_are_chosen(spark, raw):
+    root = fresh_dir(spark, "sound")
+    raw.write.parquet(f"{root}/raw_records.parquet")
+    RawLake.manifest_rows(raw, "2031-01-01T00:00:00Z").write.parquet(f"{root}/ingest_log.parquet")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the planner held the list of runs to be large
+    try:
+        records, _ = layers._sound_layer(spark, root)
+        assert records.count() == 2 * RUNS
+        assert "Exchange hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_repeated_rows_are_grouped_after_the_shuffle(spark, raw):
     profile = quality.raw_quality_profile(raw.union(raw))
     assert {(r["rows"], r["repeated"]) for r in profile.collect()} == {(4, 2)}
