@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.operators import quality
+from pricelake.operators.cleaning import to_processed
 from pricelake.operators.grainlog import GrainLog
 from pricelake.plans import history, ingest, layers
 from pricelake.schemas import RAW_LAYER
 from pricelake.session import fresh_dir
-from pricelake.sources.lake import RAW_RUN, RawLake
+from pricelake.sources.lake import RAW_RUN, ProcessedLake, RawLake
 from pricelake.streaming import jobs
 from pricelake.streaming.batches import BatchLog
 
@@ -108,3 +109,13 @@ def test_repeated_rows_are_grouped_after_the_shuffle(spark, raw):
     assert {(r["rows"], r["repeated"]) for r in profile.collect()} == {(4, 2)}
     plan = profile._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Aggregate [commodity_name") < plan.index("RepartitionByExpression [source_name")
+
+
+def test_small_runs_have_no_checksum_file_beside_each_file(spark, raw):
+    root = fresh_dir(spark, "plain-files")
+    RawLake(root).write_runs(raw)
+    ProcessedLake(root).write_runs(to_processed(raw))
+    folder = root.removeprefix("file:")
+    assert len(glob.glob(f"{folder}/*/*/*/*/part-*")) == 5 * RUNS
+    assert not glob.glob(f"{folder}/*/*/*/*/.*.crc")
+    assert RawLake(root).read(spark).exceptAll(raw).isEmpty()
