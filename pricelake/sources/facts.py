@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.trends import change_sums, monthly_sums
 from pricelake.schemas import FACT, FACT_COLUMNS
-from pricelake.sources.lake import path_exists, utc_now_iso
+from pricelake.sources.lake import PLAIN_FILES, path_exists, utc_now_iso
 
 # Years in one folder.  Monthly series have few rows a year.
 YEARS = 20
@@ -171,7 +171,7 @@ class FactStore:
         before = self.snapshot(spark, version) if version else None
         load = f"{self.root}/loads/{uuid.uuid4().hex[:12]}"
         rows = facts.select(*FACT_COLUMNS, F.col("source_system").alias("_feed"), from_year("price_month").alias("_from"))
-        rows.hint("rebalance", "_feed", "_from").write.partitionBy("_feed", "_from").parquet(load)
+        rows.hint("rebalance", "_feed", "_from").write.options(**PLAIN_FILES).partitionBy("_feed", "_from").parquet(load)
         new_rows = spark.read.schema(FACT).parquet(load)
         # Spark gives paths as URIs.
         file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -2,6 +2,7 @@
 loads, and the report kept with each snapshot.  All rows are made up."""
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
@@ -101,3 +102,10 @@ def test_repeating_a_load_changes_no_figure(spark, sf0001):
     new = {(r["commodity_code"], r["month_ref"]): (r["avg_price"], r["mom_pct_change"]) for r in FactStore(root).report(spark).collect()}
     assert old == new
     assert warehouse.refresh_monthly_report(spark, sf0001, root).count() == 0
+
+
+def test_folders_have_no_checksum_file_beside_each_file(store, spark):
+    folder = store.root.removeprefix("file:")
+    assert glob.glob(f"{folder}/loads/*/_feed=*/*/part-*")
+    assert not glob.glob(f"{folder}/loads/*/_feed=*/*/.*.crc")
+    assert store.read(spark).count() == 5
