@@ -89,15 +89,25 @@ class HistoryReplay:
         rows = self.steps.read_all(spark, WINNERS)
         return rows.join(broadcast_if_small(self.withdrawn(spark)), RUN, "left_anti").select(*rows.columns)
 
-    def publish(self, spark: SparkSession, store: FactStore) -> DataFrame:
+    def kept(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` written under a new name and read back, for steps that use them often."""
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """Per grain, what the last run that has it says."""
+        return self.kept(best_per_grain(self.winners(spark)), "table")
+
+    def publish(self, spark: SparkSession, store: FactStore, latest: DataFrame | None = None) -> DataFrame:
         """Publish the fact table after every applied run.  Grains of the last
-        snapshot keep their ids; new ones are numbered above them."""
+        snapshot keep their ids; new ones are numbered above them.  ``latest`` is
+        given by callers that have it already."""
         known = store.read(spark)
         if known is None:
             known = spark.createDataFrame([], FACT)
-        table_path = f"{self.root}/table-{uuid.uuid4().hex[:12]}"
-        best_per_grain(self.winners(spark)).write.parquet(table_path)
-        latest = spark.read.parquet(table_path)
+        if latest is None:
+            latest = self.latest(spark)
         rows = latest.join(assign_surrogate_keys(latest, known), GRAIN).select(*FACT_COLUMNS)
         return store.read(spark, store.publish(rows, note="rebuilt from raw history"))
 
@@ -132,21 +142,26 @@ def withdraw_runs(spark: SparkSession, base_dir: str, runs: list[tuple[str, str,
     ``fact_root`` remembers what was withdrawn (see :func:`remaining_runs`).
     """
     raw = read_table(spark, base_dir, "raw_records")
-    named = (latest_runs(raw) if runs is None else
-             spark.createDataFrame(runs, "source_name string, ingested_at string, run_id string").distinct())
-    unknown = named.join(raw, named.columns, "left_anti").first()
-    if unknown:
-        raise ValueError(f"there is no raw run {tuple(unknown)}")
-    named = named.toDF(*RUN)
+    if runs is None:
+        named = latest_runs(raw)
+    else:
+        named = spark.createDataFrame(runs, "source_name string, ingested_at string, run_id string").distinct()
+        unknown = named.join(raw, named.columns, "left_anti").first()
+        if unknown:
+            raise ValueError(f"there is no raw run {tuple(unknown)}")
     replay, store = _replayed(spark, base_dir, fact_root)
+    named = replay.kept(named.toDF(*RUN), "named")
+    latest = replay.latest(spark)
     if store.current_version(spark) is None:
-        replay.publish(spark, store)
-    before = f"{replay.root}/before-{uuid.uuid4().hex[:12]}"
-    best_per_grain(replay.winners(spark)).join(broadcast_if_small(named), RUN, "left_semi").write.parquet(before)
+        replay.publish(spark, store, latest)
+    gone = replay.kept(latest.join(broadcast_if_small(named), RUN, "left_semi").select(*latest.columns), "before")
     replay.withdraw(named)
-    replay.publish(spark, store)
-    gone = spark.read.parquet(before).select(*GRAIN, F.col("price_value").alias("withdrawn_price"))
-    now = best_per_grain(replay.winners(spark)).select(
+    # Other grains keep the row they have, so only these are looked up in the history again.
+    now = replay.kept(best_per_grain(replay.winners(spark).join(gone.select(*GRAIN), GRAIN, "left_semi")), "restored")
+    others = latest.join(broadcast_if_small(named), RUN, "left_anti").select(*latest.columns)
+    replay.publish(spark, store, others.unionByName(now))
+    gone = gone.select(*GRAIN, F.col("price_value").alias("withdrawn_price"))
+    now = now.select(
         *GRAIN, F.col("price_value").alias("restored_price"), F.col("_run_date").alias("restored_ingested_at"),
         F.col("_run_id").alias("restored_run_id"))
     codes = broadcast_if_small(read_table(spark, base_dir, "commodity_dim").select("commodity_id", "commodity_code"))

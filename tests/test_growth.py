@@ -119,3 +119,22 @@ def test_small_runs_have_no_checksum_file_beside_each_file(spark, raw):
     assert len(glob.glob(f"{folder}/*/*/*/*/part-*")) == 5 * RUNS
     assert not glob.glob(f"{folder}/*/*/*/*/.*.crc")
     assert RawLake(root).read(spark).exceptAll(raw).isEmpty()
+
+
+def test_a_withdrawal_looks_up_only_what_the_run_had_said(spark, raw, dims, monkeypatch):
+    root = fresh_dir(spark, "withdrawal")
+    raw.union(raw.withColumn("source_name", F.lit("desk"))).write.parquet(f"{root}/raw_records.parquet")
+    for dim, name in zip(dims, ("commodity_dim", "region_dim")):
+        dim.write.parquet(f"{root}/{name}.parquet")
+    reduced, best = [], history.best_per_grain
+
+    def counted(rows, each_run=False):
+        if not each_run:
+            reduced.append(rows.count())
+        return best(rows, each_run)
+
+    monkeypatch.setattr(history, "best_per_grain", counted)
+    last = ("board", "2031-01-01", f"20310101_{RUNS - 1:06}")
+    told = history.withdraw_runs(spark, root, [last]).collect()
+    assert [(int(r["withdrawn_price"]), int(r["restored_price"])) for r in told] == [(RUNS - 1, RUNS - 2)] * 2
+    assert reduced == [4 * RUNS, 2 * (RUNS - 1)]
