@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators import extract, items, trends
+from pricelake.operators import items, trends
 from pricelake.operators.grainlog import GrainLog, fact_candidates
-from pricelake.plans.ingest import RAW_COLUMNS
+from pricelake.operators.joins import broadcast_if_small
+from pricelake.plans.ingest import RAW_COLUMNS, stage_payload_records
 from pricelake.schemas import CSV_PAYLOAD, FACT, FEED_ITEM, RAW_LAYER
-from pricelake.sources.lake import RAW_RUN, RawLake, run_columns
+from pricelake.sources.lake import RAW_RUN, RawLake
 from pricelake.streaming.batches import BatchLog
 
 # Input of one micro-batch.  Each has costs of its own, and looks up what earlier
@@ -165,21 +166,18 @@ def payloads_to_raw(spark: SparkSession, source: str, raw_root: str, out_root: s
         s = batch.sparkSession
         if log.committed(s, batch_id):
             return
-        stamped = _first_per_key(batch, "payload_id", "fetched_at").select(
-            "*", *run_columns("fetched_at", "payload_id"))
+        fresh = _first_per_key(batch, "payload_id", "fetched_at").select(*CSV_PAYLOAD.fieldNames())
         seen = log.read_all(s, "payload_id long").select("payload_id")
-        stamped = stamped.join(seen, "payload_id", "left_anti")
+        fresh = fresh.join(seen, "payload_id", "left_anti")
         # The batch's choice of payloads is written first and read back, so
         # every later step sees the same payloads.
         attempt = log.new_path(batch_id)
-        stamped.write.parquet(f"{attempt}/input")
-        fresh = s.read.parquet(f"{attempt}/input")
-        extract.payload_records(fresh.select(*CSV_PAYLOAD.fieldNames())).write.parquet(
-            f"{attempt}/records")
-        records = s.read.parquet(f"{attempt}/records")
-        runs = records.join(fresh.select("payload_id", "ingested_at", "run_id"), "payload_id")
+        fresh.write.parquet(f"{attempt}/input")
+        fresh = s.read.schema(CSV_PAYLOAD).parquet(f"{attempt}/input")
+        records = stage_payload_records(fresh, f"{attempt}/records")
         # An earlier attempt of this batch may have finished some of its runs.
-        lake.write_runs(runs.join(lake.finished_runs(s), RAW_RUN, "left_anti").select(*RAW_COLUMNS))
+        finished = broadcast_if_small(lake.finished_runs(s))
+        lake.write_runs(records.join(finished, RAW_RUN, "left_anti").select(*RAW_COLUMNS), staged=True)
         log.commit(s, batch_id, f"{attempt}/records")
 
     stream = _source(spark, source, CSV_PAYLOAD, files_per_batch)

@@ -11,7 +11,7 @@ from pricelake.operators.cleaning import to_processed
 from pricelake.operators.grainlog import GrainLog
 from pricelake.plans import history, ingest, layers
 from pricelake.schemas import RAW_LAYER
-from pricelake.session import fresh_dir
+from pricelake.session import fresh_dir, shared_dir
 from pricelake.sources.lake import RAW_RUN, ProcessedLake, RawLake
 from pricelake.streaming import jobs
 from pricelake.streaming.batches import BatchLog
@@ -121,6 +121,20 @@ def test_small_runs_have_no_checksum_file_beside_each_file(spark, raw):
     assert RawLake(root).read(spark).exceptAll(raw).isEmpty()
 
 
+def test_payloads_of_a_stream_are_staged_once(spark):
+    root, shared = fresh_dir(spark, "payload-stream"), shared_dir(spark).removeprefix("file:")
+    staged = lambda: set(glob.glob(f"{shared}/pricelake-staged-*"))
+    spark.range(5).select(
+        F.col("id").alias("payload_id"), F.lit("board").alias("source_name"), F.lit("https://board.example/").alias("fetch_url"),
+        F.timestamp_seconds("id").alias("fetched_at"), F.lit("Index\nDate,Meat\n2030-01,7\n2030-02,8\n").alias("body"),
+    ).write.parquet(f"{root}/source")
+    before = staged()
+    jobs.payloads_to_raw(spark, f"{root}/source", f"{root}/raw", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    assert staged() == before
+    assert jobs.read_payload_records(spark, f"{root}/out").count() == RawLake(f"{root}/raw").read(spark).count() == 10
+    assert RawLake(f"{root}/raw").manifests(spark).count() == 5
+
+
 def test_a_withdrawal_looks_up_only_what_the_run_had_said(spark, raw, dims, monkeypatch):
     root = fresh_dir(spark, "withdrawal")
     raw.union(raw.withColumn("source_name", F.lit("desk"))).write.parquet(f"{root}/raw_records.parquet")
