@@ -6,7 +6,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.operators import quality
+from pricelake.operators import extract, quality
 from pricelake.operators.cleaning import to_processed
 from pricelake.operators.grainlog import GrainLog
 from pricelake.plans import history, ingest, layers
@@ -152,3 +152,29 @@ def test_a_withdrawal_looks_up_only_what_the_run_had_said(spark, raw, dims, monk
     told = history.withdraw_runs(spark, root, [last]).collect()
     assert [(int(r["withdrawn_price"]), int(r["restored_price"])) for r in told] == [(RUNS - 1, RUNS - 2)] * 2
     assert reduced == [4 * RUNS, 2 * (RUNS - 1)]
+
+
+@pytest.fixture
+def many_pieces(spark):
+    """Files are cut into more pieces than there are cores, though they have one row group."""
+    limits = {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in limits}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_payloads_of_one_row_group_are_parsed_by_many_tasks(spark, many_pieces):
+    root = fresh_dir(spark, "one-row-group")
+    spark.range(40).select(
+        F.col("id").alias("payload_id"), F.lit("board").alias("source_name"), F.timestamp_seconds("id").alias("fetched_at"),
+        F.sha2(F.col("id").cast("string"), 512).alias("fetch_url"), F.lit("Date,Meat\n2030-01,7\n").alias("body"),
+    ).coalesce(1).write.parquet(root + "/payloads")
+    payloads = spark.read.parquet(root + "/payloads")
+    assert payloads.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    records = extract.payload_records(payloads)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1 and records.count() == 40
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == plan[:plan.index("RepartitionByExpression")].count("from_csv") == 2  # header, lines
